@@ -13,3 +13,11 @@ time.  Sub-packages:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+# Functions that run in Python workers (pandas UDFs, grouped-map steps) are
+# shipped by value, so executors need no separate install of this package.
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
