@@ -23,7 +23,7 @@ _REQUEST_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 def _ymd(year: Column, month: Column, day: Column) -> Column:
     """A DATE from text parts, NULL when they do not name a real day."""
     text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def parse_export_date(col: Column | str) -> Column:

@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for this library's tables and stream checkpoints.
 
-    Staging tables, snapshots and stream checkpoints go below it, so every
-    executor sees them and lineage can be cut by writing a table there.
+    It is the folder named by ``spark.checkpoint.dir``, which a cluster
+    points at storage every executor sees.  When the session has none, a
+    folder inside the SQL warehouse (also shared storage on a cluster) is
+    used and registered as the checkpoint folder, so that ``checkpoint()``
+    works too.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors (for example with SparkContext.setCheckpointDir)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = posixpath.join(warehouse.rstrip("/"), "counterdesk-work")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return base
 
 

@@ -67,14 +67,12 @@ def typed_orders(raw: DataFrame) -> DataFrame:
 
 
 # CSV layout shared by the writer and the reader: a quote character that is
-# also its own escape, every text field quoted so that an empty string stays
-# distinct from NULL (written as an empty, unquoted field), and spaces kept.
+# also its own escape, an empty string written as "" so that it stays
+# distinct from NULL (an empty, unquoted field), and surrounding spaces kept.
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
@@ -82,6 +80,12 @@ _CSV_OPTIONS = {
 }
 
 
+# On reading, an unquoted empty field is NULL and a quoted "" is the empty
+# string.  The CSV reader reports an unquoted empty field as its null marker,
+# so the marker is set to text no field can hold, keeping "" apart from NULL.
+_NO_TEXT = "\u0000"
+
+
 def write_orders_csv(orders: DataFrame, path: str) -> None:
     """Write typed orders as a folder of CSV files with one header line each.
 
@@ -94,7 +98,8 @@ def write_orders_csv(orders: DataFrame, path: str) -> None:
         orders.select(*ORDER_COLUMNS)
         .write.mode("errorifexists")
         .options(**_CSV_OPTIONS)
-        .option("quoteAll", "true")
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .csv(path)
     )
 
@@ -104,7 +109,54 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(TYPED_ORDERS_SCHEMA)
         .options(**_CSV_OPTIONS)
+        .option("nullValue", _NO_TEXT)
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+# DuckDB form of the export date rules, for checking the Spark parser: {c} is
+# the column.  Same layouts, same strictness (a real day or NULL).
+_TIME_SQL = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
+EXPORT_DATE_SQL = (
+    "CASE WHEN regexp_full_match({c}, '([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}})" + _TIME_SQL + "') "
+    "THEN try(make_date(CAST(regexp_extract({c}, '^[0-9]+/[0-9]+/([0-9]+)', 1) AS INT), "
+    "CAST(regexp_extract({c}, '^([0-9]+)/', 1) AS INT), "
+    "CAST(regexp_extract({c}, '^[0-9]+/([0-9]+)/', 1) AS INT))) "
+    "WHEN regexp_full_match({c}, '([0-9]{{4}})-([0-9]{{1,2}})-([0-9]{{1,2}})" + _TIME_SQL + "') "
+    "THEN try(make_date(CAST(regexp_extract({c}, '^([0-9]+)-', 1) AS INT), "
+    "CAST(regexp_extract({c}, '^[0-9]+-([0-9]+)-', 1) AS INT), "
+    "CAST(regexp_extract({c}, '^[0-9]+-[0-9]+-([0-9]+)', 1) AS INT))) END"
+)
+
+
+def _d(c: str) -> str:
+    return EXPORT_DATE_SQL.format(c=c)
+
+
+TYPED_ORDERS_SQL = f"""
+SELECT order_id, status,
+  {_d('expected_date_of_delivery')} AS expected_date_of_delivery,
+  {_d('expected_date_of_refund')} AS expected_date_of_refund,
+  {_d('expected_date_of_return_pickup')} AS expected_date_of_return_pickup,
+  {_d('expected_date_of_replacement')} AS expected_date_of_replacement,
+  updated_status,
+  {_d('updated_status_date')} AS updated_status_date,
+  updated_status_reason, user_id, order_value, row_pos
+FROM shop_orders
+"""
+
+INGEST_SHOP_ORDERS_SQL = f"""
+WITH t AS ({TYPED_ORDERS_SQL}), r AS (SELECT * FROM shop_orders)
+SELECT t.row_pos, t.order_id, t.status, t.expected_date_of_delivery, t.expected_date_of_refund,
+  t.expected_date_of_return_pickup, t.expected_date_of_replacement, t.updated_status,
+  t.updated_status_date, t.updated_status_reason, t.user_id, t.order_value,
+  CAST((r.expected_date_of_delivery IS NOT NULL AND t.expected_date_of_delivery IS NULL)::INT
+     + (r.expected_date_of_refund IS NOT NULL AND t.expected_date_of_refund IS NULL)::INT
+     + (r.expected_date_of_return_pickup IS NOT NULL AND t.expected_date_of_return_pickup IS NULL)::INT
+     + (r.expected_date_of_replacement IS NOT NULL AND t.expected_date_of_replacement IS NULL)::INT
+     + (r.updated_status_date IS NOT NULL AND t.updated_status_date IS NULL)::INT AS INTEGER) AS bad_dates
+FROM t JOIN r ON r.row_pos = t.row_pos
+"""

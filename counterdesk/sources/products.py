@@ -40,3 +40,11 @@ def ingest_products(raw: DataFrame) -> DataFrame:
     it reach the Parquet scan.
     """
     return raw.withColumn("category_key", category_key()).select(*PRODUCT_COLUMNS)
+
+
+INGEST_PRODUCTS_SQL = """
+SELECT row_pos, product_id, product_name, category, lower(category) AS category_key, details,
+  price, net_discounted_price, offer, tag, new_tag, r_product_id, r_product_name, r_details,
+  r_price, r_net_discounted_price, r_offer
+FROM products
+"""
