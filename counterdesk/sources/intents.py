@@ -41,3 +41,18 @@ def intent_responses(intents: DataFrame) -> DataFrame:
     return intents.select(
         "intent_pos", "tag", F.posexplode_outer("responses").alias("response_pos", "response")
     ).select("intent_pos", "tag", F.col("response_pos").cast("int"), "response")
+
+
+INTENT_EXAMPLES_SQL = """
+SELECT tag, CAST(p.pos - 1 AS INTEGER) AS pattern_pos, p.text
+FROM intents, LATERAL (SELECT unnest(generate_series(1, len(patterns))) AS pos,
+                              unnest(patterns) AS text) p
+"""
+
+INTENT_RESPONSES_SQL = """
+SELECT intent_pos, tag, CAST(r.pos - 1 AS INTEGER) AS response_pos, r.response
+FROM intents, LATERAL (SELECT unnest(generate_series(1, len(responses))) AS pos,
+                              unnest(responses) AS response) r
+UNION ALL
+SELECT intent_pos, tag, NULL, NULL FROM intents WHERE len(responses) = 0
+"""
