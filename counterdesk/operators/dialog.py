@@ -49,7 +49,7 @@ from counterdesk.operators.orders import (
     CHANGEABLE_STATUSES,
     LOCKING_UPDATES,
     ORDER_QUESTIONS,
-    order_lookup,
+    first_order_rows,
 )
 
 FLAGS = (
@@ -82,33 +82,34 @@ OUTPUT_SCHEMA = (
 OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 
 
-def dialog_inputs(messages: DataFrame, orders: DataFrame, intents: DataFrame, routes: DataFrame) -> DataFrame:
+def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) -> DataFrame:
     """Turns with everything the rules need per message, joined in Spark.
 
-    ``messages``: distinct turns; ``orders``: typed orders; ``intents``:
-    (message_id, intent) -- the pressed button or a classifier's output;
-    ``routes``: the route table.
+    ``messages``: distinct turns with an ``intent`` column (the pressed
+    button or a classifier's output); ``orders``: typed orders; ``routes``:
+    the route table.  Only left joins of the messages against static,
+    pre-aggregated tables are used, so the same plan works on a stream.
     """
-    facts = order_lookup(messages.select("message_id", "user_id", "text"), orders).select(
-        "message_id",
-        F.lit(True).alias("valid"),
-        "status",
-        "expected_date_of_delivery",
-        "expected_date_of_refund",
-        "expected_date_of_return_pickup",
-        "expected_date_of_replacement",
-        "updated_status",
+    facts = first_order_rows(
+        orders,
+        ["order_id", "user_id"],
+        ["status", "expected_date_of_delivery", "expected_date_of_refund",
+         "expected_date_of_return_pickup", "expected_date_of_replacement", "updated_status"],
+    ).select(
+        F.col("order_id").alias("_order"), F.col("user_id").alias("_owner"), F.lit(True).alias("valid"),
+        "status", "expected_date_of_delivery", "expected_date_of_refund",
+        "expected_date_of_return_pickup", "expected_date_of_replacement", "updated_status",
     )
     r = routes.select(F.col("intent").alias("_i"), F.col("route"))
+    # On a stream, the arrival time carries the watermark for session expiry.
+    extra = ["received_ts"] if "received_ts" in messages.columns else []
     return (
-        messages.select("message_id", "session_id", "user_id", "seq", "ts", "text")
-        .join(intents.select("message_id", "intent"), "message_id", "left")
+        messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent", *extra)
         .join(F.broadcast(r), F.col("intent") == F.col("_i"), "left")
-        .drop("_i")
-        .join(facts, "message_id", "left")
+        .join(facts, (F.col("text") == F.col("_order")) & (F.col("user_id") == F.col("_owner")), "left")
         .withColumn("valid", F.coalesce("valid", F.lit(False)))
         .withColumn("requested_date", parse_request_date(F.col("text")))
-        .select(*INPUT_COLUMNS)
+        .select(*INPUT_COLUMNS, *extra)
     )
 
 
@@ -435,3 +436,39 @@ def state_to_json(state: dict) -> str:
 
 def state_from_json(s: str) -> dict:
     return json.loads(s)
+
+
+STATE_SCHEMA = "state STRING"
+
+
+def session_state_fn(modal: bool = False, idle_ms: int = 86_400_000):
+    """The per-session function for ``applyInPandasWithState`` on a turn stream.
+
+    Each call gets one session's new turns of a micro-batch; they are run in
+    (seq, message_id) order on the stored state, which is kept as JSON.  A
+    session idle for ``idle_ms`` past the watermark is dropped from the
+    state store.
+    """
+
+    def fn(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        st = state_from_json(state.get[0]) if state.exists else new_state()
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
+            return
+        pdf = pd.concat(frames).sort_values(["seq", "message_id"], kind="mergesort")
+        results = replay_rows(_records(pdf), st, modal)
+        state.update((state_to_json(st),))
+        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + idle_ms)
+        yield _frame(results)
+
+    return fn
+
+
+def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000) -> DataFrame:
+    """The dialog rules on a stream of prepared turns, with per-session state."""
+    return inputs.groupBy("session_id").applyInPandasWithState(
+        session_state_fn(modal, idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
+    )

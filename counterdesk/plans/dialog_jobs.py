@@ -28,8 +28,11 @@ def button_intents(messages: DataFrame) -> DataFrame:
 
 def replay(spark: SparkSession, data_dir: str, modal: bool = False, intents_df: DataFrame | None = None) -> DataFrame:
     msgs = _messages(spark, data_dir)
-    chosen = intents_df if intents_df is not None else button_intents(msgs)
-    inputs = dialog.dialog_inputs(msgs, orders(spark, data_dir), chosen, _routes(spark, data_dir))
+    if intents_df is None:
+        with_intent = msgs.withColumn("intent", F.col("button_intent"))
+    else:
+        with_intent = msgs.join(intents_df.select("message_id", "intent"), "message_id", "left")
+    inputs = dialog.dialog_inputs(with_intent, orders(spark, data_dir), _routes(spark, data_dir))
     return dialog.replay_sessions(inputs, modal)
 
 

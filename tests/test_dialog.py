@@ -33,9 +33,7 @@ def _run(spark, sessions, modal=False):
     orders = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
     kw = spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"])
     routes = intents.route_table(spark, kw)
-    inputs = dialog.dialog_inputs(
-        msgs, orders, msgs.select("message_id", F.col("button_intent").alias("intent")), routes
-    )
+    inputs = dialog.dialog_inputs(msgs.withColumn("intent", F.col("button_intent")), orders, routes)
     out = dialog.replay_sessions(inputs, modal).collect()
     by = {}
     for r in sorted(out, key=lambda r: (r.session_id, r.seq)):
