@@ -328,3 +328,37 @@ reqs AS (
 SELECT q.request_id, q.tier, coalesce(l.offers, '') AS offers
 FROM reqs q LEFT JOIN lists l ON l.category_key = q.category AND l.tier = q.tier
 """
+
+
+# Single-facet views of the personalised answers: the listing columns each
+# facet shows, and the bundle columns shown beside them.
+FACET_VIEWS = {
+    "details": (["product_id", "product_name", "details"], ["r_product_id", "r_product_name", "r_details"]),
+    "price": (
+        ["product_id", "product_name", "price", "net_discounted_price"],
+        ["r_product_id", "r_product_name", "r_price", "r_net_discounted_price"],
+    ),
+    "offer": (["product_id", "product_name", "price", "offer"], ["r_product_id", "r_product_name", "r_price", "r_offer"]),
+}
+
+
+def facet_view(answers: DataFrame, facet: str, with_bundle: bool) -> DataFrame:
+    """One facet's rows of the personalised answers, with or without the bundle columns."""
+    cols, bundle = FACET_VIEWS[facet]
+    return answers.where(F.col("facet") == facet).select(
+        "request_id", "tier", "rank", *cols, *(bundle if with_bundle else [])
+    )
+
+
+def facet_view_sql(facet: str, with_bundle: bool) -> str:
+    cols, bundle = FACET_VIEWS[facet]
+    picked = ", ".join(["request_id", "tier", "rank", *cols, *(bundle if with_bundle else [])])
+    return f"WITH a AS ({ANSWER_CATALOG_REQUESTS_SQL}) SELECT {picked} FROM a WHERE facet = '{facet}'"
+
+
+TIER_DETAILS_SQL = facet_view_sql("details", False)
+TIER_PRICES_SQL = facet_view_sql("price", False)
+TIER_OFFERS_SQL = facet_view_sql("offer", False)
+BUNDLE_DETAILS_SQL = facet_view_sql("details", True)
+BUNDLE_PRICES_SQL = facet_view_sql("price", True)
+BUNDLE_OFFERS_SQL = facet_view_sql("offer", True)

@@ -78,3 +78,34 @@ def tier_offer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.tier_offer_list(
         load(spark, data_dir, "browse_requests"), load_tiers(spark, data_dir), products(spark, data_dir)
     )
+
+
+def _facet(spark: SparkSession, data_dir: str, facet: str, with_bundle: bool) -> DataFrame:
+    return tiers.facet_view(answer_catalog_requests(spark, data_dir), facet, with_bundle)
+
+
+def tier_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five tier-promoted listings per details request."""
+    return _facet(spark, data_dir, "details", False)
+
+
+def tier_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five tier-promoted listings with list and net price per price request."""
+    return _facet(spark, data_dir, "price", False)
+
+
+def tier_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five tier-promoted listings with a real offer per offer request."""
+    return _facet(spark, data_dir, "offer", False)
+
+
+def bundle_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _facet(spark, data_dir, "details", True)
+
+
+def bundle_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _facet(spark, data_dir, "price", True)
+
+
+def bundle_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _facet(spark, data_dir, "offer", True)

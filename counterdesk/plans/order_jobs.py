@@ -134,3 +134,24 @@ def order_current_state(spark: SparkSession, data_dir: str, state_path: str | No
         merged = state
     merged.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def _apply_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    cmds = load(spark, data_dir, "order_commands").where(F.col("kind") == kind)
+    typed = orders(spark, data_dir)
+    return changes.apply_changes(typed, changes.last_accepted(changes.command_outcomes(cmds, typed)))
+
+
+def apply_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders after applying only the logged cancellations, by the same rules."""
+    return _apply_kind(spark, data_dir, "cancel")
+
+
+def apply_reschedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders after applying only the logged reschedules, by the same rules."""
+    return _apply_kind(spark, data_dir, "reschedule")
+
+
+def apply_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders after applying only the logged complaints."""
+    return _apply_kind(spark, data_dir, "complaint")
