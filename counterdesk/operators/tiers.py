@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterdesk.functions.lists import first_seen_list
-from counterdesk.operators.catalog import first_listings, real_offers
+from counterdesk.operators.catalog import NO_DISCOUNT, first_listings, real_offers
 
 DELIVERED = "Order Delivery"
 LOW_LIMIT = 1500
@@ -171,14 +171,15 @@ def tier_first_listings(products: DataFrame) -> DataFrame:
     (category, tier, facet), small enough for Spark to broadcast to the
     requests.
     """
-    served = served_listings(products)
-    cols = ["category_key", "tier", "row_pos", *LISTING_COLUMNS]
-    all_top = first_listings(served.select(*cols), ["category_key", "tier"])
-    offer_top = first_listings(real_offers(served).select(*cols), ["category_key", "tier"])
-    return (
-        all_top.withColumn("facet", F.explode(F.array(F.lit("details"), F.lit("price"))))
-        .unionByName(offer_top.withColumn("facet", F.lit("offer")))
+    served = served_listings(products).select("category_key", "tier", "row_pos", *LISTING_COLUMNS)
+    has_offer = F.col("offer").isNotNull() & (F.col("offer") != F.lit(NO_DISCOUNT))
+    # One pass: every listing ranks in the "all" list, real offers also in the "offer" list.
+    lists = F.when(has_offer, F.array(F.lit("all"), F.lit("offer"))).otherwise(F.array(F.lit("all")))
+    ranked = first_listings(served.withColumn("_list", F.explode(lists)), ["category_key", "tier", "_list"])
+    facets = F.when(F.col("_list") == "offer", F.array(F.lit("offer"))).otherwise(
+        F.array(F.lit("details"), F.lit("price"))
     )
+    return ranked.withColumn("facet", F.explode(facets)).drop("_list")
 
 
 def personalised_answers(

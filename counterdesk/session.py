@@ -44,3 +44,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     if len(rows) > limit:
         raise ValueError(f"{what} has more than {limit} rows; refusing to collect it")
     return rows
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan
+    (so expensive steps such as Python scoring run once), and it survives
+    executor loss because the copy lives in shared storage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -68,11 +68,13 @@ def command_batch_writer(spark: SparkSession, orders: DataFrame, root: str):
         judged = changes.command_outcomes(touched_log, orders)
         previous = _version(spark, out_path, batch_id)
         outcomes = judged if previous is None else previous.join(touched, "order_id", "left_anti").unionByName(judged)
-        outcomes.write.mode("overwrite").parquet(posixpath.join(out_path, f"batch_id={batch_id}"))
+        this_version = posixpath.join(out_path, f"batch_id={batch_id}")
+        outcomes.write.mode("overwrite").parquet(this_version)
+        rejudged = spark.read.parquet(this_version).join(touched, "order_id", "left_semi")
 
         prev_snap = _version(spark, snap_path, batch_id)
         touched_orders = orders.join(touched, "order_id", "left_semi")
-        redone = changes.apply_changes(touched_orders, changes.last_accepted(judged))
+        redone = changes.apply_changes(touched_orders, changes.last_accepted(rejudged))
         base = orders if prev_snap is None else prev_snap
         snapshot = base.join(touched, "order_id", "left_anti").unionByName(redone.select(*base.columns))
         snapshot.write.mode("overwrite").parquet(posixpath.join(snap_path, f"batch_id={batch_id}"))
@@ -104,7 +106,12 @@ def stream_order_commands(spark: SparkSession, data_dir: str, out_root: str | No
     from counterdesk.session import new_table_path
 
     root = out_root or new_table_path(spark, "command_stream")
-    typed = orders(spark, data_dir)
+    typed_path = posixpath.join(root, "orders")
+    try:
+        typed = spark.read.parquet(typed_path)
+    except Exception:
+        orders(spark, data_dir).write.parquet(typed_path)
+        typed = spark.read.parquet(typed_path)
     run_to_end(run_command_stream(stream_table(spark, data_dir, "order_commands", max_files_per_trigger),
                                   spark, typed, root))
     return latest_outcomes(spark, root).select("command_id", "order_id", "kind", "outcome")
