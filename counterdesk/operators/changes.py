@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import utc_day
-from counterdesk.operators.orders import CHANGEABLE_STATUSES, LOCKING_UPDATES, order_facts
+from counterdesk.operators.orders import CHANGEABLE_STATUSES, LOCKING_UPDATES, in_window, order_facts
 from counterdesk.sources.tables import distinct_commands
 
 UPDATED_STATUS = {
@@ -37,7 +37,7 @@ BUCKET_MICROS = 3_600_000_000
 
 
 def command_outcomes(
-    commands: DataFrame, orders: DataFrame, min_days: int = 1, max_days: int = 3
+    commands: DataFrame, orders: DataFrame, min_days: int | None = 1, max_days: int = 3
 ) -> DataFrame:
     """(command_id, order_id, kind, ts, new_date, reason, outcome) for distinct commands."""
     facts = order_facts(orders).select(
@@ -56,7 +56,7 @@ def command_outcomes(
               F.lit("not_changeable"))
         .when(
             (F.col("kind") == "reschedule")
-            & (day_diff.isNull() | ~F.coalesce(day_diff.between(min_days, max_days), F.lit(False))),
+            & (day_diff.isNull() | ~F.coalesce(in_window(day_diff, min_days, max_days), F.lit(False))),
             F.lit("bad_date"),
         )
     )

@@ -151,54 +151,49 @@ def order_answers(messages: DataFrame, orders: DataFrame) -> DataFrame:
     message that is either one of the sender's order numbers or an
     interruption (``exit``, or another order question, order request or
     complaint button).  Only the former gives an answer.
+
+    One pass: each message is left-joined once to the first order row of
+    (its text, its sender), and the window's ``first`` carries that order's
+    fields along with the next message's id, so no second lookup is needed.
     """
-    valid = validate_orders(messages, orders).select("message_id", "is_valid")
-    m = messages.join(valid, "message_id", "left").withColumn(
-        "is_valid", F.coalesce("is_valid", F.lit(False))
+    fields = list(dict.fromkeys(ANSWER_FIELDS.values()))
+    firsts = first_order_rows(orders, ["order_id", "user_id"], fields).select(
+        F.col("order_id").alias("_order"), F.col("user_id").alias("_owner"), *fields
     )
+    m = messages.join(
+        firsts, (F.col("text") == F.col("_order")) & (F.col("user_id") == F.col("_owner")), "left"
+    ).withColumn("_valid", F.col("_order").isNotNull())
     interrupt = is_exit(F.col("text")) | F.coalesce(
         F.col("button_intent").isin(*ORDER_QUESTIONS, *ORDER_REQUESTS, COMPLAINT), F.lit(False)
     )
     later = Window.partitionBy("session_id").orderBy("seq", "message_id").rowsBetween(
         1, Window.unboundedFollowing
     )
+    shown = [
+        (F.col(f) if f == "status" else F.date_format(F.col(f), "yyyy-MM-dd")).alias(f) for f in fields
+    ]
     nxt = F.first(
         F.when(
-            F.col("is_valid") | interrupt,
-            F.struct(F.col("message_id").alias("id"), F.col("is_valid").alias("valid")),
+            F.col("_valid") | interrupt,
+            F.struct(F.col("message_id").alias("id"), F.col("_valid").alias("valid"),
+                     F.col("_order").alias("order_id"), *shown),
         ),
         ignorenulls=True,
     ).over(later)
-    questions = (
+    field = F.create_map(*[x for k, v in ANSWER_FIELDS.items() for x in (F.lit(k), F.lit(v))])
+    value = F.coalesce(*[F.when(F.col("field") == f, F.col(f"_next.{f}")) for f in fields])
+    return (
         m.withColumn("_next", nxt)
         .where(F.col("button_intent").isin(*ORDER_QUESTIONS) & F.col("_next.valid"))
+        .withColumn("field", F.element_at(field, F.col("button_intent")))
         .select(
             "message_id",
-            F.col("button_intent").alias("intent"),
             F.col("_next.id").alias("answer_message_id"),
+            F.col("_next.order_id").alias("order_id"),
+            "field",
+            value.alias("value"),
         )
     )
-    answers = order_lookup(
-        messages.select(
-            F.col("message_id").alias("answer_message_id"), "user_id", "text"
-        ),
-        orders,
-    )
-    field = F.create_map(*[x for k, v in ANSWER_FIELDS.items() for x in (F.lit(k), F.lit(v))])
-    value = F.coalesce(
-        *[
-            F.when(
-                F.col("field") == v,
-                F.col(v) if v == "status" else F.date_format(F.col(v), "yyyy-MM-dd"),
-            )
-            for v in dict.fromkeys(ANSWER_FIELDS.values())
-        ]
-    )
-    return (
-        questions.join(answers, "answer_message_id")
-        .withColumn("field", F.element_at(field, F.col("intent")))
-        .select("message_id", "answer_message_id", "order_id", "field", value.alias("value"))
-    )
 
 
 def change_eligibility(orders: DataFrame) -> DataFrame:
@@ -232,7 +227,19 @@ def order_facts(orders: DataFrame) -> DataFrame:
     )
 
 
-def reschedule_check(commands: DataFrame, orders: DataFrame, min_days: int = 1, max_days: int = 3) -> DataFrame:
+def in_window(day_diff: F.Column, min_days: int | None, max_days: int) -> F.Column:
+    """The new date is at most ``max_days`` after the expected one, and at least ``min_days``.
+
+    ``min_days=None`` drops the lower limit (the older console flow accepted
+    any earlier date).
+    """
+    upper = day_diff <= max_days
+    return upper if min_days is None else upper & (day_diff >= min_days)
+
+
+def reschedule_check(
+    commands: DataFrame, orders: DataFrame, min_days: int | None = 1, max_days: int = 3
+) -> DataFrame:
     """Every logged reschedule judged against the order as exported."""
     facts = order_facts(orders).select(
         "order_id", "status", "expected_date_of_delivery", "updated_status", F.lit(True).alias("_known")
@@ -244,7 +251,7 @@ def reschedule_check(commands: DataFrame, orders: DataFrame, min_days: int = 1,
     outcome = (
         F.when(F.col("_known").isNull(), F.lit("unknown_order"))
         .when(~eligible, F.lit("not_changeable"))
-        .when(day_diff.isNull() | ~day_diff.between(min_days, max_days), F.lit("bad_date"))
+        .when(day_diff.isNull() | ~in_window(day_diff, min_days, max_days), F.lit("bad_date"))
         .otherwise(F.lit("ok"))
     )
     return (

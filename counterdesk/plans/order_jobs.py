@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from counterdesk.operators import changes
 from counterdesk.operators import orders as order_ops
 from counterdesk.plans.common import load, orders, orders_with_bad_dates, products
-from counterdesk.session import new_table_path
+from counterdesk.session import materialize, new_table_path
 from counterdesk.sources.orders import read_orders_csv, write_orders_csv
 from counterdesk.sources.tables import distinct_turns
 
@@ -124,7 +124,7 @@ def order_current_state(spark: SparkSession, data_dir: str, state_path: str | No
     new and changed rows.  With no previous version every row is new.
     """
     typed = orders(spark, data_dir)
-    accepted = changes.last_accepted(_outcomes(spark, data_dir))
+    accepted = materialize(changes.last_accepted(_outcomes(spark, data_dir)))
     state = changes.current_state(changes.apply_changes(typed, accepted), accepted)
     out = new_table_path(spark, "order_state")
     if state_path:

@@ -143,3 +143,24 @@ def test_canned_response_reproducible(spark, sf001):
         if docs.get(r.intent):
             seen.setdefault(r.intent, set()).add(r.response)
     assert any(len(v) > 1 for v in seen.values())
+
+
+def test_intent_document_json_round_trip(spark, tmp_path):
+    import json
+
+    # An intent document made up for the test: repeats, an empty response list, a placeholder.
+    doc = {"intents": [
+        {"tag": "greeting", "patterns": ["hi", "hello", "hi"], "responses": ["Hello!", "Hi there"]},
+        {"tag": "order_status", "patterns": ["where is my order"], "responses": []},
+        {"tag": "shirts_offer", "patterns": ["shirt deals"], "responses": ["{category} offers:"]},
+    ]}
+    path = tmp_path / "intents.json"
+    path.write_text(json.dumps(doc, indent=2))
+    intents_df = intent_source.read_intent_document(spark, str(path))
+    rows = sorted((r.intent_pos, r.tag) for r in intents_df.collect())
+    assert rows == [(0, "greeting"), (1, "order_status"), (2, "shirts_offer")]
+    ex = sorted((r.tag, r.pattern_pos, r.text) for r in intent_source.intent_examples(intents_df).collect())
+    assert ex[:3] == [("greeting", 0, "hi"), ("greeting", 1, "hello"), ("greeting", 2, "hi")]
+    resp = {(r.tag, r.response_pos): r.response for r in intent_source.intent_responses(intents_df).collect()}
+    assert resp[("order_status", None)] is None
+    assert resp[("shirts_offer", 0)] == "{category} offers:"

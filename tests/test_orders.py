@@ -181,3 +181,52 @@ def test_apply_order_commands_writes_snapshot(spark, sf0001):
         os.path.join(sf0001, "shop_orders.parquet")
     ).select("order_id").distinct().count()
     assert state.agg(F.sum("n_accepted")).collect()[0][0] == out.where("outcome = 'accepted'").count()
+
+
+def test_command_outcomes_random_logs_equal_fold(spark):
+    """Random command logs (made up for the test) across many orders and hours."""
+    import random
+
+    rnd = random.Random(11)
+    statuses = ["Order Placement", "Order Confirmation", "In-Transit", "Order Delivery"]
+    updates = [None, "na", "order cancelled", "order rescheduled", "order complaint", ""]
+    order_rows = []
+    for k in range(60):
+        order_rows.append((str(k), rnd.choice(statuses), f"3/{rnd.randint(5, 20)}/2026", None, None, None,
+                           rnd.choice(updates), None, None, "U1", None, k))
+    order_rows.append(("7", "In-Transit", "3/1/2026", None, None, None, "na", None, None, "U1", None, 999))
+    cmds = []
+    cid = 0
+    for k in range(70):
+        for _ in range(rnd.randint(0, 12)):
+            cid += 1
+            kind = rnd.choice(["cancel", "reschedule", "complaint"])
+            hour = rnd.choice([0, 0, 1, 2, 5, 9, 23])
+            ts = dt.datetime(2026, 3, rnd.randint(1, 3), hour, rnd.randint(0, 59), tzinfo=dt.timezone.utc)
+            nd = dt.date(2026, 3, rnd.randint(1, 25)) if kind == "reschedule" and rnd.random() > 0.1 else None
+            row = (cid, str(k), "U1", ts, kind, nd, f"r{cid}")
+            cmds.append(row)
+            if rnd.random() < 0.1:
+                cmds.append(row)
+    orders = spark.createDataFrame(order_rows, SCHEMAS["shop_orders"])
+    commands = spark.createDataFrame(cmds, SCHEMAS["order_commands"])
+    _check_fold(spark, orders, commands)
+
+
+def test_reschedule_window_without_lower_limit(spark):
+    orders = spark.createDataFrame(
+        [("1", "Order Placement", "3/10/2026", None, None, None, "na", None, None, "U1", None, 0)],
+        SCHEMAS["shop_orders"],
+    )
+    d = dt.date
+    # Reschedule requests made up for the test: offsets -1, 0, 1, 3 and 4 days.
+    cmds = spark.createDataFrame(
+        [(i, "1", "U1", t(1), "reschedule", d(2026, 3, 10 + off), None)
+         for i, off in enumerate([-1, 0, 1, 3, 4])],
+        SCHEMAS["order_commands"],
+    )
+    typed = typed_orders(orders)
+    strict = {r.command_id: r.outcome for r in order_ops.reschedule_check(cmds, typed).collect()}
+    loose = {r.command_id: r.outcome for r in order_ops.reschedule_check(cmds, typed, min_days=None).collect()}
+    assert [strict[i] for i in range(5)] == ["bad_date", "bad_date", "ok", "ok", "bad_date"]
+    assert [loose[i] for i in range(5)] == ["ok", "ok", "ok", "ok", "bad_date"]
