@@ -397,9 +397,8 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
                 results.extend(replay_rows([row], state, modal))
             yield _frame(results)
 
-    n = inputs.sparkSession.conf.get("spark.sql.shuffle.partitions")
     return (
-        inputs.repartition(int(n), "session_id")
+        inputs.repartition("session_id")
         .sortWithinPartitions("session_id", "seq", "message_id")
         .mapInPandas(run, OUTPUT_SCHEMA)
     )
