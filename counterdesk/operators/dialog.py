@@ -438,36 +438,61 @@ def state_from_json(s: str) -> dict:
 
 
 STATE_SCHEMA = "state STRING"
+STATE_BUCKETS = 256
 
 
-def session_state_fn(modal: bool = False, idle_ms: int = 86_400_000):
-    """The per-session function for ``applyInPandasWithState`` on a turn stream.
+def bucket_state_fn(modal: bool = False, idle_ms: int = 86_400_000):
+    """The function for ``applyInPandasWithState`` over hash buckets of sessions.
 
-    Each call gets one session's new turns of a micro-batch; they are run in
-    (seq, message_id) order on the stored state, which is kept as JSON.  A
-    session idle for ``idle_ms`` past the watermark is dropped from the
-    state store.
+    State is kept per bucket (a hash of the session id), holding the dialog
+    state of each of its live sessions, so one call serves many sessions
+    instead of paying the per-group cost once per session.  Each session's
+    new turns of a micro-batch run in (seq, message_id) order on its stored
+    state; a session whose last arrival is ``idle_ms`` behind the watermark
+    is dropped, and an idle bucket times out as a whole.
     """
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        st = state_from_json(state.get[0]) if state.exists else new_state()
+        sessions = state_from_json(state.get[0]) if state.exists else {}
         frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = pd.concat(frames).sort_values(["seq", "message_id"], kind="mergesort")
-        results = replay_rows(_records(pdf), st, modal)
-        state.update((state_to_json(st),))
-        state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + idle_ms)
-        yield _frame(results)
+        results = []
+        if frames:
+            pdf = pd.concat(frames).sort_values(["session_id", "seq", "message_id"], kind="mergesort")
+            for row in _records(pdf):
+                sid = row["session_id"]
+                entry = sessions.get(sid)
+                if entry is None:
+                    entry = sessions[sid] = {"state": new_state(), "last_ms": 0}
+                results.extend(replay_rows([row], entry["state"], modal))
+                arrived = row.get("received_ts")
+                if arrived is not None:
+                    entry["last_ms"] = max(entry["last_ms"], int(pd.Timestamp(arrived).value // 1_000_000))
+        horizon = state.getCurrentWatermarkMs() - idle_ms
+        sessions = {sid: e for sid, e in sessions.items() if e["last_ms"] >= horizon}
+        if sessions:
+            state.update((state_to_json(sessions),))
+            state.setTimeoutTimestamp(max(e["last_ms"] for e in sessions.values()) + idle_ms + 1)
+        elif state.exists:
+            state.remove()
+        if results:
+            yield _frame(results)
 
     return fn
 
 
-def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000) -> DataFrame:
-    """The dialog rules on a stream of prepared turns, with per-session state."""
-    return inputs.groupBy("session_id").applyInPandasWithState(
-        session_state_fn(modal, idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
+def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000,
+                  buckets: int = STATE_BUCKETS) -> DataFrame:
+    """The dialog rules on a stream of prepared turns, with per-session state.
+
+    ``inputs`` must carry ``received_ts`` with a watermark on it.
+    """
+    return (
+        inputs.withColumn("_bucket", F.pmod(F.xxhash64("session_id"), F.lit(buckets)))
+        .groupBy("_bucket")
+        .applyInPandasWithState(
+            bucket_state_fn(modal, idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
+        )
     )

@@ -90,3 +90,35 @@ def test_classify_stream_equals_batch(spark, sf0001, scratch):
     model = load_model(spark, os.path.join(root, "model"))
     want = classified_turns(spark, sf0001, model)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_dialog_stream_equals_batch_for_in_order_sessions(spark, sf0001, scratch):
+    from pyspark.sql import Window
+
+    from counterdesk.plans import dialog_jobs
+    from counterdesk.streaming import dialog as dialog_stream
+
+    data = os.path.join(scratch, "data")
+    os.makedirs(data)
+    _copy_static(sf0001, data, ["shop_orders", "category_keywords"])
+    _split(sf0001, "turns", data, 3, upto=1)
+    root = os.path.join(scratch, "dialog")
+    dialog_stream.stream_chat_sessions(spark, data, root, max_files_per_trigger=1)
+    _split(sf0001, "turns", data, 3)
+    got = dialog_stream.stream_chat_sessions(spark, data, root, max_files_per_trigger=1)
+    want = dialog_jobs.replay(spark, sf0001)
+
+    turns = spark.read.parquet(os.path.join(sf0001, "turns.parquet")).dropDuplicates(["message_id"])
+    w = Window.partitionBy("session_id").orderBy("received_ts", "message_id")
+    out_of_order = (
+        turns.withColumn("prev_seq", F.lag("seq").over(w))
+        .where(F.col("prev_seq") > F.col("seq"))
+        .select("session_id")
+        .distinct()
+    )
+    cols = list(want.columns)
+    assert got.count() == want.count()
+    in_order_got = got.join(out_of_order, "session_id", "left_anti").select(*cols)
+    in_order_want = want.join(out_of_order, "session_id", "left_anti").select(*cols)
+    assert in_order_want.count() > 0
+    assert rows_of_spark(in_order_got) == rows_of_spark(in_order_want)
