@@ -36,7 +36,7 @@ from counterdesk.sources.intents import intent_examples
 HOLDOUT_MOD = 5
 MAX_WEIGHT_ROWS = 5_000_000
 REG_PARAM = 1e-4
-MAX_ITER = 60
+MAX_ITER = 25
 
 
 def is_held_out(utterance_id: F.Column) -> F.Column:

@@ -77,7 +77,7 @@ def test_request_dates_cases(spark):
 
 
 def _fold(cmds, facts):
-    """Sequential reference: walk each order's commands in (ts, command_id) order."""
+    """Sequential fold: walk each order's commands in (ts, command_id) order."""
     out = {}
     by_order = {}
     for c in cmds:
