@@ -166,3 +166,81 @@ def current_state(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         "n_rows",
         F.coalesce("n_accepted", F.lit(0)).cast("bigint").alias("n_accepted"),
     )
+
+
+def _outcomes_sql() -> str:
+    from counterdesk.sources.orders import TYPED_ORDERS_SQL
+
+    return f"""
+WITH c AS (SELECT DISTINCT * FROM order_commands),
+typed AS ({TYPED_ORDERS_SQL}),
+firsts AS (SELECT order_id, min(row_pos) AS row_pos FROM shop_orders GROUP BY 1),
+f AS (SELECT t.* FROM firsts JOIN typed t ON t.row_pos = firsts.row_pos),
+j AS (
+  SELECT c.*, f.order_id AS known, f.status AS o_status, f.updated_status AS o_updated,
+    c.new_date - f.expected_date_of_delivery AS day_diff
+  FROM c LEFT JOIN f ON f.order_id = c.order_id),
+fixed AS (
+  SELECT *, CASE
+    WHEN known IS NULL THEN 'unknown_order'
+    WHEN kind IN ('cancel', 'reschedule')
+         AND NOT coalesce(o_status IN ('Order Placement', 'Order Confirmation'), false) THEN 'not_changeable'
+    WHEN kind = 'reschedule' AND (day_diff IS NULL OR day_diff NOT BETWEEN 1 AND 3) THEN 'bad_date'
+    END AS refusal
+  FROM j),
+remaining AS (
+  SELECT *, lag(kind) OVER (PARTITION BY order_id ORDER BY ts, command_id) AS prev
+  FROM fixed WHERE refusal IS NULL)
+SELECT command_id, order_id, kind, ts, new_date, reason, refusal AS outcome FROM fixed WHERE refusal IS NOT NULL
+UNION ALL
+SELECT command_id, order_id, kind, ts, new_date, reason,
+  CASE WHEN kind = 'complaint' OR prev = 'complaint'
+         OR (prev IS NULL AND NOT coalesce(o_updated IN ('order cancelled', 'order rescheduled'), false))
+       THEN 'accepted' ELSE 'already_changed' END
+FROM remaining
+"""
+
+
+COMMAND_OUTCOMES_SQL = _outcomes_sql()
+
+APPLY_ORDER_COMMANDS_SQL = f"""
+WITH o AS ({COMMAND_OUTCOMES_SQL})
+SELECT command_id, order_id, kind, outcome FROM o
+"""
+
+COMMAND_OUTCOMES_DAILY_SQL = f"""
+WITH o AS ({COMMAND_OUTCOMES_SQL})
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, kind, outcome, count(*) AS n_commands
+FROM o GROUP BY 1, 2, 3
+"""
+
+
+def _current_state_sql() -> str:
+    from counterdesk.sources.orders import TYPED_ORDERS_SQL
+
+    return f"""
+WITH o AS ({COMMAND_OUTCOMES_SQL}),
+acc AS (SELECT * FROM o WHERE outcome = 'accepted'),
+last AS (
+  SELECT order_id, count(*) AS n_accepted,
+    arg_max(kind, (ts, command_id)) AS kind, arg_max(ts, (ts, command_id)) AS ts,
+    arg_max(new_date, (ts, command_id)) AS new_date, arg_max(reason, (ts, command_id)) AS reason,
+    arg_max_null(reason, (ts, command_id)) AS reason_or_null
+  FROM acc GROUP BY order_id),
+typed AS ({TYPED_ORDERS_SQL}),
+firsts AS (SELECT order_id, min(row_pos) AS row_pos, count(*) AS n_rows FROM shop_orders GROUP BY 1)
+SELECT f.order_id, t.user_id, t.status, t.expected_date_of_delivery,
+  CASE WHEN l.order_id IS NULL THEN t.updated_status
+       ELSE CASE l.kind WHEN 'cancel' THEN 'order cancelled' WHEN 'reschedule' THEN 'order rescheduled'
+                        ELSE 'order complaint' END END AS updated_status,
+  CASE WHEN l.order_id IS NULL THEN t.updated_status_date
+       WHEN l.kind = 'reschedule' THEN l.new_date
+       ELSE CAST(timezone('UTC', l.ts) AS DATE) END AS updated_status_date,
+  CASE WHEN l.order_id IS NULL THEN t.updated_status_reason ELSE l.reason_or_null END AS updated_status_reason,
+  f.n_rows, coalesce(l.n_accepted, 0) AS n_accepted
+FROM firsts f JOIN typed t ON t.row_pos = f.row_pos
+LEFT JOIN last l ON l.order_id = f.order_id
+"""
+
+
+ORDER_CURRENT_STATE_SQL = _current_state_sql()

@@ -46,12 +46,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Used where one intermediate result feeds several branches of a plan
-    (so expensive steps such as Python scoring run once), and it survives
-    executor loss because the copy lives in shared storage.
+    Used where one intermediate result feeds several branches of a plan, so
+    expensive steps (such as Python scoring) run once; the read-back cuts the
+    lineage, and the copy survives executor loss because it lives in shared
+    storage.  A reliable ``checkpoint()`` would compute the plan twice.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_table_path(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
