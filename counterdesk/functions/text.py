@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of two or more Unicode word characters (letters, digits, underscore).
-# (?U) makes \w Unicode-aware in Java, so accented letters stay inside a token.
-TOKEN_PATTERN = r"(?U)\w\w+"
+# Runs of two or more word characters: Unicode letters (accented and CJK
+# letters included), Unicode digits and the underscore.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
 def raw_tokens(text: Column | str) -> Column:

@@ -80,3 +80,40 @@ def tfidf_transform(docs: DataFrame, vocab: DataFrame, id_col: str = "utterance_
     )
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
     return counts.select(id_col, "term", (F.col("raw") / norm).alias("weight"))
+
+
+NORMALIZE_TEXT_SQL = r"""
+WITH u AS (
+  SELECT utterance_id, coalesce(regexp_extract_all(lower(text), '[\pL\pN_]{2,}'), []) AS toks FROM utterances),
+t AS (SELECT utterance_id, unnest(toks) AS tok, unnest(range(len(toks))) AS pos FROM u),
+l AS (
+  SELECT t.utterance_id, list(coalesce(m.lemma, t.tok) ORDER BY t.pos) AS tokens
+  FROM t LEFT JOIN lemmas m ON m.form = t.tok GROUP BY t.utterance_id)
+SELECT u.utterance_id, coalesce(l.tokens, []) AS tokens
+FROM u LEFT JOIN l ON l.utterance_id = u.utterance_id
+"""
+
+_CORPUS_SQL = NORMALIZE_TEXT_SQL.replace(
+    "FROM utterances)", "FROM utterances WHERE text IS NOT NULL)", 1
+)
+
+TFIDF_FIT_SQL = f"""
+WITH docs AS ({_CORPUS_SQL}),
+n AS (SELECT count(*) AS n FROM docs),
+tf AS (SELECT utterance_id, unnest(tokens) AS term FROM docs),
+s AS (SELECT term, count(*) AS term_count, count(DISTINCT utterance_id) AS doc_freq FROM tf GROUP BY term),
+v AS (SELECT * FROM s ORDER BY term_count DESC, term ASC LIMIT 2000)
+SELECT term, term_count, doc_freq, ln((1 + n.n) / (1 + doc_freq)) + 1 AS idf FROM v, n
+"""
+
+TFIDF_TRANSFORM_SQL = f"""
+WITH docs AS ({_CORPUS_SQL}),
+n AS (SELECT count(*) AS n FROM docs),
+tf AS (SELECT utterance_id, unnest(tokens) AS term FROM docs),
+s AS (SELECT term, count(*) AS term_count, count(DISTINCT utterance_id) AS doc_freq FROM tf GROUP BY term),
+v AS (SELECT term, ln((1 + n.n) / (1 + doc_freq)) + 1 AS idf
+      FROM (SELECT * FROM s ORDER BY term_count DESC, term ASC LIMIT 2000), n),
+raw AS (SELECT tf.utterance_id, tf.term, count(*) * any_value(v.idf) AS raw
+        FROM tf JOIN v ON v.term = tf.term GROUP BY 1, 2)
+SELECT utterance_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY utterance_id)) AS weight FROM raw
+"""

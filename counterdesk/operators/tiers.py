@@ -363,3 +363,40 @@ TIER_OFFERS_SQL = facet_view_sql("offer", False)
 BUNDLE_DETAILS_SQL = facet_view_sql("details", True)
 BUNDLE_PRICES_SQL = facet_view_sql("price", True)
 BUNDLE_OFFERS_SQL = facet_view_sql("offer", True)
+
+
+CHAT_CATEGORY_ANSWERS_SQL = f"""
+WITH tiers AS ({CUSTOMER_TIER_SQL}),
+served AS ({_SERVED_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY category_key, tier ORDER BY row_pos) AS rank_all
+  FROM served),
+ranked_offer AS (
+  SELECT *, row_number() OVER (PARTITION BY category_key, tier ORDER BY row_pos) AS rank_offer
+  FROM served WHERE offer IS NOT NULL AND offer <> 'No discount'),
+cats AS (
+  SELECT replace(lower(keyword), ' ', '_') || '_' || f.facet AS intent, f.facet, lower(keyword) AS category,
+         keyword_pos
+  FROM category_keywords, (VALUES ('details'), ('price'), ('offer')) f(facet)),
+cat AS (SELECT intent, arg_min(facet, keyword_pos) AS facet, arg_min(category, keyword_pos) AS category
+        FROM cats GROUP BY intent),
+m AS (SELECT DISTINCT message_id, user_id, button_intent FROM turns WHERE button_intent IS NOT NULL
+        AND button_intent NOT IN ('product_details', 'price_details', 'offer', 'discount', 'order_status',
+          'expected_delivery_time', 'expected_date_of_delivery', 'expected_date_of_refund',
+          'expected_date_of_return', 'expected_date_of_replacement', 'order_cancellation',
+          'order_rescheduling', 'other_request', 'complaint_existing', 'price_range')),
+asks AS (
+  SELECT m.message_id, cat.facet, cat.category, coalesce(t.tier, 'BS') AS tier
+  FROM m JOIN cat ON cat.intent = m.button_intent LEFT JOIN tiers t ON t.user_id = m.user_id)
+SELECT a.message_id, a.facet, a.category, a.tier, CAST(p.rank_all AS INTEGER) AS rank,
+       p.product_id, p.product_name, p.details, p.price, p.net_discounted_price, p.offer,
+       p.r_product_id, p.r_product_name, p.r_details, p.r_price, p.r_net_discounted_price, p.r_offer
+FROM asks a JOIN ranked p ON p.category_key = a.category AND p.tier = a.tier
+WHERE a.facet IN ('details', 'price') AND p.rank_all <= 5
+UNION ALL
+SELECT a.message_id, a.facet, a.category, a.tier, CAST(p.rank_offer AS INTEGER) AS rank,
+       p.product_id, p.product_name, p.details, p.price, p.net_discounted_price, p.offer,
+       p.r_product_id, p.r_product_name, p.r_details, p.r_price, p.r_net_discounted_price, p.r_offer
+FROM asks a JOIN ranked_offer p ON p.category_key = a.category AND p.tier = a.tier
+WHERE a.facet = 'offer' AND p.rank_offer <= 5
+"""
