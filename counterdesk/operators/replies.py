@@ -1,11 +1,12 @@
 """Rendering replies and transcripts from dialog output.
 
-Each message's reply code becomes text through one CASE over the codes;
-catalogue answers join in the precomputed catalogue facts (category list,
-price span, offer list -- one row each, broadcast), personalised category
-answers nest their (at most five) listings and bundles, and price searches
-report their match count, while the listings themselves stay in the
-price-search table rather than being nested into one reply.
+Replies are written once and split by what their text needs: catalogue
+overviews join the precomputed catalogue facts (category list, price span,
+offer list -- one row, broadcast), personalised category answers nest their
+(at most five) listings and bundles, price searches report their match
+count (the listings themselves stay in the price-search table rather than
+being nested into one reply), order prompts join the customer's order list,
+and every other reply is templated from its own row.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterdesk.session import materialize
+
 LINK_PREFIX = "/shop/"
 
 
@@ -29,66 +32,25 @@ def category_link(category: F.Column) -> F.Column:
     return F.concat(F.lit(LINK_PREFIX), F.regexp_replace(category, " ", "-"))
 
 
-def render_replies(
-    replies: DataFrame,
-    routed: DataFrame,
-    catalog_facts: DataFrame,
-    category_answers: DataFrame,
-    search_counts: DataFrame,
-    order_lists: DataFrame,
-) -> DataFrame:
-    """(message_id, session_id, seq, reply_code, text, link, items) for every message.
+LIST_CODES = ("list_orders", "list_orders_for_complaint")
+OUTPUT_COLUMNS = ["message_id", "session_id", "user_id", "seq", "ts", "reply_code", "text", "link", "items"]
+ITEM_TYPE = (
+    "array<struct<rank:int,product_id:string,product_name:string,details:string,"
+    "price:decimal(12,2),net_discounted_price:decimal(12,2),offer:string,r_product_id:string,"
+    "r_product_name:string,r_details:string,r_price:decimal(12,2),"
+    "r_net_discounted_price:decimal(12,2),r_offer:string>>"
+)
 
-    ``routed``: (message_id, route, facet, category); ``catalog_facts``: one
-    row (categories, min_price, max_price, offers); ``category_answers``:
-    personalised first-five rows per message; ``search_counts``:
-    (message_id, search_category, n_products, outcome); ``order_lists``:
-    (user_id, order_ids).
-    """
-    items = category_answers.groupBy("message_id").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "rank", "product_id", "product_name", "details", "price", "net_discounted_price",
-                    "offer", "r_product_id", "r_product_name", "r_details", "r_price",
-                    "r_net_discounted_price", "r_offer",
-                )
-            )
-        ).alias("items")
-    )
-    j = (
-        replies.join(routed.select("message_id", "facet", "category"), "message_id", "left")
-        .withColumn("_k", F.lit(0))
-        .join(F.broadcast(catalog_facts.withColumn("_k", F.lit(0))), "_k", "left")
-        .join(items, "message_id", "left")
-        .join(search_counts.select("message_id", "search_category", "n_products"), "message_id", "left")
-        .join(order_lists.select("user_id", "order_ids"), "user_id", "left")
-    )
-    text = F.coalesce(
-        F.when((F.col("reply_code") == "overview") & (F.col("facet") == "details"),
-               F.concat(F.lit("We sell these categories: "), F.col("categories"), F.lit(".")) ),
-        F.when((F.col("reply_code") == "overview") & (F.col("facet") == "price"),
-               F.concat(F.lit("Our prices range from "), price("min_price"), F.lit(" to "), price("max_price"), F.lit("."))),
-        F.when((F.col("reply_code") == "overview") & (F.col("facet") == "offer"),
-               F.concat(F.lit("Current offers: "), F.col("offers"), F.lit("."))),
-        F.when(F.col("reply_code") == "category",
-               F.when(F.size(F.coalesce(F.col("items"), F.array())) > 0,
-                      F.concat(F.lit("Here are our picks in "), F.col("category"), F.lit(" for you.")))
-               .otherwise(F.concat(F.lit("We have nothing in "), F.col("category"), F.lit(" for you right now.")))),
-        F.when(F.col("reply_code") == "price_search",
-               F.concat(F.coalesce(F.col("n_products"), F.lit(0)).cast("string"),
-                        F.lit(" products match your search in "), F.coalesce(F.col("search_category"), F.lit("all")),
-                        F.lit("."))),
+
+def _template_text() -> F.Column:
+    """Reply text for the codes that need no looked-up content besides the reply row."""
+    return F.coalesce(
         _text("ask_complaint_has_order", "Is this about an existing order? Type Y or N, or 'exit' for the main menu."),
-        _text("list_orders_for_complaint", "Your orders: ", F.coalesce(F.col("order_ids"), F.lit("")),
-              ". Which order is the complaint about? Type 'exit' for the main menu."),
         _text("ask_complaint_text", "Please describe the issue, or type 'exit' for the main menu."),
         _text("ask_complaint_reason", "Please describe the issue with this order, or type 'exit'."),
         _text("complaint_recorded", "Your complaint is registered; we will call you back within 2 hours."),
         _text("general_complaint_recorded", "Your complaint is registered; we will call you back within 2 hours."),
         _text("canned_complaint", "Thank you, we will call you back within 2 hours."),
-        _text("list_orders", "Your orders: ", F.coalesce(F.col("order_ids"), F.lit("")),
-              ". Please enter the order ID, or 'exit' for the main menu."),
         _text("invalid_order_id", "That is not one of your order IDs. Try again, or type 'exit'."),
         _text("order_answer", "Your order ", F.col("order_id"), F.lit(": "),
               F.regexp_replace(F.col("answer_field"), "_", " "), F.lit(" is "),
@@ -109,11 +71,92 @@ def render_replies(
         _text("session_ended", "Goodbye."),
         F.lit("Sorry, I did not understand that. Could you rephrase?"),
     )
-    link = F.when(F.col("reply_code") == "category", category_link(F.col("category")))
-    return j.select(
-        "message_id", "session_id", "user_id", "seq", "ts", "reply_code", text.alias("text"),
-        link.alias("link"), "items",
+
+
+def render_replies(
+    replies: DataFrame,
+    routes: DataFrame,
+    catalog_facts: DataFrame,
+    category_answers: DataFrame,
+    search_counts: DataFrame,
+    order_lists: DataFrame,
+) -> DataFrame:
+    """(message_id, session_id, user_id, seq, ts, reply_code, text, link, items) per message.
+
+    Replies are split by what their text needs, and each part is joined only
+    to its own content: catalogue overviews to the one-row ``catalog_facts``
+    (categories, min_price, max_price, offers), category answers to their
+    personalised listings ``category_answers`` (nested, at most five per
+    message), price searches to ``search_counts`` (message_id, search_category,
+    n_products), order prompts to ``order_lists`` (user_id, order_ids); the
+    rest is templated from the reply row alone.  ``routes`` is the small
+    route table, broadcast to give each reply its facet and category.
+    """
+    r = routes.select(F.col("intent").alias("_i"), "facet", "category")
+    routed = materialize(
+        replies.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").drop("_i"), "routed_replies"
+    )
+    code = F.col("reply_code")
+    no_items = F.lit(None).cast(ITEM_TYPE)
+    no_link = F.lit(None).cast("string")
+
+    overview = routed.where(code == "overview").withColumn("_k", F.lit(0)).join(
+        F.broadcast(catalog_facts.withColumn("_k", F.lit(0))), "_k", "left"
+    )
+    overview_text = F.coalesce(
+        F.when(F.col("facet") == "details", F.concat(F.lit("We sell these categories: "), F.col("categories"), F.lit("."))),
+        F.when(F.col("facet") == "price", F.concat(F.lit("Our prices range from "), price("min_price"),
+                                                   F.lit(" to "), price("max_price"), F.lit("."))),
+        F.when(F.col("facet") == "offer", F.concat(F.lit("Current offers: "), F.col("offers"), F.lit("."))),
+    )
+    overview = overview.select(*OUTPUT_COLUMNS[:6], overview_text.alias("text"), no_link.alias("link"),
+                               no_items.alias("items"))
+
+    items = category_answers.groupBy("message_id").agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(
+                    "rank", "product_id", "product_name", "details", "price", "net_discounted_price",
+                    "offer", "r_product_id", "r_product_name", "r_details", "r_price",
+                    "r_net_discounted_price", "r_offer",
+                )
+            )
+        ).alias("items")
+    )
+    category = routed.where(code == "category").join(items, "message_id", "left")
+    category_text = F.when(
+        F.size(F.coalesce(F.col("items"), F.array())) > 0,
+        F.concat(F.lit("Here are our picks in "), F.col("category"), F.lit(" for you.")),
+    ).otherwise(F.concat(F.lit("We have nothing in "), F.col("category"), F.lit(" for you right now.")))
+    category = category.select(*OUTPUT_COLUMNS[:6], category_text.alias("text"),
+                               category_link(F.col("category")).alias("link"),
+                               F.col("items").cast(ITEM_TYPE).alias("items"))
+
+    searched = routed.where(code == "price_search").join(
+        search_counts.select("message_id", "search_category", "n_products"), "message_id", "left"
+    )
+    search_text = F.concat(
+        F.coalesce(F.col("n_products"), F.lit(0)).cast("string"), F.lit(" products match your search in "),
+        F.coalesce(F.col("search_category"), F.lit("all")), F.lit("."),
+    )
+    searched = searched.select(*OUTPUT_COLUMNS[:6], search_text.alias("text"), no_link.alias("link"),
+                               no_items.alias("items"))
+
+    listed = routed.where(code.isin(*LIST_CODES)).join(
+        order_lists.select("user_id", "order_ids"), "user_id", "left"
+    )
+    list_text = F.concat(
+        F.lit("Your orders: "), F.coalesce(F.col("order_ids"), F.lit("")),
+        F.when(code == "list_orders", F.lit(". Please enter the order ID, or 'exit' for the main menu."))
+        .otherwise(F.lit(". Which order is the complaint about? Type 'exit' for the main menu.")),
+    )
+    listed = listed.select(*OUTPUT_COLUMNS[:6], list_text.alias("text"), no_link.alias("link"),
+                           no_items.alias("items"))
+
+    other = routed.where(~code.isin("overview", "category", "price_search", *LIST_CODES)).select(
+        *OUTPUT_COLUMNS[:6], _template_text().alias("text"), no_link.alias("link"), no_items.alias("items")
     )
+    return overview.unionByName(category).unionByName(searched).unionByName(listed).unionByName(other)
 
 
 def transcript(messages: DataFrame, rendered: DataFrame) -> DataFrame:

@@ -23,10 +23,12 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def button_intents(messages: DataFrame) -> DataFrame:
+    """(message_id, intent) taken from the quick-reply button the customer pressed."""
     return messages.select("message_id", F.col("button_intent").alias("intent"))
 
 
 def replay(spark: SparkSession, data_dir: str, modal: bool = False, intents_df: DataFrame | None = None) -> DataFrame:
+    """Replies of every message by the dialog rules; intents from buttons unless given."""
     msgs = _messages(spark, data_dir)
     if intents_df is None:
         with_intent = msgs.withColumn("intent", F.col("button_intent"))
@@ -67,6 +69,7 @@ def dialog_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def general_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints made in chat without an order: the latest per session."""
     return dialog.general_complaints(replay(spark, data_dir), _messages(spark, data_dir))
 
 
@@ -98,16 +101,16 @@ def _catalog_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame) -> DataFrame:
+    """Reply text, link and nested listings for the given dialog replies."""
     msgs = _messages(spark, data_dir)
-    routed = intents.route(button_intents(msgs), _routes(spark, data_dir))
     searches = msgs.where(F.col("button_intent") == "price_range")
     resolved = search.resolve_searches(searches, load(spark, data_dir, "category_keywords"),
                                        id_col="message_id", text_col="text")
     counts = search.count_searches(resolved, products(spark, data_dir), id_col="message_id")
     lists = user_order_list(load(spark, data_dir, "shoppers"), load(spark, data_dir, "shop_orders"))
     return replies.render_replies(
-        replies_df, routed, _catalog_facts(spark, data_dir), chat_category_answers(spark, data_dir),
-        counts, lists,
+        replies_df, _routes(spark, data_dir), _catalog_facts(spark, data_dir),
+        chat_category_answers(spark, data_dir), counts, lists,
     )
 
 

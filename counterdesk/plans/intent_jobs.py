@@ -17,14 +17,17 @@ log = logging.getLogger("counterdesk")
 
 
 def intent_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled row per training phrase of the intent document."""
     return intent_source.intent_examples(load(spark, data_dir, "intents"))
 
 
 def intent_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every intent with its canned responses, keeping intents that have none."""
     return intent_source.intent_responses(load(spark, data_dir, "intents"))
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased, lemmatised token list of every utterance."""
     return features.normalize_text(load(spark, data_dir, "utterances"), load(spark, data_dir, "lemmas"))
 
 
@@ -34,10 +37,12 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vocabulary (2000 most frequent terms) and IDF over the utterance corpus."""
     return features.tfidf_fit(_corpus(spark, data_dir))
 
 
 def tfidf_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-length TF-IDF weight of every (utterance, vocabulary term)."""
     corpus = _corpus(spark, data_dir)
     return features.tfidf_transform(corpus, features.tfidf_fit(corpus))
 
@@ -71,11 +76,13 @@ def train_intent_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def intent_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted intent and score for every held-out utterance."""
     model = trained_model(spark, data_dir)
     return intents.intent_predict(load(spark, data_dir, "utterances"), model, load(spark, data_dir, "lemmas"))
 
 
 def intent_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each true intent is predicted as each intent, over held-out utterances."""
     return intents.intent_confusion(intent_predict(spark, data_dir))
 
 
@@ -96,6 +103,7 @@ def classify_turns(spark: SparkSession, data_dir: str, staging_path: str | None
 
 
 def intent_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handler route, facet and category of each pressed intent button."""
     msgs = distinct_turns(load(spark, data_dir, "turns")).where(F.col("button_intent").isNotNull())
     routes = intents.route_table(spark, load(spark, data_dir, "category_keywords"))
     return intents.route(
@@ -104,6 +112,7 @@ def intent_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canned_response(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """One canned response of the pressed intent per message, reproducible for a seed."""
     return intents.canned_response(
         distinct_turns(load(spark, data_dir, "turns")), load(spark, data_dir, "intents"), seed
     )

@@ -46,20 +46,24 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_order_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's order numbers in file order, as shown when asking which order."""
     return order_ops.user_order_list(load(spark, data_dir, "shoppers"), load(spark, data_dir, "shop_orders"))
 
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each message's text is exactly one of the sender's order numbers."""
     return order_ops.validate_orders(_messages(spark, data_dir), load(spark, data_dir, "shop_orders"))
 
 
 def validate_orders_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each message's text is exactly any order number, and owned by the sender."""
     return order_ops.validate_orders_unscoped(
         _messages(spark, data_dir), load(spark, data_dir, "shop_orders")
     )
 
 
 def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first file row of the sender's order that each valid message names."""
     return order_ops.order_lookup(
         _messages(spark, data_dir).select("message_id", "user_id", "text"),
         orders(spark, data_dir),
@@ -68,14 +72,17 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order questions answered with the asked field of the order named next in the session."""
     return order_ops.order_answers(_messages(spark, data_dir), orders(spark, data_dir))
 
 
 def change_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order row: whether it can still be cancelled or rescheduled, and what blocks it."""
     return order_ops.change_eligibility(load(spark, data_dir, "shop_orders"))
 
 
 def reschedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged reschedule judged against the exported order and the date window."""
     from counterdesk.sources.tables import distinct_commands
 
     return order_ops.reschedule_check(
@@ -84,10 +91,12 @@ def reschedule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_id_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that miss one of the sender's order numbers only by spaces or leading zeros."""
     return order_ops.order_id_near_misses(_messages(spark, data_dir), load(spark, data_dir, "shop_orders"))
 
 
 def request_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each message is, as a whole, a real yyyy-M-d date, and that date."""
     return order_ops.request_dates(_messages(spark, data_dir))
 
 
@@ -113,6 +122,7 @@ def apply_order_commands(
 
 
 def command_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted and refused order changes per UTC day, kind and outcome."""
     return changes.outcomes_daily(_outcomes(spark, data_dir))
 
 
