@@ -1,6 +1,7 @@
 """Run one job by name and write its result as Parquet.
 
-    spark-submit --py-files counterdesk.zip -m counterdesk.cli JOB DATA_DIR OUT_DIR
+    spark-submit --py-files counterdesk.zip counterdesk/cli.py JOB DATA_DIR OUT_DIR
+    python -m counterdesk.cli JOB DATA_DIR OUT_DIR
 
 ``JOB`` is any public job function of ``counterdesk.plans`` or
 ``counterdesk.streaming`` taking (spark, data_dir); ``OUT_DIR`` must not

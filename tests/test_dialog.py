@@ -129,3 +129,34 @@ def test_replay_jobs_cover_every_message(spark, sf0001):
     assert rendered.count() == n and rendered.where(F.col("text").isNull()).count() == 0
     tr = dialog_jobs.chat_transcript(spark, sf0001)
     assert tr.count() == 2 * n
+
+
+def test_general_complaints_keep_latest_per_session(spark):
+    rows = []
+    # Chat turns made up for the test: two complaints without an order in one session.
+    script = [("bad", "complaint_existing"), ("n", None), ("first issue", None),
+              ("bad", "complaint_existing"), ("n", None), ("second issue", None)]
+    for seq, (text, intent) in enumerate(script):
+        ts = dt.datetime(2026, 3, 1, 10, seq, tzinfo=dt.timezone.utc)
+        rows.append((seq + 1, "s1", "U1", seq, ts, ts, text, intent))
+    msgs = spark.createDataFrame(rows, SCHEMAS["turns"])
+    orders = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
+    routes = intents.route_table(spark, spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"]))
+    replies = dialog.replay_sessions(
+        dialog.dialog_inputs(msgs.withColumn("intent", F.col("button_intent")), orders, routes)
+    )
+    got = dialog.general_complaints(replies, msgs).collect()
+    assert [(r.session_id, r.text) for r in got] == [("s1", "second issue")]
+
+
+def test_rendered_reply_content(spark, sf0001):
+    rendered = dialog_jobs.render_replies(spark, sf0001)
+    cats = rendered.where(F.col("reply_code") == "category").collect()
+    assert cats and all(r.link.startswith("/shop/") and " " not in r.link for r in cats)
+    assert all(len(r.items or []) <= 5 for r in cats)
+    from counterdesk.plans import order_jobs
+
+    lists = {r.user_id: r.order_ids for r in order_jobs.user_order_list(spark, sf0001).collect()}
+    prompts = rendered.where(F.col("reply_code") == "list_orders").collect()
+    assert prompts and all(r.text.startswith("Your orders: ") for r in prompts)
+    assert all(lists.get(r.user_id, "") in r.text for r in prompts)
