@@ -5,8 +5,9 @@ through the same transition function as the batch replay, with each
 session's pending prompts kept in Spark's state store
 (``applyInPandasWithState``).  Idle sessions expire by event-time timeout
 on arrival time.  Replies go to an exactly-once file sink, so a restart
-from the checkpoint neither loses nor repeats an emitted command; the
-commands are then applied by the command rules.
+from the checkpoint neither loses nor repeats an emitted command; that sink
+is in turn read as a stream whose commands feed the command-log stream
+(outcomes and a new orders snapshot per batch).
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterdesk.operators import changes, dialog, intents, replies
+from counterdesk.operators import dialog, intents, replies
+from counterdesk.streaming import commands as command_stream
 from counterdesk.streaming.sources import distinct_turn_stream, run_to_end, stream_table
 
 
@@ -44,11 +46,12 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | Non
         .start()
     )
     run_to_end(q)
-    out = spark.read.parquet(posixpath.join(root, "replies"))
-    emitted = dialog.emitted_commands(out)
-    outcomes = changes.command_outcomes(emitted, typed)
-    snapshot = changes.apply_changes(typed, changes.last_accepted(outcomes))
-    snapshot.write.mode("overwrite").parquet(posixpath.join(root, "orders_snapshot"))
+    replies_path = posixpath.join(root, "replies")
+    out = spark.read.parquet(replies_path)
+    # The emitted commands feed the command-log stream, which judges them,
+    # keeps outcomes current and writes an orders snapshot per batch.
+    emitted = dialog.emitted_commands(spark.readStream.schema(out.schema).parquet(replies_path))
+    run_to_end(command_stream.run_command_stream(emitted, spark, typed, posixpath.join(root, "orders")))
     return out
 
 

@@ -122,3 +122,11 @@ def test_dialog_stream_equals_batch_for_in_order_sessions(spark, sf0001, scratch
     in_order_want = want.join(out_of_order, "session_id", "left_anti").select(*cols)
     assert in_order_want.count() > 0
     assert rows_of_spark(in_order_got) == rows_of_spark(in_order_want)
+
+    from counterdesk.operators import dialog as dialog_ops
+
+    emitted = dialog_ops.emitted_commands(got)
+    outcomes = command_stream.latest_outcomes(spark, os.path.join(root, "orders"))
+    want_outcomes = changes.command_outcomes(emitted, orders(spark, sf0001))
+    cols = ["command_id", "order_id", "kind", "outcome"]
+    assert rows_of_spark(outcomes.select(*cols)) == rows_of_spark(want_outcomes.select(*cols))
