@@ -38,6 +38,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import OrderedDict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -404,6 +405,46 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
     )
 
 
+def replay_customers(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000) -> DataFrame:
+    """Like :func:`replay_sessions`, but each customer's sessions share order changes.
+
+    A customer's turns are replayed in time order across all of their
+    sessions, so a cancellation made in one session makes the order
+    ineligible in the customer's other sessions, as a single shop database
+    would.  The price is that one customer's turns run in one task, in
+    sequence; memory stays bounded because sessions idle for ``idle_ms``
+    are dropped while streaming through the partition.
+    """
+
+    def run(batches):
+        user, sessions, changes = None, OrderedDict(), {}
+        for pdf in batches:
+            results = []
+            for row in _records(pdf):
+                if row["user_id"] != user:
+                    user, sessions, changes = row["user_id"], OrderedDict(), {}
+                now = pd.Timestamp(row["ts"]).value // 1_000_000
+                while sessions:
+                    oldest, (last, _) = next(iter(sessions.items()))
+                    if last >= now - idle_ms:
+                        break
+                    sessions.pop(oldest)
+                sid = row["session_id"]
+                _, state = sessions.pop(sid, (now, None))
+                if state is None:
+                    state = new_state()
+                    state["changes"] = changes
+                sessions[sid] = (now, state)
+                results.extend(replay_rows([row], state, modal))
+            yield _frame(results)
+
+    return (
+        inputs.repartition("user_id")
+        .sortWithinPartitions("user_id", "ts", "session_id", "seq", "message_id")
+        .mapInPandas(run, OUTPUT_SCHEMA)
+    )
+
+
 def emitted_commands(replies: DataFrame) -> DataFrame:
     """Order commands emitted by the dialogs, shaped like the command log."""
     return replies.where(F.col("command_kind").isNotNull()).select(

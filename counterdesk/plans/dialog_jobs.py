@@ -49,6 +49,13 @@ def replay_chat_sessions(spark: SparkSession, data_dir: str, out_path: str | Non
     return spark.read.parquet(out_path)
 
 
+def replay_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay with order changes shared across each customer's sessions, in time order."""
+    msgs = _messages(spark, data_dir).withColumn("intent", F.col("button_intent"))
+    inputs = dialog.dialog_inputs(msgs, orders(spark, data_dir), _routes(spark, data_dir))
+    return dialog.replay_customers(inputs)
+
+
 def replay_chat_sessions_modal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay under the older modal flow: prompt answers are not classified."""
     return replay(spark, data_dir, modal=True)

@@ -20,21 +20,21 @@ ORDERS = [
 ]
 
 
-def _run(spark, sessions, modal=False):
+def _run(spark, sessions, modal=False, customers=False):
     """sessions: {session_id: [(text, intent), ...]} for user U1 (made-up chat turns)."""
     rows = []
     mid = 0
-    for sid, turns in sessions.items():
+    for k, (sid, turns) in enumerate(sessions.items()):
         for seq, (text, intent) in enumerate(turns):
             mid += 1
-            ts = dt.datetime(2026, 3, 1, 10, seq, tzinfo=dt.timezone.utc)
+            ts = dt.datetime(2026, 3, 1, 10 + k, seq, tzinfo=dt.timezone.utc)
             rows.append((mid, sid, "U1", seq, ts, ts, text, intent))
     msgs = spark.createDataFrame(rows, SCHEMAS["turns"])
     orders = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
     kw = spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"])
     routes = intents.route_table(spark, kw)
     inputs = dialog.dialog_inputs(msgs.withColumn("intent", F.col("button_intent")), orders, routes)
-    out = dialog.replay_sessions(inputs, modal).collect()
+    out = (dialog.replay_customers(inputs, modal) if customers else dialog.replay_sessions(inputs, modal)).collect()
     by = {}
     for r in sorted(out, key=lambda r: (r.session_id, r.seq)):
         by.setdefault(r.session_id, []).append(r)
@@ -160,3 +160,15 @@ def test_rendered_reply_content(spark, sf0001):
     prompts = rendered.where(F.col("reply_code") == "list_orders").collect()
     assert prompts and all(r.text.startswith("Your orders: ") for r in prompts)
     assert all(lists.get(r.user_id, "") in r.text for r in prompts)
+
+
+def test_customer_scope_shares_order_changes(spark):
+    sessions = {
+        "a": [("cancel", "order_cancellation"), ("44", None), ("changed my mind", None)],
+        "b": [("cancel", "order_cancellation"), ("44", None)],
+    }
+    per_session = _run(spark, sessions)
+    per_customer = _run(spark, sessions, customers=True)
+    assert codes(per_session["b"]) == ["list_orders", "ask_cancel_reason"]
+    assert codes(per_customer["a"]) == ["list_orders", "ask_cancel_reason", "cancel_recorded"]
+    assert codes(per_customer["b"]) == ["list_orders", "cannot_cancel"]
