@@ -50,7 +50,7 @@ def tfidf_fit(docs: DataFrame, id_col: str = "utterance_id", max_features: int =
     ``docs`` has (id, tokens); every row counts as a text in ``n``, also
     those without tokens.
     """
-    n = docs.count()
+    n = docs.agg(F.count(F.lit(1))).scalar()
     per_doc = (
         docs.select(id_col, F.explode("tokens").alias("term"))
         .groupBy(id_col, "term")
@@ -65,7 +65,7 @@ def tfidf_fit(docs: DataFrame, id_col: str = "utterance_id", max_features: int =
         "term",
         "term_count",
         "doc_freq",
-        (F.log((F.lit(1.0) + F.lit(n)) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)).alias("idf"),
+        (F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("doc_freq"))) + F.lit(1.0)).alias("idf"),
     )
 
 

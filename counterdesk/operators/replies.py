@@ -85,7 +85,7 @@ def render_replies(
 
     Replies are split by what their text needs, and each part is joined only
     to its own content: catalogue overviews to the one-row ``catalog_facts``
-    (categories, min_price, max_price, offers), category answers to their
+    (categories, min_price, max_price, offers; read as scalar subqueries), category answers to their
     personalised listings ``category_answers`` (nested, at most five per
     message), price searches to ``search_counts`` (message_id, search_category,
     n_products), order prompts to ``order_lists`` (user_id, order_ids); the
@@ -100,8 +100,8 @@ def render_replies(
     no_items = F.lit(None).cast(ITEM_TYPE)
     no_link = F.lit(None).cast("string")
 
-    overview = routed.where(code == "overview").withColumn("_k", F.lit(0)).join(
-        F.broadcast(catalog_facts.withColumn("_k", F.lit(0))), "_k", "left"
+    overview = routed.where(code == "overview").select(
+        "*", *[catalog_facts.select(c).scalar().alias(c) for c in ("categories", "min_price", "max_price", "offers")]
     )
     overview_text = F.coalesce(
         F.when(F.col("facet") == "details", F.concat(F.lit("We sell these categories: "), F.col("categories"), F.lit("."))),

@@ -98,12 +98,12 @@ def chat_category_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _catalog_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     p = products(spark, data_dir)
-    return (
-        catalog.category_list(p).select("categories")
-        .withColumn("_k", F.lit(0))
-        .join(catalog.price_span(p).withColumn("_k", F.lit(0)), "_k")
-        .join(catalog.offer_list(p).withColumn("_k", F.lit(0)), "_k")
-        .drop("_k")
+    span = catalog.price_span(p)
+    return catalog.category_list(p).select(
+        "categories",
+        span.select("min_price").scalar().alias("min_price"),
+        span.select("max_price").scalar().alias("max_price"),
+        catalog.offer_list(p).select("offers").scalar().alias("offers"),
     )
 
 
