@@ -267,16 +267,22 @@ def reschedule_check(
 
 
 def order_id_near_misses(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """Messages that miss one of the sender's order numbers only by spaces or leading zeros."""
-    valid = validate_orders(messages, orders).where(~F.col("is_valid")).select("message_id")
-    cleaned = F.regexp_replace(F.regexp_replace(F.col("text"), r"(?U)^\s+|\s+$", ""), "^0+", "")
+    """Messages that miss one of the sender's order numbers only by spaces or leading zeros.
+
+    Two equi-joins against the distinct (order_id, owner) pairs: the exact
+    text (to drop messages that are already valid), then the cleaned text.
+    """
     pairs = owned_pairs(orders).withColumnRenamed("user_id", "_owner")
-    return (
-        messages.join(valid, "message_id")
+    exact = pairs.select(F.col("order_id").alias("_exact"), F.col("_owner").alias("_exact_owner"))
+    cleaned = F.regexp_replace(F.regexp_replace(F.col("text"), r"(?U)^\s+|\s+$", ""), "^0+", "")
+    invalid = (
+        messages.where(F.col("text").isNotNull())
+        .join(exact, (F.col("text") == F.col("_exact")) & (F.col("user_id") == F.col("_exact_owner")), "left_anti")
         .withColumn("_cleaned", cleaned)
-        .join(pairs, (F.col("_cleaned") == F.col("order_id")) & (F.col("user_id") == F.col("_owner")))
-        .select("message_id", "user_id", "text", "order_id")
     )
+    return invalid.join(
+        pairs, (F.col("_cleaned") == F.col("order_id")) & (F.col("user_id") == F.col("_owner"))
+    ).select("message_id", "user_id", "text", "order_id")
 
 
 def request_dates(messages: DataFrame) -> DataFrame:
