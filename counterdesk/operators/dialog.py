@@ -482,39 +482,62 @@ STATE_SCHEMA = "state STRING"
 STATE_BUCKETS = 256
 
 
-def bucket_state_fn(modal: bool = False, idle_ms: int = 86_400_000):
-    """The function for ``applyInPandasWithState`` over hash buckets of sessions.
-
-    State is kept per bucket (a hash of the session id), holding the dialog
-    state of each of its live sessions, so one call serves many sessions
-    instead of paying the per-group cost once per session.  Each session's
-    new turns of a micro-batch run in (seq, message_id) order on its stored
-    state; a session whose last arrival is ``idle_ms`` behind the watermark
-    is dropped, and an idle bucket times out as a whole.
+def _new_entry() -> dict:
+    return {"state": new_state(), "last_ms": 0}
+
+
+def bucket_state_fn(modal: bool = False, idle_ms: int = 86_400_000, scope: str = "session"):
+    """The function for ``applyInPandasWithState`` over hash buckets of sessions or customers.
+
+    State is kept per bucket (a hash of the session id, or of the customer
+    id when ``scope='customer'``), holding the dialog state of each of its
+    live sessions, so one call serves many sessions instead of paying the
+    per-group cost once per session.  Each session's new turns of a
+    micro-batch run in order on its stored state -- by (seq, message_id),
+    or for customer scope by time across the customer's sessions, whose
+    order changes are then shared.  A session whose last arrival is
+    ``idle_ms`` behind the watermark is dropped, and an idle bucket times
+    out as a whole.
     """
+    by_customer = scope == "customer"
+    order = ["user_id", "ts", "session_id", "seq", "message_id"] if by_customer else ["session_id", "seq", "message_id"]
 
     def fn(key, pdfs, state):
         if state.hasTimedOut:
             state.remove()
             return
-        sessions = state_from_json(state.get[0]) if state.exists else {}
+        stored = state_from_json(state.get[0]) if state.exists else {"sessions": {}, "changes": {}}
+        sessions, changes = stored["sessions"], stored["changes"]
+        for sid, entry in sessions.items():
+            entry["state"]["changes"] = changes.setdefault(entry["user"], {}) if by_customer else entry["own"]
         frames = [p for p in pdfs if len(p)]
         results = []
         if frames:
-            pdf = pd.concat(frames).sort_values(["session_id", "seq", "message_id"], kind="mergesort")
+            pdf = pd.concat(frames).sort_values(order, kind="mergesort")
             for row in _records(pdf):
                 sid = row["session_id"]
                 entry = sessions.get(sid)
                 if entry is None:
-                    entry = sessions[sid] = {"state": new_state(), "last_ms": 0}
+                    entry = sessions[sid] = _new_entry()
+                    entry["user"] = row["user_id"]
+                    entry["own"] = {}
+                    entry["state"]["changes"] = (
+                        changes.setdefault(row["user_id"], {}) if by_customer else entry["own"]
+                    )
                 results.extend(replay_rows([row], entry["state"], modal))
                 arrived = row.get("received_ts")
                 if arrived is not None:
                     entry["last_ms"] = max(entry["last_ms"], int(pd.Timestamp(arrived).value // 1_000_000))
         horizon = state.getCurrentWatermarkMs() - idle_ms
         sessions = {sid: e for sid, e in sessions.items() if e["last_ms"] >= horizon}
+        users = {e["user"] for e in sessions.values()}
+        changes = {u: c for u, c in changes.items() if u in users}
+        for e in sessions.values():
+            if not by_customer:
+                e["own"] = e["state"]["changes"]
+            e["state"] = {k: v for k, v in e["state"].items() if k != "changes"}
         if sessions:
-            state.update((state_to_json(sessions),))
+            state.update((state_to_json({"sessions": sessions, "changes": changes}),))
             state.setTimeoutTimestamp(max(e["last_ms"] for e in sessions.values()) + idle_ms + 1)
         elif state.exists:
             state.remove()
@@ -525,15 +548,16 @@ def bucket_state_fn(modal: bool = False, idle_ms: int = 86_400_000):
 
 
 def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000,
-                  buckets: int = STATE_BUCKETS) -> DataFrame:
-    """The dialog rules on a stream of prepared turns, with per-session state.
+                  buckets: int = STATE_BUCKETS, scope: str = "session") -> DataFrame:
+    """The dialog rules on a stream of prepared turns, with state per session or customer.
 
     ``inputs`` must carry ``received_ts`` with a watermark on it.
     """
+    key = "user_id" if scope == "customer" else "session_id"
     return (
-        inputs.withColumn("_bucket", F.pmod(F.xxhash64("session_id"), F.lit(buckets)))
+        inputs.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         .groupBy("_bucket")
         .applyInPandasWithState(
-            bucket_state_fn(modal, idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
+            bucket_state_fn(modal, idle_ms, scope), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
         )
     )

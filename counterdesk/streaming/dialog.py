@@ -22,13 +22,15 @@ from counterdesk.streaming import commands as command_stream
 from counterdesk.streaming.sources import distinct_turn_stream, run_to_end, stream_table
 
 
-def dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, modal: bool = False) -> DataFrame:
+def dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, modal: bool = False,
+                  scope: str = "session") -> DataFrame:
+    """Replies to a stream of turns; ``scope='customer'`` shares order changes across a customer's sessions."""
     msgs = distinct_turn_stream(turns).withColumn("intent", F.col("button_intent"))
-    return dialog.replay_stream(dialog.dialog_inputs(msgs, orders, routes), modal)
+    return dialog.replay_stream(dialog.dialog_inputs(msgs, orders, routes), modal, scope=scope)
 
 
 def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, scope: str = "session") -> DataFrame:
     """Run the dialog stream; apply its emitted commands; returns the replies."""
     from counterdesk.plans.common import load, orders
     from counterdesk.session import new_table_path
@@ -37,7 +39,7 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | Non
     typed = orders(spark, data_dir)
     routes = intents.route_table(spark, load(spark, data_dir, "category_keywords"))
     q = (
-        dialog_stream(stream_table(spark, data_dir, "turns", max_files_per_trigger), typed, routes)
+        dialog_stream(stream_table(spark, data_dir, "turns", max_files_per_trigger), typed, routes, scope=scope)
         .writeStream.format("parquet")
         .option("path", posixpath.join(root, "replies"))
         .option("checkpointLocation", posixpath.join(root, "checkpoint"))
@@ -55,6 +57,12 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | Non
     return out
 
 
+def stream_customer_sessions(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The dialog stream with per-customer state: a customer's sessions share order changes."""
+    return stream_chat_sessions(spark, data_dir, out_root, max_files_per_trigger, scope="customer")
+
+
 def stream_transcript(spark: SparkSession, data_dir: str, out_root: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Append user and assistant lines to a transcript table as replies stream in."""

@@ -130,3 +130,32 @@ def test_dialog_stream_equals_batch_for_in_order_sessions(spark, sf0001, scratch
     want_outcomes = changes.command_outcomes(emitted, orders(spark, sf0001))
     cols = ["command_id", "order_id", "kind", "outcome"]
     assert rows_of_spark(outcomes.select(*cols)) == rows_of_spark(want_outcomes.select(*cols))
+
+
+def test_customer_scoped_dialog_stream_shares_changes(spark, scratch):
+    import datetime as dt
+
+    from counterdesk.sources.tables import SCHEMAS
+    from counterdesk.streaming import dialog as dialog_stream
+
+    data = os.path.join(scratch, "data")
+    orders_rows = [("44", "Order Confirmation", "3/12/2026", None, None, None, "na", None, None, "U1", None, 0)]
+    spark.createDataFrame(orders_rows, SCHEMAS["shop_orders"]).coalesce(1).write.parquet(
+        os.path.join(data, "shop_orders.parquet"))
+    spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"]).coalesce(1).write.parquet(
+        os.path.join(data, "category_keywords.parquet"))
+    # Chat turns made up for the test: one customer cancels the same order in two sessions.
+    script = [("a", 0, "cancel", "order_cancellation"), ("a", 1, "44", None), ("a", 2, "moving", None),
+              ("b", 0, "cancel", "order_cancellation"), ("b", 1, "44", None)]
+    rows = []
+    for i, (sid, seq, text, intent) in enumerate(script):
+        ts = dt.datetime(2026, 3, 1, 10, i, tzinfo=dt.timezone.utc)
+        rows.append((i + 1, sid, "U1", seq, ts, ts, text, intent))
+    turns_path = os.path.join(data, "turns.parquet")
+    spark.createDataFrame(rows[:3], SCHEMAS["turns"]).coalesce(1).write.parquet(turns_path)
+    spark.createDataFrame(rows[3:], SCHEMAS["turns"]).coalesce(1).write.mode("append").parquet(turns_path)
+    got = dialog_stream.stream_customer_sessions(spark, data, os.path.join(scratch, "dc"), max_files_per_trigger=1)
+    codes = {r.message_id: r.reply_code for r in got.collect()}
+    assert codes[3] == "cancel_recorded" and codes[5] == "cannot_cancel"
+    per_session = dialog_stream.stream_chat_sessions(spark, data, os.path.join(scratch, "ds"), max_files_per_trigger=1)
+    assert {r.message_id: r.reply_code for r in per_session.collect()}[5] == "ask_cancel_reason"
