@@ -42,3 +42,20 @@ def test_partitioning_does_not_change_results(spark, sf0001):
         assert run(1) == run(7)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_session_time_zone_does_not_change_results(spark, sf0001):
+    from counterdesk.plans import dialog_jobs, order_jobs, report_jobs
+
+    jobs = [report_jobs.late_turn_report, report_jobs.approx_daily_active_chatters,
+            order_jobs.command_outcomes_daily, order_jobs.order_current_state, dialog_jobs.replay]
+
+    def run():
+        return [rows_of_spark(job(spark, sf0001)) for job in jobs]
+
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
