@@ -31,8 +31,9 @@ UNITS = (
 ).split()
 
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = "<number>", "<name>", "<unit>"
-#: A word with a digit; a capitalised word that continues a sentence; a unit after a number.
-NUMBER = r"(?<!\S)[^\s\p{Nd}]*+\p{Nd}\S*+"
+SLOT = f"{NUMBER_SLOT}|{NAME_SLOT}|{UNIT_SLOT}"
+#: Digits with their separators; a capitalised word that continues a sentence; a unit after a number.
+NUMBER = r"[0-9][0-9.,:/]*+%?"
 NAME = r"\p{Lu}(?<=[\p{Ll},;>] .)\S*+"
 UNIT = rf"{NUMBER_SLOT} (?:{'|'.join(UNITS)})(?![^\s.,;:!?])[.,;:!?]*+"
 
@@ -52,16 +53,19 @@ def template(text: Column) -> Column:
     return F.lower(F.regexp_replace(named, UNIT, f"{NUMBER_SLOT} {UNIT_SLOT}"))
 
 
+def _joined(hashes: Column, distance: int) -> Column:
+    """Combine each hash with the one that lies ``distance`` further on."""
+    later = F.slice(hashes, distance + 1, F.greatest(F.size(hashes) - distance, F.lit(0)))
+    return F.transform(later, lambda x, i: F.xxhash64(F.get(hashes, i), x))
+
+
 def _window_hashes(text: Column) -> Column:
-    """Hashes of all template windows, in the order of their first words."""
-    hashes = F.transform(_words(template(text)), lambda w: F.xxhash64(w))
-    return _let(
-        hashes,
-        lambda h: F.transform(
-            F.slice(h, WINDOW_WORDS, F.greatest(F.size(h) - WINDOW_WORDS + 1, F.lit(0))),
-            lambda _, i: F.xxhash64(F.slice(h, i + 1, WINDOW_WORDS)),
-        ),
-    )
+    """Hashes of all template windows, in the order of their first words.
+
+    Hashes of one word are combined into those of two, four and eight.
+    """
+    words = F.transform(_words(template(text)), lambda w: F.xxhash64(w))
+    return _let(words, lambda one: _let(_joined(one, 1), lambda two: _let(_joined(two, 2), lambda four: _joined(four, 4))))
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -75,7 +79,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         _words(template(F.col("text"))).alias("words"),
         F.posexplode(_window_hashes(F.col("text"))).alias("item_position", "hash"),
     )
-    slots = F.size(F.filter(F.slice("words", F.col("item_position") + 1, WINDOW_WORDS), lambda w: w.isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT)))
+    slots = F.size(F.filter(F.slice("words", F.col("item_position") + 1, WINDOW_WORDS), lambda w: w.rlike(SLOT)))
     rows = rows.select("item_id", "hash", "item_position", (WINDOW_WORDS - slots >= LITERAL_WORDS).alias("telling"))
     per_item = rows.groupBy("item_id").agg(
         F.max("telling").alias("any_telling"),
@@ -151,7 +155,7 @@ def _consistency(keyed: DataFrame, benchmark: DataFrame, windows: DataFrame, sus
     slots = (
         benchmark.select(F.col("item_id").alias("slot_item"), F.posexplode(item_words).alias("slot_at", "word"))
         .select("slot_item", "slot_at", "word.kind", "word.asked")
-        .where(F.col("kind").isin(NUMBER_SLOT, NAME_SLOT, UNIT_SLOT))
+        .where(F.col("kind").rlike(SLOT))
     )
     matched = (
         doc_windows.join(windows, "hash")
