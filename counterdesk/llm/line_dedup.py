@@ -24,7 +24,10 @@ def _let(value: Column, use) -> Column:
 
 def _line_windows(text: Column) -> Column:
     """(hash, lines) of each window: consecutive non-blank lines and their positions in the text."""
-    numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.trim(F.translate(line, BLANK, "     ")).alias("line"), i.alias("i")))
+    numbered = F.transform(
+        F.split(text, "\n"),
+        lambda line, i: F.struct(F.trim(line, F.lit(BLANK)).alias("line"), i.alias("i")),
+    )
     filled = F.filter(numbered, lambda x: x["line"] != "")
 
     def windows(lines: Column) -> Column:
@@ -85,15 +88,19 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
         .agg(F.collect_set("line").alias("covered"))
     )
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "text", text_key.alias("text_key"))
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
     rewritten = _let(lines, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
-    columns = [F.when(F.col("covered").isNull(), F.col("text")).otherwise(rewritten).alias("text") if c == "text" else F.col(f"documents.`{c}`") for c in documents.columns]
-    return (
-        documents.alias("documents")
-        .join(materialize(covered, "covered-lines"), F.col("documents.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("documents.text") == F.col("key")), "left")
-        .select(*columns, F.coalesce(F.size("covered"), F.lit(0)).alias("removed_lines"))
-    )
+    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(rewritten)
+    return rows.join(
+        materialize(covered, "covered-lines"),
+        F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
+        "left",
+    ).select(
+        F.col("document").withField("text", text).alias("document"),
+        F.coalesce(F.size("covered"), F.lit(0)).alias("removed_lines"),
+    ).select("document.*", "removed_lines")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

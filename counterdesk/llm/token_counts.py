@@ -156,23 +156,28 @@ def _texts_to_encode(texts: DataFrame, keys: DataFrame, cached: DataFrame) -> Da
         .withColumn("missing", F.lit(True))
     )
     marked = materialize(
-        keys.select("doc_id", "text_digest")
-        .distinct()
+        keys.groupBy("doc_id", "text_digest")
+        .agg(F.count("*").alias("copies"))
         .join(first, "text_digest", "left")
         .select(
             F.col("doc_id").alias("id"),
             F.col("text_digest").alias("digest"),
             (F.col("missing").isNotNull() & F.col("doc_id").eqNullSafe(F.col("first_id"))).alias("encode"),
+            "copies",
         ),
         "text-keys",
     )
     same = (F.col("text_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("id"))
     encode, leave = marked.where("encode"), marked.where("not encode")
     if leave.count() <= BROADCAST_KEYS:
-        return texts.join(F.broadcast(leave), same, "left_anti")
-    if encode.count() <= BROADCAST_KEYS:
-        return texts.join(F.broadcast(encode), same, "left_semi")
-    return texts.join(encode, same, "left_semi")
+        missing = texts.join(F.broadcast(leave), same, "left_anti")
+    elif encode.count() <= BROADCAST_KEYS:
+        missing = texts.join(F.broadcast(encode), same, "left_semi")
+    else:
+        missing = texts.join(encode, same, "left_semi")
+    if encode.where("copies > 1").isEmpty():
+        return missing
+    return missing.dropDuplicates(["text_digest"])
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, cache_path: str, limit: int = 1024) -> DataFrame:
