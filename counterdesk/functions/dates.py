@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 # Optional time of day after a date: H:mm, or H:mm:ss with an optional fraction.
 _TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
 # Month-first export layout, M/d/yyyy with an optional time.
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + r"$"
+_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + r"\z"
 # ISO-like layout, yyyy-M-d with an optional time.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"$"
+_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"\z"
 # A chat message that is exactly a year-month-day date.
-_REQUEST_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+_REQUEST_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def _ymd(year: Column, month: Column, day: Column) -> Column:

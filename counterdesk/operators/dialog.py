@@ -53,6 +53,9 @@ from counterdesk.operators.orders import (
     first_order_rows,
 )
 
+# A prompt may be answered long after it was asked, so dialogs are kept for ten years.
+KEEP_MS = 3_650 * 86_400_000
+
 FLAGS = (
     "new_existing_complaint",
     "order_id_complaint",
@@ -405,7 +408,7 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
     )
 
 
-def replay_customers(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000) -> DataFrame:
+def replay_customers(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP_MS) -> DataFrame:
     """Like :func:`replay_sessions`, but each customer's sessions share order changes.
 
     A customer's turns are replayed in time order across all of their
@@ -486,7 +489,7 @@ def _new_entry() -> dict:
     return {"state": new_state(), "last_ms": 0}
 
 
-def bucket_state_fn(modal: bool = False, idle_ms: int = 86_400_000, scope: str = "session"):
+def bucket_state_fn(modal: bool = False, idle_ms: int = KEEP_MS, scope: str = "session"):
     """The function for ``applyInPandasWithState`` over hash buckets of sessions or customers.
 
     State is kept per bucket (a hash of the session id, or of the customer
@@ -547,7 +550,7 @@ def bucket_state_fn(modal: bool = False, idle_ms: int = 86_400_000, scope: str =
     return fn
 
 
-def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = 86_400_000,
+def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP_MS,
                   buckets: int = STATE_BUCKETS, scope: str = "session") -> DataFrame:
     """The dialog rules on a stream of prepared turns, with state per session or customer.
 

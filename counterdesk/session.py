@@ -12,15 +12,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for this library's tables and stream checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir``, which a cluster
-    points at storage every executor sees.  When the session has none, a
-    folder inside the SQL warehouse (also shared storage on a cluster) is
-    used and registered as the checkpoint folder, so that ``checkpoint()``
-    works too.
+    points at storage every executor sees.  A local session without one uses
+    a folder inside its SQL warehouse, registered as the checkpoint folder;
+    on a cluster that could be one machine's disk, so the setting is required.
     """
     base = spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = posixpath.join(warehouse.rstrip("/"), "counterdesk-work")
         spark.sparkContext.setCheckpointDir(base)

@@ -26,26 +26,22 @@ from pyspark.sql import functions as F
 
 from counterdesk.operators import changes
 from counterdesk.sources.tables import SCHEMAS
-from counterdesk.streaming.sources import run_to_end, stream_table
+from counterdesk.streaming.sources import existing_table, run_to_end, stream_table
 
 
 def _version(spark: SparkSession, path: str, before: int) -> DataFrame | None:
     """Newest ``batch_id`` version below ``before``, or None when there is none."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
+    versions = existing_table(spark, path)
+    if versions is None:
         return None
-    ids = versions.where(F.col("batch_id") < before).agg(F.max("batch_id")).collect()[0][0]
-    if ids is None:
-        return None
-    return versions.where(F.col("batch_id") == ids).drop("batch_id")
+    newest = versions.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
+    return None if newest is None else versions.where(F.col("batch_id") == newest).drop("batch_id")
 
 
 def _all_before(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < before).drop("batch_id")
-    except Exception:
-        return None
+    """All rows logged by batches below ``before``, or None when there is no log."""
+    log = existing_table(spark, path)
+    return None if log is None else log.where(F.col("batch_id") < before).drop("batch_id")
 
 
 def command_batch_writer(spark: SparkSession, orders: DataFrame, root: str):
@@ -107,9 +103,8 @@ def stream_order_commands(spark: SparkSession, data_dir: str, out_root: str | No
 
     root = out_root or new_table_path(spark, "command_stream")
     typed_path = posixpath.join(root, "orders")
-    try:
-        typed = spark.read.parquet(typed_path)
-    except Exception:
+    typed = existing_table(spark, typed_path)
+    if typed is None:
         orders(spark, data_dir).write.parquet(typed_path)
         typed = spark.read.parquet(typed_path)
     run_to_end(run_command_stream(stream_table(spark, data_dir, "order_commands", max_files_per_trigger),

@@ -1,10 +1,9 @@
 """The dialog rules on a live stream of chat turns, and the transcript it feeds.
 
-Turns are de-duplicated, joined to static order facts and routes, and run
+Turns come from an intake table without repeated deliveries, are joined to static order facts and routes, and run
 through the same transition function as the batch replay, with each
 session's pending prompts kept in Spark's state store
-(``applyInPandasWithState``).  Idle sessions expire by event-time timeout
-on arrival time.  Replies go to an exactly-once file sink, so a restart
+(``applyInPandasWithState``).  Replies go to an exactly-once file sink, so a restart
 from the checkpoint neither loses nor repeats an emitted command; that sink
 is in turn read as a stream whose commands feed the command-log stream
 (outcomes and a new orders snapshot per batch).
@@ -19,13 +18,18 @@ from pyspark.sql import functions as F
 
 from counterdesk.operators import dialog, intents, replies
 from counterdesk.streaming import commands as command_stream
-from counterdesk.streaming.sources import distinct_turn_stream, run_to_end, stream_table
+from counterdesk.streaming.sources import INTAKE_SCHEMA, run_to_end, stream_table
+from counterdesk.streaming.turns import run_intake
+
+
+# State functions drop rows behind the watermark; no message is this late.
+LATENESS = "3650 days"
 
 
 def dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, modal: bool = False,
                   scope: str = "session") -> DataFrame:
     """Replies to a stream of turns; ``scope='customer'`` shares order changes across a customer's sessions."""
-    msgs = distinct_turn_stream(turns).withColumn("intent", F.col("button_intent"))
+    msgs = turns.withWatermark("received_ts", LATENESS).withColumn("intent", F.col("button_intent"))
     return dialog.replay_stream(dialog.dialog_inputs(msgs, orders, routes), modal, scope=scope)
 
 
@@ -38,8 +42,10 @@ def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | Non
     root = out_root or new_table_path(spark, "dialog_stream")
     typed = orders(spark, data_dir)
     routes = intents.route_table(spark, load(spark, data_dir, "category_keywords"))
+    run_intake(stream_table(spark, data_dir, "turns", max_files_per_trigger), posixpath.join(root, "intake"))
+    taken_in = spark.readStream.schema(INTAKE_SCHEMA).parquet(posixpath.join(root, "intake", "table"))
     q = (
-        dialog_stream(stream_table(spark, data_dir, "turns", max_files_per_trigger), typed, routes, scope=scope)
+        dialog_stream(taken_in, typed, routes, scope=scope)
         .writeStream.format("parquet")
         .option("path", posixpath.join(root, "replies"))
         .option("checkpointLocation", posixpath.join(root, "checkpoint"))

@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
+import posixpath
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from counterdesk.functions.dates import utc_day
 from counterdesk.sources.tables import SCHEMAS
 
-# Duplicate deliveries are identical rows that arrive close together, so
-# they are dropped within this much arrival time of each other.
-DEDUP_DELAY = "2 days"
+INTAKE_SCHEMA = SCHEMAS["turns"] + ", batch_id BIGINT, arrival_day DATE"
+
+
+def existing_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such folder yet.
+
+    Any other error is raised: taking it for a missing table would make a
+    stream start over and drop what it has stored.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -37,13 +54,24 @@ def stream_folder(
     return reader.parquet(path)
 
 
-def distinct_turn_stream(turns: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop repeated deliveries of a message, keeping state only within ``delay``.
+def store_new_turns(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Append a micro-batch's first deliveries to the intake table and return them.
 
-    The watermark is on arrival time (``received_ts``), so messages sent
-    long before they arrive are still kept.
+    Repeated deliveries are identical rows, so they have the same arrival day
+    and only stored rows of the batch's own days are compared; a message is
+    kept however late it arrives.  A repeated batch replaces its own folder.
     """
-    return turns.withWatermark("received_ts", delay).dropDuplicatesWithinWatermark(["message_id"])
+    spark = batch.sparkSession
+    day = F.coalesce(utc_day("received_ts"), F.lit("1970-01-01").cast("date"))
+    new = batch.withColumn("arrival_day", day).dropDuplicates(["message_id"])
+    stored = existing_table(spark, table, INTAKE_SCHEMA)
+    if stored is not None:
+        days = [row[0] for row in new.select("arrival_day").distinct().collect()]
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("arrival_day").isin(days))
+        new = new.join(earlier.select("message_id"), "message_id", "left_anti")
+    path = posixpath.join(table, f"batch_id={batch_id}")
+    new.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+    return spark.read.schema(SCHEMAS["turns"]).parquet(path)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -159,3 +159,33 @@ def test_customer_scoped_dialog_stream_shares_changes(spark, scratch):
     assert codes[3] == "cancel_recorded" and codes[5] == "cannot_cancel"
     per_session = dialog_stream.stream_chat_sessions(spark, data, os.path.join(scratch, "ds"), max_files_per_trigger=1)
     assert {r.message_id: r.reply_code for r in per_session.collect()}[5] == "ask_cancel_reason"
+
+
+def test_messages_are_kept_however_late_they_arrive(spark, sf0001, scratch):
+    """Weeks-old files come after the newest one, with a stop and a restart between them."""
+    turns = pq.read_table(os.path.join(sf0001, "turns.parquet")).sort_by("received_ts")
+    data, folder = os.path.join(scratch, "data"), os.path.join(scratch, "data", "turns.parquet")
+    os.makedirs(folder)
+    third = -(-turns.num_rows // 3)
+    intake, counts = os.path.join(scratch, "intake"), os.path.join(scratch, "counts")
+    for part in (2, 0, 1):
+        pq.write_table(turns.slice(part * third, third), os.path.join(folder, f"part-{part}.parquet"))
+        pq.write_table(turns.slice(part * third, 5), os.path.join(folder, f"again-{part}.parquet"))
+        got = turn_stream.stream_turn_intake(spark, data, intake)
+        counted = turn_stream.stream_intent_counts(spark, data, counts)
+    batch = spark.read.parquet(os.path.join(sf0001, "turns.parquet")).dropDuplicates(["message_id"])
+    assert rows_of_spark(got.select(*batch.columns)) == rows_of_spark(batch)
+    assert rows_of_spark(counted) == rows_of_spark(turn_stream.intent_counts(batch))
+
+
+def test_unreadable_earlier_version_stops_the_command_stream(spark, sf0001, scratch):
+    """The damaged file is made up for the test."""
+    from counterdesk.streaming.sources import existing_table
+
+    assert existing_table(spark, os.path.join(scratch, "missing")) is None
+    broken = os.path.join(scratch, "outcomes", "batch_id=0")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "wb") as file:
+        file.write(b"not a table")
+    with pytest.raises(Exception, match="part-0.parquet|FOOTER|footer"):
+        command_stream.latest_outcomes(spark, scratch)
