@@ -85,17 +85,17 @@ def fit(features: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
     share = (positive + 1) / (rows + 2)
     if not 0 < positive < rows:
         return ToxicityModel(weights, float(np.log(share / (1 - share))))
-    row = np.repeat(np.arange(rows), [len(f) for f in features])
-    column = np.concatenate(features)
-    in_toxic = np.bincount(column, weights=toxic[row], minlength=len(weights))
-    in_clean = np.bincount(column, minlength=len(weights)) - in_toxic
+    in_clean, in_toxic = np.zeros((2, len(weights)))
+    for found, label in zip(features, toxic, strict=True):
+        (in_toxic if label else in_clean)[found] += 1
     prior = positive / rows
     ratio = np.log((in_toxic + SMOOTHING * prior) / positive) - np.log(
         (in_clean + SMOOTHING * (1 - prior)) / (rows - positive)
     )
     kept = np.abs(ratio) >= LEAST_RATIO
-    used = kept[column]
-    row, column = row[used], (np.cumsum(kept) - 1)[column[used]]
+    telling = [found[kept[found]] for found in features]
+    row = np.repeat(np.arange(rows), [len(found) for found in telling])
+    column = (np.cumsum(kept) - 1)[np.concatenate(telling)]
     value, size = ratio[kept][column], int(kept.sum())
 
     # Accelerated gradient steps, each coefficient scaled by a bound of its curvature.
@@ -122,7 +122,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             found = [distinct_ngrams(t) for t in part["text"].to_pylist()]
-            yield pa.record_batch({"features": pa.array(found, pa.list_(pa.int32())), "toxic": part["toxic"]})
+            features = pa.array(found, pa.list_(pa.int32()))
+            yield pa.record_batch({"place": part["place"], "features": features, "toxic": part["toxic"]})
 
 
 def train(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -133,18 +134,20 @@ def train(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING
     by a hash of the id, so the same tables give the same model.
     """
     known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = known.orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id").limit(training_rows)
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    sample = known.select("doc_id", F.col("toxic").cast("int").alias("toxic"), place.alias("place"))
+    sample = sample.orderBy("place", "doc_id").limit(training_rows)
     rows = (
         documents.select("doc_id", "text")
-        .join(F.broadcast(sample.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id")
-        .select("text", "toxic")
-        .mapInArrow(_features, "features array<int>, toxic int")
+        .join(F.broadcast(sample), "doc_id")
+        .select("place", "text", "toxic")
+        .mapInArrow(_features, "place long, features array<int>, toxic int")
         .toArrow()
     )
     toxic = rows["toxic"].to_numpy().astype(float)
     features = rows["features"].combine_chunks()
     flat, ends = features.values.to_numpy(), features.offsets.to_numpy()
-    order = sorted(range(len(toxic)), key=lambda i: (toxic[i], flat[ends[i] : ends[i + 1]].tobytes()))
+    order = np.argsort(rows["place"].to_numpy(), kind="stable")
     return fit([flat[ends[i] : ends[i + 1]] for i in order], toxic[order])
 
 
