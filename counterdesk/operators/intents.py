@@ -13,7 +13,7 @@ A text's intent is the tag with the largest ``sum(weight x tfidf) +
 intercept``; a text without any vocabulary term gets no intent (NULL)
 rather than whichever tag has the largest intercept.  Scoring reads the
 two tables once and runs map-side in an Arrow-batched pandas UDF (a small
-dense matrix product per batch), so classifying messages needs no shuffle.
+sum of stored term weights per message), so classifying messages needs no shuffle.
 """
 
 from __future__ import annotations
