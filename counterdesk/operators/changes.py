@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import utc_day
-from counterdesk.operators.orders import CHANGEABLE_STATUSES, LOCKING_UPDATES, in_window, order_facts
+from counterdesk.operators.orders import CHANGEABLE_STATUSES, LOCKING_UPDATES, first_order_rows, in_window, order_facts
+from counterdesk.sources.orders import TYPED_ORDERS_SQL
 from counterdesk.sources.tables import distinct_commands
 
 UPDATED_STATUS = {
@@ -88,23 +89,31 @@ def command_outcomes(
     return refused.select(*cols).unionByName(decided.select(*cols))
 
 
+def _written_status(kind: F.Column) -> F.Column:
+    """The change status that an accepted command of this kind writes."""
+    pairs = [F.lit(x) for pair in UPDATED_STATUS.items() for x in pair]
+    return F.element_at(F.create_map(*pairs), kind)
+
+
+def _written_date(kind: F.Column, new_date: F.Column, ts: F.Column) -> F.Column:
+    """The new delivery day of a reschedule, else the day of the command."""
+    return F.when(kind == "reschedule", new_date).otherwise(utc_day(ts))
+
+
 def last_accepted(outcomes: DataFrame) -> DataFrame:
     """Per order: the update written by its last accepted command, and how many were accepted."""
     acc = outcomes.where(F.col("outcome") == "accepted")
     last = F.max_by(
         F.struct("kind", "ts", "new_date", "reason"), F.struct("ts", "command_id")
     )
-    kind_to_status = F.create_map(*[x for k, v in UPDATED_STATUS.items() for x in (F.lit(k), F.lit(v))])
     return (
         acc.groupBy("order_id")
         .agg(last.alias("_c"), F.count(F.lit(1)).alias("n_accepted"))
         .select(
             "order_id",
             "n_accepted",
-            F.element_at(kind_to_status, F.col("_c.kind")).alias("_new_status"),
-            F.when(F.col("_c.kind") == "reschedule", F.col("_c.new_date"))
-            .otherwise(utc_day(F.col("_c.ts")))
-            .alias("_new_date"),
+            _written_status(F.col("_c.kind")).alias("_new_status"),
+            _written_date(F.col("_c.kind"), F.col("_c.new_date"), F.col("_c.ts")).alias("_new_date"),
             F.col("_c.reason").alias("_new_reason"),
         )
     )
@@ -168,9 +177,61 @@ def current_state(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes_sql() -> str:
-    from counterdesk.sources.orders import TYPED_ORDERS_SQL
+def change_history(orders: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every version of each order's change status, and when it held.
 
+    Version 0 is the exported state of the order's first row; each accepted
+    command adds one, in (ts, command_id) order.  Versions are numbered within
+    hour buckets first and the buckets are chained after that, so an order with
+    a very long log is not one task.
+    """
+    accepted = outcomes.where("outcome = 'accepted'").withColumn(
+        "_bucket", F.floor(F.unix_micros("ts") / F.lit(BUCKET_MICROS))
+    )
+    in_bucket = Window.partitionBy("order_id", "_bucket").orderBy("ts", "command_id")
+    by_bucket = Window.partitionBy("order_id").orderBy("_bucket")
+    buckets = (
+        accepted.groupBy("order_id", "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"))
+        .select(
+            "order_id",
+            "_bucket",
+            F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+            F.lead("_first").over(by_bucket).alias("_next_first"),
+        )
+    )
+    changed = (
+        accepted.withColumn("_at", F.row_number().over(in_bucket))
+        .withColumn("_next", F.lead("ts").over(in_bucket))
+        .join(buckets, ["order_id", "_bucket"])
+        .select(
+            "order_id",
+            (F.col("_before") + F.col("_at")).cast("bigint").alias("version"),
+            "command_id",
+            F.col("ts").alias("valid_from"),
+            F.coalesce("_next", "_next_first").alias("valid_to"),
+            _written_status(F.col("kind")).alias("updated_status"),
+            _written_date(F.col("kind"), F.col("new_date"), F.col("ts")).alias("updated_status_date"),
+            F.col("reason").alias("updated_status_reason"),
+        )
+    )
+    first_change = accepted.groupBy("order_id").agg(F.min("ts").alias("valid_to"))
+    exported = first_order_rows(
+        orders, ["order_id"], ["updated_status", "updated_status_date", "updated_status_reason"]
+    ).join(first_change, "order_id", "left")
+    return exported.select(
+        "order_id",
+        F.lit(0).cast("bigint").alias("version"),
+        F.lit(None).cast("bigint").alias("command_id"),
+        F.lit(None).cast("timestamp").alias("valid_from"),
+        "valid_to",
+        "updated_status",
+        "updated_status_date",
+        "updated_status_reason",
+    ).unionByName(changed)
+
+
+def _outcomes_sql() -> str:
     return f"""
 WITH c AS (SELECT DISTINCT * FROM order_commands),
 typed AS ({TYPED_ORDERS_SQL}),
@@ -216,8 +277,6 @@ FROM o GROUP BY 1, 2, 3
 
 
 def _current_state_sql() -> str:
-    from counterdesk.sources.orders import TYPED_ORDERS_SQL
-
     return f"""
 WITH o AS ({COMMAND_OUTCOMES_SQL}),
 acc AS (SELECT * FROM o WHERE outcome = 'accepted'),
@@ -244,3 +303,22 @@ LEFT JOIN last l ON l.order_id = f.order_id
 
 
 ORDER_CURRENT_STATE_SQL = _current_state_sql()
+
+ORDER_CHANGE_HISTORY_SQL = f"""
+WITH o AS ({COMMAND_OUTCOMES_SQL}),
+typed AS ({TYPED_ORDERS_SQL}),
+firsts AS (SELECT order_id, min(row_pos) AS row_pos FROM shop_orders GROUP BY 1),
+v AS (
+  SELECT t.order_id, NULL AS command_id, NULL AS valid_from, t.updated_status, t.updated_status_date,
+    t.updated_status_reason
+  FROM firsts f JOIN typed t ON t.row_pos = f.row_pos
+  UNION ALL
+  SELECT order_id, command_id, ts,
+    CASE kind WHEN 'cancel' THEN 'order cancelled' WHEN 'reschedule' THEN 'order rescheduled'
+              ELSE 'order complaint' END,
+    CASE WHEN kind = 'reschedule' THEN new_date ELSE CAST(timezone('UTC', ts) AS DATE) END, reason
+  FROM o WHERE outcome = 'accepted')
+SELECT order_id, row_number() OVER w - 1 AS version, command_id, valid_from, lead(valid_from) OVER w AS valid_to,
+  updated_status, updated_status_date, updated_status_reason
+FROM v WINDOW w AS (PARTITION BY order_id ORDER BY valid_from NULLS FIRST, command_id)
+"""

@@ -66,6 +66,17 @@ FLAGS = (
     "reschedule_date",
     "reason_reschedule",
 )
+# The reply that asks each prompt; reports name prompts by it.
+PROMPT_REPLIES = {
+    "new_existing_complaint": "ask_complaint_has_order",
+    "order_id_complaint": "list_orders_for_complaint",
+    "existing_complaint_reason": "ask_complaint_reason",
+    "new_complaint_reason": "ask_complaint_text",
+    "order_id": "list_orders",
+    "reason": "ask_cancel_reason",
+    "reschedule_date": "ask_new_date",
+    "reason_reschedule": "ask_reschedule_reason",
+}
 CATALOG_ROUTES = ("overview", "category", "price_search")
 ORDER_ROUTES = ("order_question", "cancel", "reschedule", "other_request")
 MIN_DAYS, MAX_DAYS = 1, 3
@@ -84,6 +95,16 @@ OUTPUT_SCHEMA = (
     "pending STRING"
 )
 OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
+# Times pass through Python as whole microseconds, so clock changes can't shift them.
+_PYTHON_SCHEMA = OUTPUT_SCHEMA.replace("ts TIMESTAMP", "ts BIGINT")
+
+
+def _micros(inputs: DataFrame) -> DataFrame:
+    return inputs.withColumn("ts", F.unix_micros("ts"))
+
+
+def _timestamps(replies: DataFrame) -> DataFrame:
+    return replies.withColumn("ts", F.timestamp_micros("ts"))
 
 
 def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) -> DataFrame:
@@ -169,6 +190,15 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
         out["order_id"] = row["text"]
         flags.difference_update({"reason", "reschedule_date", "reason_reschedule"})
 
+    def refuse(code):
+        """Refuse a change, naming the stage or earlier change that rules it out."""
+        order = state["order"]
+        if order["status"] in CHANGEABLE_STATUSES:
+            field, value = "updated_status", state["changes"].get(order["order_id"], order["updated_status"])
+        else:
+            field, value = "status", order["status"]
+        out.update(reply_code=code, order_id=order["order_id"], answer_field=field, answer_value=value)
+
     def emit(kind, reason, new_date=None):
         order = state["order"]
         out.update(order_id=order["order_id"], command_kind=kind, command_reason=reason,
@@ -190,13 +220,13 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
                 flags.add("reason")
                 out["reply_code"] = "ask_cancel_reason"
             else:
-                out["reply_code"] = "cannot_cancel"
+                refuse("cannot_cancel")
         elif stored == "order_rescheduling":
             if _eligible(order, state["changes"]):
                 flags.add("reschedule_date")
                 out["reply_code"] = "ask_new_date"
             else:
-                out["reply_code"] = "cannot_reschedule"
+                refuse("cannot_reschedule")
         elif stored == "complaint_existing":
             flags.add("existing_complaint_reason")
             out["reply_code"] = "ask_complaint_reason"
@@ -227,7 +257,7 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
             emit("reschedule", text, dt.date.fromisoformat(state["new_date"]))
             out["reply_code"] = "reschedule_recorded"
         else:
-            out["reply_code"] = "cannot_reschedule"
+            refuse("cannot_reschedule")
 
     def record_cancel():
         flags.discard("reason")
@@ -235,7 +265,7 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
             emit("cancel", text)
             out["reply_code"] = "cancel_recorded"
         else:
-            out["reply_code"] = "cannot_cancel"
+            refuse("cannot_cancel")
 
     if modal:
         _modal_step(state, row, flags, out, low, intent, route, store_order, after_valid_order,
@@ -401,10 +431,11 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
                 results.extend(replay_rows([row], state, modal))
             yield _frame(results)
 
-    return (
-        inputs.repartition("session_id")
+    return _timestamps(
+        _micros(inputs)
+        .repartition("session_id")
         .sortWithinPartitions("session_id", "seq", "message_id")
-        .mapInPandas(run, OUTPUT_SCHEMA)
+        .mapInPandas(run, _PYTHON_SCHEMA)
     )
 
 
@@ -426,7 +457,7 @@ def replay_customers(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP
             for row in _records(pdf):
                 if row["user_id"] != user:
                     user, sessions, changes = row["user_id"], OrderedDict(), {}
-                now = pd.Timestamp(row["ts"]).value // 1_000_000
+                now = row["ts"] // 1_000
                 while sessions:
                     oldest, (last, _) = next(iter(sessions.items()))
                     if last >= now - idle_ms:
@@ -441,10 +472,11 @@ def replay_customers(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP
                 results.extend(replay_rows([row], state, modal))
             yield _frame(results)
 
-    return (
-        inputs.repartition("user_id")
+    return _timestamps(
+        _micros(inputs)
+        .repartition("user_id")
         .sortWithinPartitions("user_id", "ts", "session_id", "seq", "message_id")
-        .mapInPandas(run, OUTPUT_SCHEMA)
+        .mapInPandas(run, _PYTHON_SCHEMA)
     )
 
 
@@ -557,10 +589,11 @@ def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP_MS
     ``inputs`` must carry ``received_ts`` with a watermark on it.
     """
     key = "user_id" if scope == "customer" else "session_id"
-    return (
-        inputs.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    return _timestamps(
+        _micros(inputs)
+        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
         .groupBy("_bucket")
         .applyInPandasWithState(
-            bucket_state_fn(modal, idle_ms, scope), OUTPUT_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
+            bucket_state_fn(modal, idle_ms, scope), _PYTHON_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
         )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import parse_request_date
 from counterdesk.functions.lists import first_seen_list
+from counterdesk.sources.orders import TYPED_ORDERS_SQL
 
 CHANGEABLE_STATUSES = ("Order Placement", "Order Confirmation")
 LOCKING_UPDATES = ("order cancelled", "order rescheduled")
@@ -144,6 +145,32 @@ def order_lookup(messages: DataFrame, orders: DataFrame, cols: list[str] | None
     ).drop("_owner")
 
 
+def order_lookup_unscoped(messages: DataFrame, orders: DataFrame) -> DataFrame:
+    """The order each message names, whoever owns it: the number's first file row.
+
+    Messages whose text is no order number give no row.  Texts are reduced to
+    distinct ones before they meet the orders, so a phrase that many people
+    send is looked up once.
+    """
+    firsts = first_order_rows(
+        orders, ["order_id"], ["user_id", "status", "expected_date_of_delivery", "updated_status"]
+    ).withColumnRenamed("user_id", "owner_id")
+    named = firsts.join(messages.select(F.col("text").alias("order_id")).distinct(), "order_id", "left_semi")
+    return messages.select("message_id", F.col("text").alias("order_id")).join(named, "order_id").select(
+        "message_id", "order_id", "row_pos", "owner_id", "status", "expected_date_of_delivery", "updated_status"
+    )
+
+
+ORDER_LOOKUP_UNSCOPED_SQL = f"""
+WITH typed AS ({TYPED_ORDERS_SQL}),
+m AS (SELECT DISTINCT message_id, text FROM turns),
+firsts AS (SELECT order_id, min(row_pos) AS row_pos FROM shop_orders GROUP BY 1)
+SELECT m.message_id, t.order_id, t.row_pos, t.user_id AS owner_id, t.status, t.expected_date_of_delivery,
+  t.updated_status
+FROM m JOIN firsts f ON f.order_id = m.text JOIN typed t ON t.row_pos = f.row_pos
+"""
+
+
 def order_answers(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """Answer each order question with the asked field of the order named next.
 
@@ -377,8 +404,6 @@ JOIN typed t ON t.row_pos = f.row_pos
 
 
 def _with_typed(sql: str) -> str:
-    from counterdesk.sources.orders import TYPED_ORDERS_SQL
-
     return sql.replace("{typed}", TYPED_ORDERS_SQL)
 
 

@@ -1,12 +1,11 @@
 """Rendering replies and transcripts from dialog output.
 
-Replies are written once and split by what their text needs: catalogue
-overviews join the precomputed catalogue facts (category list, price span,
-offer list -- one row, broadcast), personalised category answers nest their
-(at most five) listings and bundles, price searches report their match
-count (the listings themselves stay in the price-search table rather than
-being nested into one reply), order prompts join the customer's order list,
-and every other reply is templated from its own row.
+Replies are split by what their text needs: catalogue overviews take one-row
+facts, category answers nest their (at most five) listings and state the price
+span or the offers of the whole category, price searches report their match
+count, and every other reply is worded from its own row.  Order prompts link to
+the customer's order list instead of repeating it, so output grows with the
+number of messages and not with the orders of busy customers.
 """
 
 from __future__ import annotations
@@ -14,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterdesk.session import materialize
-
 LINK_PREFIX = "/shop/"
+# Followed by the customer's id: the customer's row of the order lists.
+ORDERS_PREFIX = "/orders/"
 
 
 def _text(code: str, *parts) -> F.Column:
@@ -44,58 +43,55 @@ ITEM_TYPE = (
 
 def _template_text() -> F.Column:
     """Reply text for the codes that need no looked-up content besides the reply row."""
+    order = F.concat(F.lit("Order "), F.col("order_id"))
+    stage = F.concat(F.lit(" ("), F.coalesce("answer_value", F.lit("stage unknown")), F.lit(")"))
     return F.coalesce(
-        _text("ask_complaint_has_order", "Is this about an existing order? Type Y or N, or 'exit' for the main menu."),
-        _text("ask_complaint_text", "Please describe the issue, or type 'exit' for the main menu."),
-        _text("ask_complaint_reason", "Please describe the issue with this order, or type 'exit'."),
-        _text("complaint_recorded", "Your complaint is registered; we will call you back within 2 hours."),
-        _text("general_complaint_recorded", "Your complaint is registered; we will call you back within 2 hours."),
-        _text("canned_complaint", "Thank you, we will call you back within 2 hours."),
-        _text("invalid_order_id", "That is not one of your order IDs. Try again, or type 'exit'."),
-        _text("order_answer", "Your order ", F.col("order_id"), F.lit(": "),
-              F.regexp_replace(F.col("answer_field"), "_", " "), F.lit(" is "),
-              F.coalesce(F.col("answer_value"), F.lit("not set")), F.lit(".")),
-        _text("ask_cancel_reason", "Please tell us why you are cancelling."),
-        _text("cannot_cancel", "This order can no longer be cancelled."),
-        _text("cancel_recorded", "Your order is cancelled; the refund takes 5-7 business days."),
-        _text("ask_new_date", "Please give the new delivery date (YYYY-MM-DD), or type 'exit'."),
-        _text("invalid_date", "Please enter the date as YYYY-MM-DD."),
-        _text("date_out_of_window", "The new date must be 1 to 3 days after the expected delivery date."),
-        _text("ask_reschedule_reason", "Please tell us why you are rescheduling."),
-        _text("cannot_reschedule", "This order can no longer be rescheduled."),
-        _text("reschedule_recorded", "Your order is rescheduled to ", F.col("command_new_date").cast("string"),
-              F.lit(".")),
-        _text("other_request_details", "Please describe your request so we can help."),
-        _text("main_menu", "Back to the main menu."),
-        _text("exited", "Back to the main menu."),
-        _text("session_ended", "Goodbye."),
-        F.lit("Sorry, I did not understand that. Could you rephrase?"),
+        _text("ask_complaint_has_order", "Does the complaint concern one of your orders (y/n)?"),
+        _text("ask_complaint_text", "What went wrong? 'exit' leaves this form."),
+        _text("ask_complaint_reason", order, " selected. What went wrong with it? 'exit' leaves this form."),
+        _text("complaint_recorded", "Complaint about order ", F.col("order_id"), " saved."),
+        _text("general_complaint_recorded", "Complaint saved."),
+        _text("canned_complaint", "Thank you, your complaint has been noted."),
+        _text("list_orders", "Which order number? Your orders are listed under the link; 'exit' goes back."),
+        _text("list_orders_for_complaint",
+              "Which order number is the complaint about? Your orders are listed under the link; 'exit' goes back."),
+        _text("invalid_order_id", "No order of yours has this number. Type another one, or 'exit'."),
+        _text("order_answer", order, ", ", F.regexp_replace(F.col("answer_field"), "_", " "), ": ",
+              F.coalesce(F.col("answer_value"), F.lit("none recorded"))),
+        _text("ask_cancel_reason", order, " can be cancelled. What is the reason?"),
+        _text("cannot_cancel", order, stage, " is past cancelling."),
+        _text("cancel_recorded", order, " has been cancelled."),
+        _text("ask_new_date", order, " can be moved. Which day, as year-month-day? 'exit' goes back."),
+        _text("invalid_date", "This is no date in the form year-month-day."),
+        _text("date_out_of_window", "Deliveries can move to one, two or three days after the expected date."),
+        _text("ask_reschedule_reason", "That day works. What is the reason for the change?"),
+        _text("cannot_reschedule", order, stage, " is past rescheduling."),
+        _text("reschedule_recorded", order, " now comes on ", F.col("command_new_date").cast("string"), "."),
+        _text("other_request_details", order, " selected. What do you need?"),
+        _text("main_menu", "You are at the start again."),
+        _text("exited", "Left. You are at the start again."),
+        _text("session_ended", "Chat closed."),
+        F.lit("This message was not understood; other words may help."),
     )
 
 
 def render_replies(
-    replies: DataFrame,
-    routes: DataFrame,
+    routed: DataFrame,
     catalog_facts: DataFrame,
     category_answers: DataFrame,
+    category_facts: DataFrame,
     search_counts: DataFrame,
-    order_lists: DataFrame,
 ) -> DataFrame:
     """(message_id, session_id, user_id, seq, ts, reply_code, text, link, items) per message.
 
-    Replies are split by what their text needs, and each part is joined only
-    to its own content: catalogue overviews to the one-row ``catalog_facts``
-    (categories, min_price, max_price, offers; read as scalar subqueries), category answers to their
-    personalised listings ``category_answers`` (nested, at most five per
-    message), price searches to ``search_counts`` (message_id, search_category,
-    n_products), order prompts to ``order_lists`` (user_id, order_ids); the
-    rest is templated from the reply row alone.  ``routes`` is the small
-    route table, broadcast to give each reply its facet and category.
+    ``routed`` are dialog replies with the facet and category of their intent.
+    Each part is joined only to its own content: overviews to the one-row
+    ``catalog_facts`` (categories, min_price, max_price, offers; read as scalar
+    subqueries), category answers to their personalised listings
+    ``category_answers`` and to ``category_facts`` (message_id, min_net_price,
+    max_net_price, offers over the whole category), and price searches to
+    ``search_counts`` (message_id, search_category, n_products).
     """
-    r = routes.select(F.col("intent").alias("_i"), "facet", "category")
-    routed = materialize(
-        replies.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").drop("_i"), "routed_replies"
-    )
     code = F.col("reply_code")
     no_items = F.lit(None).cast(ITEM_TYPE)
     no_link = F.lit(None).cast("string")
@@ -104,10 +100,11 @@ def render_replies(
         "*", *[catalog_facts.select(c).scalar().alias(c) for c in ("categories", "min_price", "max_price", "offers")]
     )
     overview_text = F.coalesce(
-        F.when(F.col("facet") == "details", F.concat(F.lit("We sell these categories: "), F.col("categories"), F.lit("."))),
-        F.when(F.col("facet") == "price", F.concat(F.lit("Our prices range from "), price("min_price"),
-                                                   F.lit(" to "), price("max_price"), F.lit("."))),
-        F.when(F.col("facet") == "offer", F.concat(F.lit("Current offers: "), F.col("offers"), F.lit("."))),
+        F.when(F.col("facet") == "details", F.concat(F.lit("Categories: "), F.col("categories"))),
+        F.when(F.col("facet") == "price",
+               F.concat(F.lit("Prices: "), price("min_price"), F.lit(" to "), price("max_price"))),
+        F.when(F.col("facet") == "offer", F.concat(F.lit("Offers: "), F.col("offers"))),
+        F.lit("The catalogue is empty."),
     )
     overview = overview.select(*OUTPUT_COLUMNS[:6], overview_text.alias("text"), no_link.alias("link"),
                                no_items.alias("items"))
@@ -123,11 +120,21 @@ def render_replies(
             )
         ).alias("items")
     )
-    category = routed.where(code == "category").join(items, "message_id", "left")
-    category_text = F.when(
-        F.size(F.coalesce(F.col("items"), F.array())) > 0,
-        F.concat(F.lit("Here are our picks in "), F.col("category"), F.lit(" for you.")),
-    ).otherwise(F.concat(F.lit("We have nothing in "), F.col("category"), F.lit(" for you right now.")))
+    category = (
+        routed.where(code == "category")
+        .join(items, "message_id", "left")
+        .join(category_facts, "message_id", "left")
+    )
+    span = F.concat(F.lit(" Prices there: "), price("min_net_price"), F.lit(" to "), price("max_net_price"), F.lit("."))
+    offers = F.concat(F.lit(" Offers there: "), F.nullif("offers", F.lit("")), F.lit("."))
+    category_text = F.concat(
+        F.when(F.size(F.coalesce(F.col("items"), F.array())) > 0, F.lit("Picked for you from "))
+        .otherwise(F.lit("Nothing to show you from ")),
+        F.col("category"),
+        F.lit("."),
+        F.coalesce(span, F.lit("")),
+        F.coalesce(offers, F.lit("")),
+    )
     category = category.select(*OUTPUT_COLUMNS[:6], category_text.alias("text"),
                                category_link(F.col("category")).alias("link"),
                                F.col("items").cast(ITEM_TYPE).alias("items"))
@@ -136,27 +143,17 @@ def render_replies(
         search_counts.select("message_id", "search_category", "n_products"), "message_id", "left"
     )
     search_text = F.concat(
-        F.coalesce(F.col("n_products"), F.lit(0)).cast("string"), F.lit(" products match your search in "),
-        F.coalesce(F.col("search_category"), F.lit("all")), F.lit("."),
+        F.lit("Matches in "), F.coalesce(F.col("search_category"), F.lit("all")), F.lit(": "),
+        F.coalesce(F.col("n_products"), F.lit(0)).cast("string"),
     )
     searched = searched.select(*OUTPUT_COLUMNS[:6], search_text.alias("text"), no_link.alias("link"),
                                no_items.alias("items"))
 
-    listed = routed.where(code.isin(*LIST_CODES)).join(
-        order_lists.select("user_id", "order_ids"), "user_id", "left"
-    )
-    list_text = F.concat(
-        F.lit("Your orders: "), F.coalesce(F.col("order_ids"), F.lit("")),
-        F.when(code == "list_orders", F.lit(". Please enter the order ID, or 'exit' for the main menu."))
-        .otherwise(F.lit(". Which order is the complaint about? Type 'exit' for the main menu.")),
-    )
-    listed = listed.select(*OUTPUT_COLUMNS[:6], list_text.alias("text"), no_link.alias("link"),
-                           no_items.alias("items"))
-
-    other = routed.where(~code.isin("overview", "category", "price_search", *LIST_CODES)).select(
-        *OUTPUT_COLUMNS[:6], _template_text().alias("text"), no_link.alias("link"), no_items.alias("items")
+    order_list = F.when(code.isin(*LIST_CODES), F.concat(F.lit(ORDERS_PREFIX), F.col("user_id")))
+    other = routed.where(~code.isin("overview", "category", "price_search")).select(
+        *OUTPUT_COLUMNS[:6], _template_text().alias("text"), order_list.alias("link"), no_items.alias("items")
     )
-    return overview.unionByName(category).unionByName(searched).unionByName(listed).unionByName(other)
+    return overview.unionByName(category).unionByName(searched).unionByName(other)
 
 
 def transcript(messages: DataFrame, rendered: DataFrame) -> DataFrame:

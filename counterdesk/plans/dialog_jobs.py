@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterdesk.operators import catalog, dialog, intents, replies, search, tiers
-from counterdesk.operators.orders import user_order_list
+from counterdesk.operators import catalog, dialog, dialog_reports, intents, replies, search, tiers
 from counterdesk.plans.common import load, orders, products
 from counterdesk.plans.common import tiers as load_tiers
 from counterdesk.plans.intent_jobs import classified_turns, trained_model
-from counterdesk.session import new_table_path
+from counterdesk.session import materialize, new_table_path
 from counterdesk.sources.tables import distinct_turns
 
 
@@ -80,11 +79,29 @@ def general_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialog.general_complaints(replay(spark, data_dir), _messages(spark, data_dir))
 
 
+def prompt_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dialog prompt: how often it is asked, asked again, and left unanswered."""
+    return dialog_reports.prompt_dropoffs(replay(spark, data_dir))
+
+
+def phrases_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed phrases that the dialog can't place and no labelled phrase covers."""
+    return dialog_reports.phrases_to_label(
+        replay(spark, data_dir), _messages(spark, data_dir), load(spark, data_dir, "utterances"),
+        load(spark, data_dir, "intents"),
+    )
+
+
+def _category_asks(routed: DataFrame) -> DataFrame:
+    return routed.where(F.col("route") == "category").select("message_id", "user_id", "facet", "category")
+
+
 def _chat_asks(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = _messages(spark, data_dir).where(F.col("button_intent").isNotNull())
-    routed = intents.route(msgs.select("message_id", "user_id", F.col("button_intent").alias("intent")),
-                           _routes(spark, data_dir))
-    return routed.where(F.col("route") == "category").select("message_id", "user_id", "facet", "category")
+    return _category_asks(
+        intents.route(msgs.select("message_id", "user_id", F.col("button_intent").alias("intent")),
+                      _routes(spark, data_dir))
+    )
 
 
 def chat_category_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +125,30 @@ def _catalog_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame) -> DataFrame:
-    """Reply text, link and nested listings for the given dialog replies."""
-    msgs = _messages(spark, data_dir)
-    searches = msgs.where(F.col("button_intent") == "price_range")
+    """Reply text, link and nested listings for the given dialog replies.
+
+    Content is looked up by each reply's own intent, whether a button or a
+    classifier gave it, and only for the given replies.
+    """
+    r = _routes(spark, data_dir).select(F.col("intent").alias("_i"), "route", "facet", "category")
+    routed = materialize(
+        replies_df.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").drop("_i"), "routed_replies"
+    )
+    asks = _category_asks(routed.where("reply_code = 'category'"))
+    customer_tiers = materialize(load_tiers(spark, data_dir), "customer_tiers")
+    catalogue = products(spark, data_dir)
+    answers = tiers.personalised_answers(asks, customer_tiers, catalogue, id_col="message_id")
+    requests = asks.withColumnRenamed("message_id", "request_id")
+    spans = tiers.tier_price_span(requests, customer_tiers, catalogue).drop("tier")
+    offers = tiers.tier_offer_list(requests, customer_tiers, catalogue).drop("tier")
+    facts = spans.unionByName(offers, allowMissingColumns=True).withColumnRenamed("request_id", "message_id")
+    searches = routed.where("reply_code = 'price_search'").select("message_id").join(
+        _messages(spark, data_dir).select("message_id", "text"), "message_id"
+    )
     resolved = search.resolve_searches(searches, load(spark, data_dir, "category_keywords"),
                                        id_col="message_id", text_col="text")
-    counts = search.count_searches(resolved, products(spark, data_dir), id_col="message_id")
-    lists = user_order_list(load(spark, data_dir, "shoppers"), load(spark, data_dir, "shop_orders"))
-    return replies.render_replies(
-        replies_df, _routes(spark, data_dir), _catalog_facts(spark, data_dir),
-        chat_category_answers(spark, data_dir), counts, lists,
-    )
+    counts = search.count_searches(resolved, catalogue, id_col="message_id")
+    return replies.render_replies(routed, _catalog_facts(spark, data_dir), answers, facts, counts)
 
 
 def render_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,32 @@ from pyspark.sql import functions as F
 
 from counterdesk.operators import changes
 from counterdesk.operators import orders as order_ops
-from counterdesk.plans.common import load, orders, orders_with_bad_dates, products
+from counterdesk.operators.customers import service_profile
+from counterdesk.plans.common import load, orders, orders_with_bad_dates, products, tiers
 from counterdesk.session import materialize, new_table_path
-from counterdesk.sources.orders import read_orders_csv, write_orders_csv
+from counterdesk.sources import orders as order_source
+from counterdesk.sources import products as product_source
 from counterdesk.sources.tables import distinct_turns
 
 log = logging.getLogger("counterdesk")
 
 
+def _written(df: DataFrame, kind: str, out_path: str | None) -> DataFrame:
+    out_path = out_path or new_table_path(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(out_path)
+    return df.sparkSession.read.parquet(out_path)
+
+
+def import_order_csv(spark: SparkSession, csv_path: str, out_path: str | None = None) -> DataFrame:
+    """Type the order system's raw CSV export and write it as a Parquet table in file order."""
+    return _written(order_source.ingest_shop_orders(order_source.read_raw_orders(spark, csv_path)), "orders", out_path)
+
+
+def import_catalog_csv(spark: SparkSession, csv_path: str, out_path: str | None = None) -> DataFrame:
+    """Type the raw CSV catalogue and write it as a Parquet table in file order."""
+    return _written(product_source.ingest_products(product_source.read_raw_products(spark, csv_path)), "products", out_path)
+
+
 def ingest_shop_orders(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Type the raw order export, write it as a Parquet table, report unreadable dates."""
     out_path = out_path or new_table_path(spark, "orders")
@@ -35,10 +53,17 @@ def ingest_products(spark: SparkSession, data_dir: str, out_path: str | None = N
 
 
 def export_orders_snapshot(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write typed orders as a new CSV folder and return the rows read back from it."""
+    """Write typed orders as a new CSV folder and return the rows read back from it.
+
+    Fails if the rows read back are not the rows that went in.
+    """
     out_path = out_path or new_table_path(spark, "orders_csv")
-    write_orders_csv(orders(spark, data_dir), out_path)
-    return read_orders_csv(spark, out_path)
+    typed = orders(spark, data_dir)
+    order_source.write_orders_csv(typed, out_path)
+    stored = order_source.read_orders_csv(spark, out_path)
+    if order_source.fingerprint(typed) != order_source.fingerprint(stored):
+        raise ValueError(f"the orders snapshot in {out_path} differs from the orders written to it")
+    return stored
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +96,11 @@ def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("message_id", "order_id", "row_pos", "status", "expected_date_of_delivery", "updated_status")
 
 
+def order_lookup_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order that each message names, whoever owns it, for support staff."""
+    return order_ops.order_lookup_unscoped(_messages(spark, data_dir), orders(spark, data_dir))
+
+
 def order_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order questions answered with the asked field of the order named next in the session."""
     return order_ops.order_answers(_messages(spark, data_dir), orders(spark, data_dir))
@@ -146,6 +176,22 @@ def order_current_state(spark: SparkSession, data_dir: str, state_path: str | No
     return spark.read.parquet(out)
 
 
+def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order's change status, with its command and the time it held."""
+    return changes.change_history(orders(spark, data_dir), materialize(_outcomes(spark, data_dir)))
+
+
+def customer_service_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per customer: tier, orders, changes, refusals, chats and catalogue requests."""
+    typed = orders(spark, data_dir)
+    outcomes = materialize(_outcomes(spark, data_dir))
+    accepted = changes.last_accepted(outcomes)
+    state = changes.current_state(changes.apply_changes(typed, accepted), accepted)
+    return service_profile(
+        tiers(spark, data_dir), state, outcomes, load(spark, data_dir, "turns"), load(spark, data_dir, "browse_requests")
+    )
+
+
 def _apply_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     cmds = load(spark, data_dir, "order_commands").where(F.col("kind") == kind)
     typed = orders(spark, data_dir)

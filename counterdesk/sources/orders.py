@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import parse_export_date
+from counterdesk.sources.raw_csv import read_numbered_csv
 
 DATE_COLUMNS = [
     "expected_date_of_delivery",
@@ -61,6 +62,13 @@ def ingest_shop_orders(raw: DataFrame) -> DataFrame:
     )
 
 
+def read_raw_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The order system's CSV export, numbered in file order; its dates are still text."""
+    columns = [c for c in ORDER_COLUMNS if c != "row_pos"]
+    raw = read_numbered_csv(spark, path, columns, optional=("user_id", "order_value"))
+    return raw.withColumn("order_value", F.col("order_value").try_cast("decimal(12,2)"))
+
+
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Typed orders in snapshot column order, without ``bad_dates``."""
     return ingest_shop_orders(raw).select(*ORDER_COLUMNS)
@@ -117,6 +125,14 @@ def read_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def fingerprint(orders: DataFrame) -> tuple:
+    """Row count and a sum of row hashes: equal for equal rows in any order."""
+    # NULL and empty text hash alike next to other columns, so NULLs are hashed as flags too.
+    values = [F.col(c) for c in ORDER_COLUMNS]
+    row_hash = F.xxhash64(*values, *[v.isNull() for v in values])
+    return tuple(orders.agg(F.count(F.lit(1)), F.sum(row_hash.cast("decimal(20,0)"))).first())
+
+
 # DuckDB form of the export date rules, for checking the Spark parser: {c} is
 # the column.  Same layouts, same strictness (a real day or NULL).
 _TIME_SQL = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterdesk.sources.raw_csv import read_numbered_csv
+
 PRODUCT_COLUMNS = [
     "row_pos",
     "product_id",
@@ -42,6 +44,16 @@ def ingest_products(raw: DataFrame) -> DataFrame:
     return raw.withColumn("category_key", category_key()).select(*PRODUCT_COLUMNS)
 
 
+AMOUNTS = ("price", "net_discounted_price", "r_price", "r_net_discounted_price")
+
+
+def read_raw_products(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV catalogue, numbered in file order, with exact amounts."""
+    columns = [c for c in PRODUCT_COLUMNS if c not in ("row_pos", "category_key")]
+    raw = read_numbered_csv(spark, path, columns)
+    return raw.withColumns({c: F.col(c).try_cast("decimal(12,2)") for c in AMOUNTS})
+
+
 INGEST_PRODUCTS_SQL = """
 SELECT row_pos, product_id, product_name, category, lower(category) AS category_key, details,
   price, net_discounted_price, offer, tag, new_tag, r_product_id, r_product_name, r_details,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from counterdesk.operators import dialog, intents
+from counterdesk.operators import dialog, dialog_reports, intents
 from counterdesk.plans import dialog_jobs
 from counterdesk.sources.orders import typed_orders
 from counterdesk.sources.tables import SCHEMAS
@@ -154,12 +156,56 @@ def test_rendered_reply_content(spark, sf0001):
     cats = rendered.where(F.col("reply_code") == "category").collect()
     assert cats and all(r.link.startswith("/shop/") and " " not in r.link for r in cats)
     assert all(len(r.items or []) <= 5 for r in cats)
-    from counterdesk.plans import order_jobs
-
-    lists = {r.user_id: r.order_ids for r in order_jobs.user_order_list(spark, sf0001).collect()}
     prompts = rendered.where(F.col("reply_code") == "list_orders").collect()
-    assert prompts and all(r.text.startswith("Your orders: ") for r in prompts)
-    assert all(lists.get(r.user_id, "") in r.text for r in prompts)
+    assert prompts and all(r.link == f"/orders/{r.user_id}" for r in prompts)
+    priced = [r for r in cats if "Prices there: " in r.text]
+    assert priced and any("Offers there: " in r.text for r in cats)
+    for r in priced:
+        low, high = re.search(r"Prices there: ([0-9.,]+) to ([0-9.,]+)\.(?: |$)", r.text).groups()
+        assert all(Decimal(low.replace(",", "")) <= i.net_discounted_price <= Decimal(high.replace(",", ""))
+                   for i in r.items or [] if i.net_discounted_price is not None)
+    refused = rendered.where("reply_code = 'cannot_cancel'").collect()
+    assert refused and all(re.match(r"Order \S+ \(.+\) is past cancelling", r.text) for r in refused)
+
+
+def test_prompt_dropoffs(spark):
+    replies = spark.createDataFrame(
+        [(1, "a", 0, "list_orders", "order_id"), (2, "a", 1, "invalid_order_id", "order_id"),
+         (3, "a", 2, "list_orders", "order_id"), (4, "b", 0, "list_orders", "order_id"),
+         (5, "b", 1, "ask_cancel_reason", "reason"), (6, "b", 2, "cancel_recorded", None),
+         (7, "b", 3, "list_orders", "order_id"), (8, "b", 4, "exited", None)],
+        "message_id BIGINT, session_id STRING, seq INT, reply_code STRING, pending STRING",
+    ).withColumn("ts", F.timestamp_seconds("seq"))
+    got = {tuple(r) for r in dialog_reports.prompt_dropoffs(replies).collect()}
+    assert got == {("list_orders", 3, 1, 1), ("ask_cancel_reason", 1, 0, 0)}
+
+
+def test_phrases_to_label(spark):
+    # Chat turns made up for the test.
+    texts = [("Gift  CARD?", None), ("gift card?", None), ("y", None), ("Hello", None), ("123", None), ("gift card?", "x")]
+    msgs = spark.createDataFrame(
+        [(i, "s", f"U{i % 2}", i, t, b) for i, (t, b) in enumerate(texts)],
+        "message_id BIGINT, session_id STRING, user_id STRING, seq INT, text STRING, button_intent STRING",
+    ).withColumn("ts", F.timestamp_seconds("seq"))
+    replies = msgs.select("message_id", F.lit("fallback").alias("reply_code"))
+    labelled = spark.createDataFrame([("HELLO ", "greeting"), ("gift card?", None)], "text STRING, label STRING")
+    patterns = spark.createDataFrame([(["bye"],)], "patterns ARRAY<STRING>")
+    got = dialog_reports.phrases_to_label(replies, msgs, labelled, patterns).drop("first_ts", "last_ts").collect()
+    assert [tuple(r) for r in got] == [("gift card?", 2, 1, 2)]
+
+
+def test_message_times_survive_clock_changes(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        inputs = spark.createDataFrame([(1, "s", "U1", 0, "hi")],
+                                       "message_id BIGINT, session_id STRING, user_id STRING, seq INT, text STRING")
+        inputs = inputs.withColumn("ts", F.timestamp_seconds(F.lit(1793511000))).withColumn("valid", F.lit(False))
+        inputs = inputs.select(*[c if c in inputs.columns else F.lit(None).cast("string").alias(c)
+                                 for c in dialog.INPUT_COLUMNS])
+        assert dialog.replay_sessions(inputs).select(F.unix_seconds("ts")).first()[0] == 1793511000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
 
 def test_customer_scope_shares_order_changes(spark):
