@@ -93,8 +93,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("covered"))
     rewritten = _let(lines, lambda x: F.array_join(F.transform(kept, lambda i: F.get(x, i)), "\n"))
     text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(rewritten)
+    # The covered lines grow with the corpus, so they are never broadcast.
     return rows.join(
-        materialize(covered, "covered-lines"),
+        materialize(covered, "covered-lines").hint("merge"),
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
         "left",
     ).select(
