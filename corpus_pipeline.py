@@ -6,7 +6,7 @@ every stage's result as Parquet and reads it back as the next one's input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterdesk.llm.benchmark_decontamination import find_leaks
@@ -17,6 +17,15 @@ from counterdesk.llm.source_mixing import mix_sources, with_size_and_quality
 from counterdesk.session import materialize
 
 
+def _row_key() -> Column:
+    """Tells documents apart by id and text, those without an id last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_key"))
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("document"), _row_key().alias("key"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     rows = docs.select(F.struct("*").alias("document"), "text")
@@ -46,10 +55,23 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Decide how often the corpus takes each document; ``copies`` is 0 for those left out."""
-    mixed = mix_sources(with_size_and_quality(docs))
-    copies = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    return mixed.withColumn("copies", copies)
+    """Keep the documents that the mix takes; ``copies`` says how often it takes each.
+
+    Rows that repeat both doc_id and text become one row with all their copies.
+    """
+    docs = docs.drop("copies")
+    mixed = mix_sources(with_size_and_quality(docs.select(_row_key().alias("doc_id"), "source", "text")))
+    copies = (
+        mixed.where("taken > 0")
+        .groupBy(F.col("doc_id").alias("taken_key"))
+        .agg(F.sum(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+    )
+    return (
+        _with_key(docs)
+        .join(copies, F.col("key") == F.col("taken_key"))
+        .dropDuplicates(["key"])
+        .select("document.*", "copies")
+    )
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from counterdesk.llm.source_mixing import with_size_and_quality
 from counterdesk.session import new_table_path
 
 
@@ -8,7 +9,18 @@ def test_all_stages(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet")
     result = corpus_pipeline.run(spark, sf001)
     assert 0.6 * documents.count() < result.count() < documents.count()
-    assert result.selectExpr("sum(copies * size) = sum(taken)").first()[0]
+    assert result.columns == [*documents.columns, "copies"]
+    assert result.where("text is null or copies is null or copies < 1").isEmpty()
+
+
+def test_mix_returns_the_taken_documents(spark, sf001):
+    documents = spark.read.parquet(f"{sf001}/documents.parquet")
+    mixed = corpus_pipeline.mix_to_target_weights(spark, documents, sf001)
+    assert mixed.drop("copies").exceptAll(documents).isEmpty()
+    assert 0 < mixed.count() < documents.count()
+    words = with_size_and_quality(documents).selectExpr("sum(size)").first()[0]
+    taken = with_size_and_quality(mixed).selectExpr("sum(copies * size)").first()[0]
+    assert abs(taken - words) < 0.02 * words
 
 
 def test_stages_take_odd_and_empty_tables(spark, sf001, odd_documents, no_documents):
