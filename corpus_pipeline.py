@@ -41,17 +41,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Documents without an id stay unless they resemble one that has an id.
+    A document without an id is kept only if no other of its group has one.
     """
-    firsts = jaccard_components(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first_id"))
-    return docs.join(firsts.distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    groups = jaccard_components(docs.select(_row_key().alias("doc_id"), "text"))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_key")).distinct()
+    kept = _with_key(docs).join(firsts, F.col("key") == F.col("first_key"), "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain benchmark questions."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    leaked = leaks.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    keyed = docs.select(_row_key().alias("doc_id"), "text")
+    leaks = find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    leaked = leaks.select(F.col("doc_id").alias("leaked_key")).distinct()
+    return _with_key(docs).join(leaked, F.col("key") == F.col("leaked_key"), "left_anti").select("document.*")
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from counterdesk.llm.source_mixing import with_size_and_quality
 from counterdesk.session import new_table_path
@@ -30,3 +34,14 @@ def test_stages_take_odd_and_empty_tables(spark, sf001, odd_documents, no_docume
             assert kept.columns == table.columns
             kept.write.parquet(new_table_path(spark, "kept"))
         corpus_pipeline.STAGES[-1][1](spark, table, sf001).collect()
+
+
+def test_documents_without_an_id_are_told_apart(spark, sf001):
+    question = spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy(F.length("text").desc()).first()["text"]
+    one, other, third = (" ".join(f"{name}{i}" for i in range(40)) for name in ("a", "b", "c"))
+    rows = [(None, question), (None, one), (None, other), (None, other), (1, one), (2, third), (2, third), (2, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, documents, sf001).collect()
+    assert Counter(map(tuple, clean)) == Counter(rows[1:])
+    distinct = corpus_pipeline.keep_one_of_each_group(spark, documents, sf001).collect()
+    assert Counter(map(tuple, distinct)) == Counter([(None, question), (None, other), (1, one), (2, third), (2, None)])
