@@ -42,5 +42,33 @@ def test_passage_within_other_lines(spark):
     }
 
 
+def test_long_passage_within_one_line(spark):
+    def sentence(name: str, words: int) -> str:
+        return " ".join([f"{name.capitalize()}word", *(f"{name}{i}" for i in range(words - 2)), f"{name}last."])
+
+    passage = " ".join(sentence(name, 15) for name in "abcd")
+    unbroken = sentence("long", 60)
+    halves = f"{sentence('left', 30)} {sentence('right', 30)}"
+    rows = [
+        (1, f"first\n{passage}\n{unbroken}\n{halves}\nend"),
+        (2, f"other\n{passage}\nneighbours"),
+        (3, f"Words before it. {passage} Words after it.\nmore"),
+        (4, f"on top\n{unbroken}\nbelow"),
+        (5, f"over\n\n{halves}\nunder"),
+        (6, f"A. B. Smith and J. K. L. Jones met. {sentence('new', 50)}"),
+        (7, f"A. B. Smith and J. K. L. Jones left. {sentence('old', 50)}"),
+    ]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == {
+        1: rows[0][1],
+        2: "other\nneighbours",
+        3: "Words before it. Words after it.\nmore",
+        4: "on top\nbelow",
+        5: "over\n\nunder",
+        6: rows[5][1],
+        7: rows[6][1],
+    }
+
+
 def test_empty_table(no_documents):
     assert remove_repeated_lines(no_documents).collect() == []
