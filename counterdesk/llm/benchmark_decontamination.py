@@ -9,7 +9,7 @@ value by one other value throughout, while texts that only share a form do not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from counterdesk.session import materialize
@@ -68,16 +68,56 @@ def _window_hashes(text: Column) -> Column:
     return _let(words, lambda one: _let(_joined(one, 1), lambda two: _let(_joined(two, 2), lambda four: _joined(four, 4))))
 
 
+def _runs(words: Column, length: int) -> Column:
+    """Hashes of all runs of so many words."""
+
+    def runs(known: Column) -> Column:
+        starts = F.slice(known, 1, F.greatest(F.size(known) - length + 1, F.lit(0)))
+        return F.transform(starts, lambda _, k: F.xxhash64(F.slice(known, k + 1, length)))
+
+    return _let(words, runs)
+
+
+def _placed_windows(text: Column, short: list[int]) -> Column:
+    """Generate (position, hash) of a document's windows, with those that items of the short lengths have."""
+    if not short:
+        return F.posexplode(_window_hashes(text)).alias("position", "hash")
+    exact = [_runs(_words(F.lower(text)), n) for n in short]
+    alike = [_runs(_words(template(text)), n) for n in short if n >= LITERAL_WORDS]
+    placed = [
+        F.transform(hashes, lambda x, i: F.struct(i.alias("position"), x.alias("hash")))
+        for hashes in (_window_hashes(text), *exact, *alike)
+    ]
+    return F.inline(F.concat(*placed)).alias("position", "hash")
+
+
+def _item_windows(text: Column) -> Column:
+    """Hashes of an item's windows; a short item is one window.
+
+    A short item with few ordinary words has to occur as it is written.
+    """
+    words = _words(template(text))
+    literal = F.size(F.filter(words, lambda w: ~w.rlike(SLOT)))
+    whole = F.xxhash64(F.when(literal >= LITERAL_WORDS, words).otherwise(_words(F.lower(text))))
+    return F.when(F.size(words).between(1, WINDOW_WORDS - 1), F.array(whole)).otherwise(_window_hashes(text))
+
+
+def _short_lengths(benchmark: DataFrame) -> list[int]:
+    """The numbers of words, below a window's, that items have."""
+    lengths = benchmark.where("item_id is not null").select(F.size(_words(F.col("text"))).alias("n"))
+    return sorted(row.n for row in lengths.where(F.col("n").between(1, WINDOW_WORDS - 1)).distinct().collect())
+
+
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     """(item_id, hash, item_position, n_windows) of the items' telling windows.
 
     Windows made mostly of placeholders are left out unless an item has no
-    others.  Items with fewer words than a window have none.
+    others.  An item with fewer words than a window is one window.
     """
     rows = benchmark.where("item_id is not null and text is not null").select(
         "item_id",
         _words(template(F.col("text"))).alias("words"),
-        F.posexplode(_window_hashes(F.col("text"))).alias("item_position", "hash"),
+        F.posexplode(_item_windows(F.col("text"))).alias("item_position", "hash"),
     )
     slots = F.size(F.filter(F.slice("words", F.col("item_position") + 1, WINDOW_WORDS), lambda w: w.rlike(SLOT)))
     rows = rows.select("item_id", "hash", "item_position", (WINDOW_WORDS - slots >= LITERAL_WORDS).alias("telling"))
@@ -110,13 +150,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.  Returns one row per document and item: doc_id,
     item_id, share (of the item's windows that the document has) and
     consistency (of placeholder values that map to a single value; 1 without
-    placeholders).  Null and empty texts match nothing, rows that repeat both
+    placeholders).  If a document has an item several times, its most
+    consistent occurrence counts.  Null and empty texts match nothing, rows that repeat both
     doc_id and text give one result, and an empty benchmark gives an empty one.
     """
     windows = materialize(benchmark_windows(benchmark), "benchmark-windows")
+    short = _short_lengths(benchmark)
     keyed = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     suspects = materialize(
-        keyed.select("doc_id", "text_key", F.explode(_window_hashes(F.col("text"))).alias("hash"))
+        keyed.select("doc_id", "text_key", _placed_windows(F.col("text"), short))
         .join(_small(windows.select("hash", "item_id", "n_windows").distinct()), "hash")
         .groupBy("doc_id", "text_key", "item_id", "n_windows")
         .agg(F.count_distinct("hash").alias("found"))
@@ -126,7 +168,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     return (
         suspects.join(
-            _consistency(keyed, benchmark, windows, suspects).withColumnRenamed("doc_id", "id"),
+            _consistency(keyed, benchmark, windows, suspects, short).withColumnRenamed("doc_id", "id"),
             F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")) & (F.col("item_id") == F.col("item")),
             "left",
         )
@@ -135,16 +177,23 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _consistency(keyed: DataFrame, benchmark: DataFrame, windows: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Share of each suspect's placeholder values that are replaced by one value throughout."""
+def _consistency(
+    keyed: DataFrame, benchmark: DataFrame, windows: DataFrame, suspects: DataFrame, short: list[int]
+) -> DataFrame:
+    """Share of each suspect's placeholder values that are replaced by one value throughout.
+
+    It is taken over each occurrence that has enough of the item's windows in
+    line, and over the whole document, as a longer name moves the words after
+    it; the highest share counts.
+    """
     wanted = suspects.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.col("item_id").alias("item"))
     texts = keyed.join(
         _small(wanted.select("id", "key").distinct()),
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")),
         "left_semi",
     ).dropDuplicates(["doc_id", "text_key"])
-    doc_windows = texts.select(
-        "doc_id", "text_key", F.posexplode(_window_hashes(F.col("text"))).alias("doc_position", "hash")
+    doc_windows = texts.select("doc_id", "text_key", _placed_windows(F.col("text"), short)).withColumnRenamed(
+        "position", "doc_position"
     )
     doc_words = texts.select(
         F.col("doc_id").alias("word_id"),
@@ -157,6 +206,7 @@ def _consistency(keyed: DataFrame, benchmark: DataFrame, windows: DataFrame, sus
         .select("slot_item", "slot_at", "word.kind", "word.asked")
         .where(F.col("kind").rlike(SLOT))
     )
+    occurrence = Window.partitionBy("doc_id", "text_key", "item_id", "offset")
     matched = (
         doc_windows.join(windows, "hash")
         .join(
@@ -166,14 +216,18 @@ def _consistency(keyed: DataFrame, benchmark: DataFrame, windows: DataFrame, sus
             & (F.col("item_id") == F.col("item")),
             "left_semi",
         )
+        .withColumn("offset", F.col("doc_position") - F.col("item_position"))
+        .withColumn("in_line", F.size(F.collect_set("hash").over(occurrence)) >= LEAST_SHARE * F.col("n_windows"))
         .join(
             slots,
             (F.col("item_id") == F.col("slot_item"))
             & F.col("slot_at").between(F.col("item_position"), F.col("item_position") + WINDOW_WORDS - 1),
         )
         .withColumn("at", F.col("doc_position") + F.col("slot_at") - F.col("item_position"))
-        .select("doc_id", "text_key", "item_id", "kind", "asked", "at")
+        .select("doc_id", "text_key", "item_id", "kind", "asked", "at", "offset", "in_line")
         .distinct()
+        # Null stands for the whole document.
+        .withColumn("part", F.explode(F.array(F.lit(None), F.when(F.col("in_line"), F.col("offset")))))
     )
     return (
         matched.join(
@@ -182,10 +236,12 @@ def _consistency(keyed: DataFrame, benchmark: DataFrame, windows: DataFrame, sus
             & (F.col("text_key") == F.col("word_key"))
             & (F.col("at") == F.col("word_at")),
         )
-        .groupBy("doc_id", F.col("text_key").alias("key"), F.col("item_id").alias("item"), "kind", "asked")
+        .groupBy("doc_id", F.col("text_key").alias("key"), F.col("item_id").alias("item"), "part", "kind", "asked")
         .agg(F.count_distinct("given").alias("values"))
-        .groupBy("doc_id", "key", "item")
+        .groupBy("doc_id", "key", "item", "part")
         .agg(F.avg((F.col("values") == 1).cast("int")).alias("consistency"))
+        .groupBy("doc_id", "key", "item")
+        .agg(F.max("consistency").alias("consistency"))
     )
 
 
