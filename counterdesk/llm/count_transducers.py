@@ -16,9 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return (high.astype(np.uint64) << np.uint64(32)) | low
+
+
 def _ranks(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Ranks of pairs of 32-bit numbers."""
-    return np.unique((high << np.uint64(32)) | low, return_inverse=True)[1].astype(np.uint64)
+    return np.unique(_paired(high, low), return_inverse=True)[1].astype(np.uint32)
 
 
 def _beginnings(paths: np.ndarray) -> np.ndarray:
@@ -44,10 +48,10 @@ class CountTransducer:
         """
         encoded = words.dictionary_encode()
         order = pc.sort_indices(encoded.dictionary)
-        rank = np.empty(len(order), np.uint64)
-        rank[order.to_numpy()] = np.arange(len(order), dtype=np.uint64)
+        rank = np.empty(len(order), np.uint32)
+        rank[order.to_numpy()] = np.arange(len(order), dtype=np.uint32)
         paths = rank[encoded.indices.to_numpy()][paths]
-        key = (_ranks(paths[0], _ranks(paths[1], paths[2])) << np.uint64(32)) | _ranks(paths[3], paths[4])
+        key = _paired(_ranks(paths[0], _ranks(paths[1], paths[2])), _ranks(paths[3], paths[4]))
         sequence = np.argsort(key)
         key = key[sequence]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
@@ -57,7 +61,7 @@ class CountTransducer:
     @staticmethod
     def union(parts: Sequence[CountTransducer]) -> CountTransducer:
         """One transducer with the summed weights of all."""
-        starts = np.cumsum([0, *(len(p.words) for p in parts[:-1])]).astype(np.uint64)
+        starts = np.cumsum([0, *(len(p.words) for p in parts[:-1])]).astype(np.uint32)
         paths = np.concatenate([p.paths + start for p, start in zip(parts, starts, strict=True)], axis=1)
         words = pa.concat_arrays([p.words for p in parts])
         return CountTransducer.build(words, paths, np.concatenate([p.weights for p in parts], axis=1))
@@ -67,7 +71,7 @@ class CountTransducer:
         paths = self.paths[:, start:end]
         used, places = np.unique(paths, return_inverse=True)
         return CountTransducer(
-            self.words.take(pa.array(used)), places.reshape(paths.shape).astype(np.uint64), self.weights[:, start:end]
+            self.words.take(pa.array(used)), places.reshape(paths.shape).astype(np.uint32), self.weights[:, start:end]
         )
 
     def arcs(self) -> dict[str, pa.Array]:
@@ -92,7 +96,7 @@ class CountTransducer:
         paths: list[np.ndarray] = []
         for label, fan in zip(labels.values, fans.values, strict=True):
             fan = fan.values.to_numpy()
-            paths = [np.repeat(p, fan) for p in paths] + [label.values.to_numpy().astype(np.uint64)]
+            paths = [np.repeat(p, fan) for p in paths] + [label.values.to_numpy().astype(np.uint32)]
         return CountTransducer(words.values.cast(pa.string()), np.array(paths), weights.values.to_numpy()[None, :])
 
     def counts(self, depth: int, least: int) -> tuple[np.ndarray, np.ndarray]:

@@ -40,16 +40,18 @@ REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BLANK = re.compile(r"\s")
+_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, max(NGRAM_SIZES), dtype=np.uint64) | np.uint64(1)
 
 
-def token_blocks(text: str | None) -> Iterator[Counter]:
-    """Counts of a text's lower-case tokens between blanks, block by block."""
-    text, start = text or "", 0
+def token_counts(text: str | None) -> Counter:
+    """Counts of a text's lower-case tokens between blanks."""
+    text, start, counts = text or "", 0, Counter()
     while start < len(text):
         blank = _BLANK.search(text, start + BLOCK_CHARS)
         end = blank.start() if blank else len(text)
-        yield Counter(text[start:end].lower().split())
+        counts.update(text[start:end].lower().split())
         start = end
+    return counts
 
 
 def words_of(token: str) -> list[str]:
@@ -60,59 +62,95 @@ def words_of(token: str) -> list[str]:
     return [w for w in _WORD.findall(token) if any(map(str.isalpha, w))]
 
 
-def ngrams(word: str, size: int) -> list[str]:
-    """Character n-grams of a word between two blanks; single characters leave the blanks out."""
-    padded = f" {word} " if size > 1 else word
-    return [padded[i : i + size] for i in range(len(padded) - size + 1)]
+def ngram_keys(words: list[str], size: int) -> tuple[np.ndarray, np.ndarray, str, np.ndarray]:
+    """Keys of all character n-grams of the words, and the word that each lies in.
+
+    Words stand between two blanks, which belong to their n-grams except at size
+    1.  Also returned are the joined words and each n-gram's place there.
+    """
+    text = f" {' '.join(words)} "
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    blank = codes == ord(" ")
+    count = max(len(codes) - size + 1, 0)
+    keys = sum((codes[k : k + count] * _FACTORS[k] for k in range(size)), np.zeros(count, np.uint64))
+    word = np.cumsum(blank)[:count] - 1
+    inside = word < len(words)
+    for k in range(1, size - 1) if size > 1 else (0,):
+        inside &= ~blank[k : k + count]
+    at = np.flatnonzero(inside)
+    return keys[at], word[at], text, at
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words (size 0) and of n-grams by size."""
+    """Log frequencies per language: rows of words by name, and of n-grams by size and key."""
 
     languages: list[str]
-    entries: dict[int, dict[str, int]]
+    words: dict[str, int]
+    ngrams: dict[int, tuple[np.ndarray, np.ndarray]]
     frequencies: np.ndarray
     _places: dict[str, int] = field(default_factory=dict, repr=False)
     _sums: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)), repr=False)
 
-    def word_frequencies(self, word: str) -> np.ndarray:
-        """Log frequency of a known word, or the mean over its longest known n-grams."""
-        row = self.entries[0].get(word)
-        if row is not None:
-            return self.frequencies[row]
+    def backed_off(self, words: list[str]) -> np.ndarray:
+        """Each word's mean log frequency over its longest known n-grams; zeros without any."""
+        result, left = np.zeros((len(words), len(self.languages)), np.float32), np.arange(len(words))
         for size in NGRAM_SIZES:
-            known = self.entries[size]
-            found = [known[g] for g in ngrams(word, size) if g in known]
-            if found:
-                return self.frequencies[found].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def _rows(self, tokens: Counter) -> np.ndarray:
-        """Rows of ``_sums`` that hold the tokens' summed word frequencies; 0 for tokens without a letter."""
+            known, rows = self.ngrams[size]
+            if not len(left) or not len(known):
+                continue
+            keys, word, *_ = ngram_keys([words[i] for i in left], size)
+            place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            found = known[place] == keys
+            word, row = word[found], rows[place[found]]
+            number = np.bincount(word, minlength=len(left))
+            there = number > 0
+            for language in range(len(self.languages)):
+                summed = np.bincount(word, weights=self.frequencies[row, language], minlength=len(left))
+                result[left[there], language] = summed[there] / number[there]
+            left = left[~there]
+        return result
+
+    def word_frequencies(self, words: list[str]) -> np.ndarray:
+        """Log frequencies of known words, and of the n-grams of unknown ones."""
+        rows = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
+        result = self.frequencies[rows] if len(self.frequencies) else np.zeros((len(words), len(self.languages)))
+        unknown = np.flatnonzero(rows < 0)
+        result[unknown] = self.backed_off([words[i] for i in unknown])
+        return result
+
+    def _remember(self, texts: list[Counter]) -> None:
+        """Make rows of ``_sums`` hold the word frequencies of all tokens; row 0 is for those without a letter."""
         places = self._places
-        if len(places) + len(tokens) >= len(self._sums):
+        new = list({token for tokens in texts for token in tokens if token not in places})
+        if len(places) + len(new) >= len(self._sums):
             places.clear()
-            self._sums = np.zeros((max(REMEMBERED, 2 * len(tokens)), len(self.languages)), np.float32)
-        for token in tokens:
-            if token not in places:
-                words = words_of(token)
-                places[token] = place = len(places) + 1 if words else 0
-                if words:
-                    self._sums[place] = sum(map(self.word_frequencies, words))
-        return np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and score; undetermined with score 0 if the text has no letter or nothing was learned."""
-        total, letters = np.zeros(len(self.languages)), False
-        for tokens in token_blocks(text) if self.languages else ():
-            rows = self._rows(tokens)
-            letters = letters or bool(rows.any())
-            total += np.fromiter(tokens.values(), np.float64, len(tokens)) @ self._sums[rows]
-        if not letters:
-            return UNDETERMINED, 0.0
-        best = int(np.argmax(total))
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+            new = list({token for tokens in texts for token in tokens})
+            self._sums = np.zeros((max(REMEMBERED, len(new)) + 1, len(self.languages)), np.float32)
+        words = [words_of(token) for token in new]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        rows = np.where(sizes > 0, len(places) + 1 + np.arange(len(new)), 0)
+        found = self.word_frequencies([word for part in words for word in part])
+        np.add.at(self._sums, np.repeat(rows, sizes), found)
+        places.update(zip(new, rows.tolist(), strict=True))
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Languages and scores; undetermined with score 0 without a letter or if nothing was learned."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        counted = [token_counts(text) for text in texts]
+        self._remember(counted)
+        found, scores = [], np.zeros(len(texts))
+        for i, tokens in enumerate(counted):
+            rows = np.fromiter(map(self._places.__getitem__, tokens), np.int64, len(tokens))
+            if not rows.any():
+                found.append(UNDETERMINED)
+                continue
+            total = np.fromiter(tokens.values(), np.float64, len(tokens)) @ self._sums[rows]
+            best = int(np.argmax(total))
+            found.append(self.languages[best])
+            scores[i] = 1 / np.exp(total - total[best]).sum()
+        return found, scores
 
 
 def _counts(size: int, lang: str, entries: list[str], counts: list[int] | np.ndarray) -> pa.RecordBatch:
@@ -127,8 +165,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens: dict[str, Counter] = defaultdict(Counter)
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-            for block in token_blocks(text.as_py()):
-                tokens[lang].update(block)
+            tokens[lang].update(token_counts(text.as_py()))
         for lang, found in tokens.items():
             words: Counter = Counter()
             for token, count in found.items():
@@ -139,22 +176,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_ngrams(words: list[str], counts: np.ndarray) -> Iterator[tuple[int, list[str], np.ndarray]]:
     """Size, distinct n-grams and their numbers of occurrences in words that occur ``counts`` times."""
-    text = f" {' '.join(words)} "
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-    blank = codes == ord(" ")
-    word = np.cumsum(blank) - 1
-    names, within = codes, ~blank
-    for size in range(1, max(NGRAM_SIZES) + 1):
-        if size > 1:
-            names = np.unique((names[:-1] << 21) | codes[size - 1 :], return_inverse=True)[1]
-            # The first and last character may be blanks, those between them may not.
-            within = np.ones(len(names), bool)
-            for inner in range(1, size - 1):
-                within &= ~blank[inner : inner + len(names)]
-            within[word[: len(names)] >= len(words)] = False
-        at = np.flatnonzero(within)
-        _, first, entry = np.unique(names[at], return_index=True, return_inverse=True)
-        occurrences = np.bincount(entry, weights=counts[word[at]]).astype(np.int64)
+    for size in NGRAM_SIZES:
+        keys, word, text, at = ngram_keys(words, size)
+        _, first, entry = np.unique(keys, return_index=True, return_inverse=True)
+        occurrences = np.bincount(entry, weights=counts[word]).astype(np.int64)
         yield size, [text[i : i + size] for i in at[first]], occurrences
 
 
@@ -191,18 +216,21 @@ def train(documents: DataFrame, entries_per_language: int = ENTRIES_PER_LANGUAGE
     total = np.ones((max(NGRAM_SIZES) + 1, len(languages)))
     for r in totals:
         total[r.size, column[r.lang]] += r.total
-    entries: dict[int, dict[str, int]] = {size: {} for size in (0, *NGRAM_SIZES)}
-    sizes, names = kept["size"].to_pylist(), kept["entry"].to_pylist()
-    rows = np.empty(len(sizes), np.int64)
-    count = 0
-    for i, (size, entry) in enumerate(zip(sizes, names, strict=True)):
-        rows[i] = entries[size].setdefault(entry, count)
-        count += rows[i] == count
-    seen = np.full((count, len(languages)), UNSEEN)
-    seen[rows, [column[lang] for lang in kept["lang"].to_pylist()]] = kept["count"].to_numpy()
-    size_of = np.zeros(count, np.int64)
-    size_of[rows] = sizes
-    return LanguageModel(languages, entries, np.log(seen / total[size_of]).astype(np.float32))
+    rows = kept.select(["size", "entry"]).group_by(["size", "entry"]).aggregate([])
+    sizes, entries = rows["size"].to_numpy(), rows["entry"].to_pylist()
+    row_of = {pair: i for i, pair in enumerate(zip(sizes.tolist(), entries, strict=True))}
+    seen = np.full((len(entries), len(languages)), UNSEEN)
+    for size, entry, lang, count in zip(*(kept[c].to_pylist() for c in ("size", "entry", "lang", "count")), strict=True):
+        seen[row_of[size, entry], column[lang]] = count
+    grams = {}
+    for size in NGRAM_SIZES:
+        at = np.flatnonzero(sizes == size)
+        codes = np.frombuffer("".join(entries[i] for i in at).encode("utf-32-le", "surrogatepass"), np.uint32)
+        keys = codes.reshape(-1, size).astype(np.uint64) @ _FACTORS[:size]
+        order = np.argsort(keys)
+        grams[size] = keys[order], at[order]
+    words = {entries[i]: int(i) for i in np.flatnonzero(sizes == 0)}
+    return LanguageModel(languages, words, grams, np.log(seen / total[sizes]).astype(np.float32))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -216,12 +244,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = [model.predict(text.as_py()) for text in part["text"]]
+                languages, scores = model.predict(part["text"].to_pylist())
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
-                        "lang_pred": pa.array([lang for lang, _ in found], pa.string()),
-                        "score": pa.array([score for _, score in found], pa.float64()),
+                        "lang_pred": pa.array(languages, pa.string()),
+                        "score": scores,
                     }
                 )
 

@@ -27,7 +27,7 @@ from counterdesk.session import materialize
 
 LONGEST = 4
 #: Bytes of text that one range of word runs, and one transducer of a task, stand for.
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 8 << 20
 #: Documents that the cuts between ranges are estimated from; they change how even ranges are, not results.
 SAMPLED_DOCUMENTS = 2_000
 #: Cuts of one part's lookups, so that no task holds all phrases with a very frequent word.
@@ -71,8 +71,8 @@ def word_runs(texts: pa.Array, languages: pa.Array) -> CountTransducer:
 
     breaks = np.add.reduceat(kind == _BREAK, starts, dtype=np.int64) if count else np.zeros(0, np.int64)
     piece = np.cumsum(breaks) - breaks + document
-    symbol = names.indices.to_numpy().astype(np.uint64) + np.uint64(1)
-    paths = np.zeros((LONGEST + 1, count), np.uint64)
+    symbol = names.indices.to_numpy().astype(np.uint32) + np.uint32(1)
+    paths = np.zeros((LONGEST + 1, count), np.uint32)
     paths[0] = tongues.indices.to_numpy()[document] + 1 + len(names.dictionary)
     for k in range(min(LONGEST, count)):
         same = piece[k:] == piece[: count - k]
@@ -93,7 +93,7 @@ def _by_bytes(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
 
 def _sampled_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in _by_bytes(batch, RANGE_BYTES):
+        for part in _by_bytes(batch, RANGE_BYTES // 4):
             runs = word_runs(part["text"], part["lang"])
             chosen = runs.paths[:, :: max(1, len(runs.weights[0]) // 5_000)]
             path = [runs.words.take(pa.array(level)) for level in chosen]
@@ -113,7 +113,7 @@ def range_cuts(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> CountTra
         return None
     cuts = runs.take(pa.array(np.unique(np.arange(1, ranges) * runs.num_rows // ranges)))
     words = pa.concat_arrays([column.combine_chunks() for column in cuts.columns])
-    paths = np.arange(len(words), dtype=np.uint64).reshape(LONGEST + 1, -1)
+    paths = np.arange(len(words), dtype=np.uint32).reshape(LONGEST + 1, -1)
     return CountTransducer.build(words, paths, np.zeros((1, paths.shape[1]), np.int64))
 
 
@@ -121,28 +121,28 @@ _ARCS = "range int, words array<string>, labels array<array<int>>, fans array<ar
 
 
 def _sharded(cuts: CountTransducer | None, range_bytes: int):
-    def pieces(runs: CountTransducer) -> Iterator[pa.RecordBatch]:
-        marked = [CountTransducer(runs.words, runs.paths, np.vstack([runs.weights, 0 * runs.weights]))]
+    def pieces(grown: list[CountTransducer]) -> Iterator[pa.RecordBatch]:
+        marked = [CountTransducer(r.words, r.paths, np.vstack([r.weights, 0 * r.weights])) for r in grown]
         if cuts is not None:
             marked.append(CountTransducer(cuts.words, cuts.paths, np.vstack([cuts.weights, cuts.weights + 1])))
         runs = CountTransducer.union(marked)
-        place = np.cumsum(runs.weights[1])[runs.weights[0] > 0]
-        runs = CountTransducer(runs.words, runs.paths[:, runs.weights[0] > 0], runs.weights[:1, runs.weights[0] > 0])
+        place, counted = np.cumsum(runs.weights[1]), runs.weights[0] > 0
+        runs, place = CountTransducer(runs.words, runs.paths[:, counted], runs.weights[:1, counted]), place[counted]
         edges = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
         for start, end in zip(edges, [*edges[1:], len(place)], strict=True):
             yield pa.record_batch({"range": pa.array([place[start]], pa.int32()), **runs.part(start, end).arcs()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grown: CountTransducer | None = None
+        grown, size = [], 0
         for batch in batches:
-            for part in _by_bytes(batch, range_bytes):
-                runs = word_runs(part["text"], part["lang"])
-                grown = runs if grown is None else CountTransducer.union([grown, runs])
-                # A run of words takes about eight bytes of text.
-                if grown.paths.shape[1] > range_bytes // 8:
+            for part in _by_bytes(batch, range_bytes // 4):
+                grown.append(word_runs(part["text"], part["lang"]))
+                size += grown[-1].paths.shape[1]
+                # A run of words takes about six bytes of text.
+                if size > range_bytes // 6:
                     yield from pieces(grown)
-                    grown = None
-        if grown is not None and grown.paths.shape[1]:
+                    grown, size = [], 0
+        if size:
             yield from pieces(grown)
 
     return run
