@@ -8,10 +8,17 @@ shingle in some part; when that part is cut into three, at least two of the
 thirds are equal.  Each set therefore gets one signature for every part and
 every two of its thirds, and linked sets always share one.
 
+A signature that covers few shingles, or none, says little: unrelated sets share
+it.  The domain is therefore cut into some more parts than needed (``spare``), so
+linked sets agree in at least ``spare + 1`` of them, and each set leaves out its
+weakest signatures, from at most ``spare`` parts.  One shared signature is strong
+enough for both sets, so no link is lost.
+
 Sets that share a signature are candidates.  They are not expanded into all
-pairs: first every set meets only the smallest set of its bucket, the confirmed
-links are merged into components, and then only sets outside the component of
-their bucket's smallest set meet the others.  A parity sketch, whose distance
+pairs: every set first meets only the smallest set of its bucket, and the confirmed
+links are merged into components.  While that finds many links, the smallest set outside
+the first one's component becomes the next to meet the others.  Only sets that are
+still apart in the end meet each other.  A parity sketch, whose distance
 never exceeds the true distance of two sets, discards candidates inside the
 join; the survivors are confirmed on their full shingle sets.
 """
@@ -31,6 +38,10 @@ from counterdesk.llm.text_hashing import mix, shingle_sets, slices
 from counterdesk.session import materialize
 
 BAND_GROWTH = 1.4
+#: Parts beyond those needed, as a share of them.
+SPARE_PARTS = 0.15
+#: Another round of leaders follows one that adds more than this share of the known links.
+MANY_LINKS = 0.02
 SKETCH_WORDS = 16
 #: Largest number of document ids that is broadcast (a few tens of MB); more are joined by a shuffle.
 BROADCAST_IDS = 500_000
@@ -64,10 +75,15 @@ def signatures(shingle_set: np.ndarray, percent: int) -> np.ndarray:
         if size > high or not differ:
             continue
         parts = differ // 2 + 1
+        spare = int(np.ceil(SPARE_PARTS * parts)) if parts > 2 else 0
+        parts += spare
         cuts = np.append(np.searchsorted(shingle_set, _part_edges(3 * parts)), size)
+        covered = np.diff(cuts).reshape(parts, 3)
+        covered = covered.sum(axis=1)[:, None] - covered
+        strong = covered >= np.sort(covered.min(axis=1))[spare]
         thirds = np.diff(sums[cuts]).reshape(parts, 3)
         place = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + np.uint64(number << 40)
-        found.append(mix(thirds.sum(axis=1, dtype=np.uint64)[:, None] - thirds + mix(place)).ravel())
+        found.append(mix(thirds.sum(axis=1, dtype=np.uint64)[:, None] - thirds + mix(place))[strong])
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -211,32 +227,28 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int
     )
 
 
-def _crossing(buckets: DataFrame, sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs that share a bucket but are not yet in one component.
-
-    One side of every such pair is outside the component of the bucket's
-    leader, so a large bucket of linked copies is not paired with itself.
-    """
+def _apart(buckets: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows of buckets whose sets are in several components; ``main`` is the one of the smallest set."""
     main = labels.select(F.col("node").alias("leader"), F.col("label").alias("main"))
     rows = (
         buckets.join(labels, "node", "left")
         .join(main, "leader", "left")
         .select("signature", "node", F.coalesce("label", "node").alias("label"), F.coalesce("main", "leader").alias("main"))
     )
-    open_buckets = rows.where("label <> main").select("signature").distinct()
-    rows = materialize(
-        rows.join(open_buckets, "signature", "left_semi").join(sets.select("node", "size", "coarse"), "node"),
-        "open-buckets",
-    )
-    met = _prefixed(rows.where("label <> main"), "a").join(
-        _prefixed(rows, "b"),
+    next_leaders = rows.where("label <> main").groupBy("signature").agg(F.min("node").alias("next_leader"))
+    rows = rows.join(next_leaders, "signature").join(sets.select("node", "size", "coarse"), "node")
+    return materialize(rows, "open-buckets")
+
+
+def _met(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that are in different components and may link by their coarse sketches."""
+    met = _prefixed(left, "a").join(
+        _prefixed(right, "b"),
         (F.col("a_signature") == F.col("b_signature"))
         & (F.col("a_label") != F.col("b_label"))
         & _within(_coarse_distance("a_coarse", "b_coarse"), F.col("a_size") + F.col("b_size"), percent),
     )
-    return met.select(
-        F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")
-    ).distinct()
+    return met.select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
 
 
 def jaccard_components(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -280,7 +292,18 @@ def jaccard_components(documents: DataFrame, percent: int = 80, words: int = 5)
     star = buckets.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_confirmed(texts, star, sets, percent, words), "links")
     labels = connected_components(links)
-    crossing = _crossing(buckets, sets, labels, percent)
+    found = True
+    while found:
+        apart = _apart(buckets, sets, labels)
+        leaders = apart.where("node = next_leader")
+        more = materialize(_confirmed(texts, _met(leaders, apart, percent), sets, percent, words), "links")
+        before, added = links.count(), more.count()
+        if added:
+            links = links.union(more)
+            labels = connected_components(links)
+        found = added > MANY_LINKS * before
+    apart = _apart(buckets, sets, labels)
+    crossing = _met(apart.where("label <> main"), apart, percent)
     more = materialize(_confirmed(texts, crossing, sets, percent, words), "links")
     if not more.isEmpty():
         labels = connected_components(links.union(more))
