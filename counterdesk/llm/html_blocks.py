@@ -6,15 +6,20 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+#: The rest of a tag.  A quoted value may hold ">"; a tag that never ends takes all that follows, as in browsers.
+#: The possessive repeats keep damaged tags from being tried in many ways.
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    rf"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b{_ATTRIBUTES}(?:>|\Z)"
     r"(?P<inner>.*?)(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
+#: Elements nested deeper than this belong to the last level.
+DEEPEST = 500
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -75,7 +80,8 @@ def _open(stack: list[str], tag: str, attributes: str) -> None:
                 del stack[i:]
                 break
     words = " ".join(map(_value, LABEL.finditer(attributes))) if attributes else ""
-    stack.append(f"{tag} {words.lower()}" if words else tag)
+    if len(stack) < DEEPEST:
+        stack.append(f"{tag} {words.lower()}" if words else tag)
 
 
 def _close(stack: list[str], tag: str) -> None:
@@ -92,7 +98,7 @@ def parse_page(html: str) -> Page:
     Scripts, styles and comments are left out, character references decoded,
     and white space within a block is one space.
     """
-    page, stack = Page(), []
+    page, stack, paths = Page(), [], {}
     pieces, link_chars, in_link = [], 0, False
     for token in TOKEN.finditer(html):
         kind = token.lastgroup
@@ -118,7 +124,8 @@ def parse_page(html: str) -> Page:
             continue
         if pieces:
             if text := _clean("".join(pieces)):
-                page.blocks.append(Block(tuple(stack), text, link_chars))
+                path = tuple(stack)
+                page.blocks.append(Block(paths.setdefault(path, path), text, link_chars))
             pieces, link_chars = [], 0
         in_link = False
         if token["end"]:

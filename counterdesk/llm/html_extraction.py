@@ -2,9 +2,11 @@
 
 An article's paragraphs share a tag path and are long and punctuated; menus,
 notices and adverts sit on paths of short, unpunctuated or linked text.  Each
-path gets the mean length and punctuation of its blocks.  The two are fused,
-smoothed over the paths of the same container, and compared with the page's
-best path; the article is what lies in the container of the selected paths.
+path gets the mean length and punctuation of its blocks.  The two are fused and
+smoothed over the paths of the same container.  Steps named like page furniture
+lower a path's score, so a sidebar loses against the article, but a layout class
+around the whole page changes nothing.  Paths near the page's best score are
+selected; headings and lists of the same container belong to the article too.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from counterdesk.llm.html_blocks import Block, parse_page
 from counterdesk.llm.text_hashing import slices
 
 PUNCTUATION = ".,;:!?、。，"
-#: Elements that hold no article text wherever they stand.
+#: Elements that seldom hold article text.
 OUTSIDE = frozenset("head nav footer aside form button select menu dialog fieldset".split())
 #: Class, id and role words of page furniture and reader comments.
 FURNITURE = re.compile(
@@ -30,22 +32,30 @@ FURNITURE = re.compile(
     r"share|sharing|social|related|recommended|widget|comments?|replies|respond|disqus|pagination|pager|search|"
     r"skip|hidden|contentinfo|complementary)(?:$|[\s_-])"
 )
+#: Factor of a path's score for each step that is page furniture.
+FURNITURE_WEIGHT = 0.002
+#: Share of the best score that selects a path.
 THRESHOLD = 0.2
 
 
 @lru_cache(maxsize=10_000)
-def _furniture(path: tuple[str, ...]) -> bool:
-    in_article = False
-    for step in path:
+def furniture_in(path: tuple[str, ...]) -> frozenset[tuple[str, ...]]:
+    """The elements on a path that are page furniture by their tag, class, id or role."""
+    found, in_article = [], False
+    for place, step in enumerate(path):
         tag, _, words = step.partition(" ")
         if tag in OUTSIDE or (tag == "header" and not in_article) or (tag != "body" and FURNITURE.search(words)):
-            return True
+            found.append(path[: place + 1])
         in_article = in_article or tag in ("article", "main")
-    return False
+    return frozenset(found)
 
 
 def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
-    """Fused and smoothed ratio of each tag path."""
+    """Fused and smoothed ratio of each tag path, lowered for page furniture.
+
+    If the best path itself lies in elements named like furniture, those are the
+    page's layout and lower no score.
+    """
     chars, marks, linked, count = (defaultdict(float) for _ in range(4))
     for block in found:
         chars[block.path] += len(block.text)
@@ -59,29 +69,42 @@ def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
     for p, score in fused.items():
         total[p[:-1]] += score * chars[p]
         weight[p[:-1]] += chars[p]
-    return {p: (fused[p] + total[p[:-1]] / weight[p[:-1]]) / 2 for p in fused}
+    smooth = {p: (fused[p] + total[p[:-1]] / weight[p[:-1]]) / 2 for p in fused}
+    layout = layout_around(smooth)
+    return {p: score * FURNITURE_WEIGHT ** len(furniture_in(p) - layout) for p, score in smooth.items()}
+
+
+def layout_around(scores: dict[tuple[str, ...], float]) -> frozenset[tuple[str, ...]]:
+    """Elements named like furniture that hold the page's best path."""
+    best = max(scores, key=lambda p: scores[p] * FURNITURE_WEIGHT ** len(furniture_in(p)), default=())
+    return furniture_in(best)
+
+
+def _shared(paths: list[tuple[str, ...]]) -> tuple[str, ...]:
+    """The beginning that all paths have in common."""
+    first, last = min(paths), max(paths)
+    return first[: next((i for i, step in enumerate(first) if i >= len(last) or last[i] != step), len(first))]
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, one per line; empty if it has none."""
-    found = [block for block in parse_page(html).blocks if not _furniture(block.path)]
-    if not found:
-        return ""
+    found = parse_page(html).blocks
     scores = path_scores(found)
-    least = THRESHOLD * max(scores.values())
-    selected = [p for p, score in scores.items() if score >= least]
-    container = selected[0][:-1] if len(selected[0]) > 1 else selected[0]
-    for p in selected:
-        shared = next((i for i, (a, b) in enumerate(zip(container, p, strict=False)) if a != b), min(len(container), len(p)))
-        container = container[:shared]
+    best = max(scores.values(), default=0)
+    if best <= 0:
+        return ""
+    selected = {p for p, score in scores.items() if score >= THRESHOLD * best}
+    container = _shared([p[:-1] or p for p in selected])
     inside = next(
-        (p[: i + 1] for p in selected for i, step in enumerate(p) if step.partition(" ")[0] == "article"), container
-    )
-    whole = len(inside) > 2  # below html and body, everything in the container belongs to the article
-    chosen = set(selected)
-    return "\n".join(
-        block.text for block in found if (whole and block.path[: len(inside)] == inside) or block.path in chosen
+        (p[: i + 1] for p in sorted(selected) for i, step in enumerate(p) if step.partition(" ")[0] == "article"), container
     )
+    # Below html and body, everything in the container that isn't furniture there belongs to the article.
+    whole, layout = len(inside) > 2, furniture_in(max(scores, key=scores.__getitem__))
+
+    def belongs(path: tuple[str, ...]) -> bool:
+        return whole and path[: len(inside)] == inside and furniture_in(path) <= layout
+
+    return "\n".join(block.text for block in found if block.path in selected or belongs(block.path))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

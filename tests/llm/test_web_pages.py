@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import json
+import time
+
+import pytest
 
 from counterdesk.llm.html_blocks import parse_page
 from counterdesk.llm.html_extraction import extract_main_text, main_text
@@ -21,6 +24,37 @@ def test_article_among_page_furniture():
     assert main_text(PAGE.format('div class="post"', "div")) == TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="layout has-sidebar">{}</div>',
+        '<div class="no-sidebar"><div class="side">Other news, today.</div><div>{}</div></div>',
+        '<div class="story related">{}</div>',
+        "<form action='/'><nav>Menu</nav><div>{}</div></form>",
+    ],
+)
+def test_layout_names_around_the_article(layout):
+    page = f"<html><body>{layout.format(ARTICLE)}<footer>&copy; 2026, somebody.</footer></body></html>"
+    assert main_text(page) == TEXT
+
+
+def test_scores_choose_the_text():
+    """Without any telling names, the long and punctuated blocks are the article."""
+    links = "".join(f"<li><a href='/{i}'>Place {i}</a></li>" for i in range(30))
+    words = "It goes on, as such texts do; then it ends. " * 3
+    page = f"<body><div class='x1'><ul>{links}</ul></div><div class='x2'><p>{words}</p><p>{words}</p></div></body>"
+    assert main_text(page) == "\n".join([words.strip()] * 2)
+
+
+@pytest.mark.parametrize(
+    "damaged", ["<a " + 'b="c" ' * 10_000, "<a " * 100_000, "<svg \"" * 20_000, "<div>x" * 20_000 + "</p>" * 20_000]
+)
+def test_damaged_tags_take_linear_time(damaged):
+    start = time.process_time()
+    parse_page("<p>text</p>" + damaged)
+    assert time.process_time() - start < 5
+
+
 def test_odd_pages(spark):
     pages = ["", None, "plain text", "<p>unclosed <b", "<<<>>> & &#0; <p", "<script>never closed", "<p>" * 3000 + "deep"]
     rows = spark.createDataFrame([(i, "u", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
