@@ -171,13 +171,19 @@ FROM m JOIN firsts f ON f.order_id = m.text JOIN typed t ON t.row_pos = f.row_po
 """
 
 
+#: Routes whose messages never answer an order question.
+CATALOG_ROUTES = ("overview", "category", "price_search")
+
+
 def order_answers(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """Answer each order question with the asked field of the order named next.
 
-    Within a session (by seq), the answering message is the first later
-    message that is either one of the sender's order numbers or an
-    interruption (``exit``, or another order question, order request or
-    complaint button).  Only the former gives an answer.
+    ``messages`` has the ``route`` of each message's button.  Within a session
+    (by seq), catalogue and price-search buttons are passed over, whatever
+    their text.  The first other later message that is one of the sender's
+    order numbers or an interruption (``exit``, or another order question,
+    order request or complaint button) decides; an interruption gives no
+    answer, even if its text is an order number.
 
     One pass: each message is left-joined once to the first order row of
     (its text, its sender), and the window's ``first`` carries that order's
@@ -190,7 +196,7 @@ def order_answers(messages: DataFrame, orders: DataFrame) -> DataFrame:
     m = messages.join(
         firsts, (F.col("text") == F.col("_order")) & (F.col("user_id") == F.col("_owner")), "left"
     ).withColumn("_valid", F.col("_order").isNotNull())
-    interrupt = is_exit(F.col("text")) | F.coalesce(
+    interrupt = F.coalesce(is_exit(F.col("text")), F.lit(False)) | F.coalesce(
         F.col("button_intent").isin(*ORDER_QUESTIONS, *ORDER_REQUESTS, COMPLAINT), F.lit(False)
     )
     later = Window.partitionBy("session_id").orderBy("seq", "message_id").rowsBetween(
@@ -201,8 +207,8 @@ def order_answers(messages: DataFrame, orders: DataFrame) -> DataFrame:
     ]
     nxt = F.first(
         F.when(
-            F.col("_valid") | interrupt,
-            F.struct(F.col("message_id").alias("id"), F.col("_valid").alias("valid"),
+            (F.col("_valid") | interrupt) & ~F.col("route").isin(*CATALOG_ROUTES),
+            F.struct(F.col("message_id").alias("id"), (F.col("_valid") & ~interrupt).alias("valid"),
                      F.col("_order").alias("order_id"), *shown),
         ),
         ignorenulls=True,
@@ -371,13 +377,16 @@ v AS (
     (lower(m.text) = 'exit' OR m.button_intent IN ('order_status', 'expected_delivery_time',
       'expected_date_of_delivery', 'expected_date_of_refund', 'expected_date_of_return',
       'expected_date_of_replacement', 'order_cancellation', 'order_rescheduling',
-      'other_request', 'complaint_existing')) AS interrupt
+      'other_request', 'complaint_existing')) AS interrupt,
+    (m.button_intent IN ('product_details', 'price_details', 'offer', 'discount', 'price_range')
+      OR m.button_intent IN (SELECT replace(lower(keyword), ' ', '_') || '_' || facet
+        FROM category_keywords, (VALUES ('details'), ('price'), ('offer')) f(facet))) AS shopping
   FROM m LEFT JOIN p ON p.order_id = m.text AND p.user_id = m.user_id),
 q AS (
   SELECT a.message_id, a.button_intent AS intent,
     (SELECT b.message_id FROM v b WHERE b.session_id = a.session_id
        AND (b.seq, b.message_id) > (a.seq, a.message_id)
-       AND (b.is_valid OR coalesce(b.interrupt, false))
+       AND (b.is_valid OR coalesce(b.interrupt, false)) AND NOT coalesce(b.shopping, false)
      ORDER BY b.seq, b.message_id LIMIT 1) AS next_id
   FROM v a WHERE a.button_intent IN ('order_status', 'expected_delivery_time',
       'expected_date_of_delivery', 'expected_date_of_refund', 'expected_date_of_return',
@@ -397,7 +406,7 @@ SELECT q.message_id, q.next_id AS answer_message_id, f.order_id,
     WHEN 'expected_date_of_refund' THEN strftime(t.expected_date_of_refund, '%Y-%m-%d')
     WHEN 'expected_date_of_return' THEN strftime(t.expected_date_of_return_pickup, '%Y-%m-%d')
     ELSE strftime(t.expected_date_of_replacement, '%Y-%m-%d') END AS value
-FROM q JOIN v n ON n.message_id = q.next_id AND n.is_valid
+FROM q JOIN v n ON n.message_id = q.next_id AND n.is_valid AND NOT coalesce(n.interrupt, false)
 JOIN firsts f ON f.order_id = n.text AND f.user_id = n.user_id
 JOIN typed t ON t.row_pos = f.row_pos
 """

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterdesk.operators import changes
+from counterdesk.operators import changes, intents
 from counterdesk.operators import orders as order_ops
 from counterdesk.operators.customers import service_profile
 from counterdesk.plans.common import load, orders, orders_with_bad_dates, products, tiers
@@ -103,7 +103,9 @@ def order_lookup_unscoped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order questions answered with the asked field of the order named next in the session."""
-    return order_ops.order_answers(_messages(spark, data_dir), orders(spark, data_dir))
+    routes = intents.route_table(spark, load(spark, data_dir, "category_keywords"))
+    routed = intents.route(_messages(spark, data_dir), routes, "button_intent")
+    return order_ops.order_answers(routed, orders(spark, data_dir))
 
 
 def change_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from counterdesk.functions.dates import utc_day
 from counterdesk.sources.tables import SCHEMAS
 
-INTAKE_SCHEMA = SCHEMAS["turns"] + ", batch_id BIGINT, arrival_day DATE"
+INTAKE_SCHEMA = SCHEMAS["turns"] + ", batch_id BIGINT"
 
 
 def existing_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -57,20 +56,21 @@ def stream_folder(
 def store_new_turns(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Append a micro-batch's first deliveries to the intake table and return them.
 
-    Repeated deliveries are identical rows, so they have the same arrival day
-    and only stored rows of the batch's own days are compared; a message is
-    kept however late it arrives.  A repeated batch replaces its own folder.
+    Repeated deliveries are identical rows, so they arrived at the same time, and
+    only stored files that reach into the batch's span of arrival times are read.
+    A message is kept however late it arrives.  A repeated batch replaces its own
+    folder.
     """
     spark = batch.sparkSession
-    day = F.coalesce(utc_day("received_ts"), F.lit("1970-01-01").cast("date"))
-    new = batch.withColumn("arrival_day", day).dropDuplicates(["message_id"])
+    new = batch.dropDuplicates(["message_id"])
     stored = existing_table(spark, table, INTAKE_SCHEMA)
     if stored is not None:
-        days = [row[0] for row in new.select("arrival_day").distinct().collect()]
-        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("arrival_day").isin(days))
+        first, last = batch.agg(F.min("received_ts"), F.max("received_ts")).first()
+        same_time = F.col("received_ts").isNull() | F.col("received_ts").between(F.lit(first), F.lit(last))
+        earlier = stored.where((F.col("batch_id") < batch_id) & same_time)
         new = new.join(earlier.select("message_id"), "message_id", "left_anti")
     path = posixpath.join(table, f"batch_id={batch_id}")
-    new.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+    new.write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["turns"]).parquet(path)
 
 

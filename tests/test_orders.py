@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from counterdesk.operators import changes
+from counterdesk.operators import changes, intents
 from counterdesk.operators import orders as order_ops
 from counterdesk.plans import order_jobs
 from counterdesk.sources import orders as order_source
@@ -230,3 +230,30 @@ def test_reschedule_window_without_lower_limit(spark):
     loose = {r.command_id: r.outcome for r in order_ops.reschedule_check(cmds, typed, min_days=None).collect()}
     assert [strict[i] for i in range(5)] == ["bad_date", "bad_date", "ok", "ok", "bad_date"]
     assert [loose[i] for i in range(5)] == ["ok", "ok", "ok", "ok", "bad_date"]
+
+
+def test_buttons_between_order_question_and_answer(spark):
+    """Catalogue buttons are passed over; order buttons end the search, even on an order number."""
+    turns = [
+        ("a", [("order_status", "where is it"), ("price_range", "exit"), ("parkas_price", "7"), (None, "8")]),
+        ("b", [("order_status", "where is it"), ("order_cancellation", "7"), (None, "8")]),
+        ("c", [("expected_delivery_time", "when"), ("offer", "7"), (None, "hm"), (None, "7"), (None, "8")]),
+        ("d", [("order_status", "where is it"), (None, None), (None, "EXIT"), (None, "7")]),
+    ]
+    rows = [
+        (100 * i + k, session, "U1", k, text, button)
+        for i, (session, said) in enumerate(turns)
+        for k, (button, text) in enumerate(said)
+    ]
+    schema = "message_id long, session_id string, user_id string, seq int, text string, button_intent string"
+    keywords = spark.createDataFrame([(0, "Parkas")], "keyword_pos int, keyword string")
+    routed = intents.route(spark.createDataFrame(rows, schema), intents.route_table(spark, keywords), "button_intent")
+    day = dt.date(2026, 3, 7)
+    dates = ["expected_date_of_delivery", "expected_date_of_refund", "expected_date_of_return_pickup"]
+    dates.append("expected_date_of_replacement")
+    schema = "order_id string, user_id string, row_pos long, status string, " + ", ".join(f"{d} date" for d in dates)
+    shop_orders = spark.createDataFrame(
+        [(o, "U1", i, "In-Transit", day, None, None, None) for i, o in enumerate("78")], schema
+    )
+    found = {tuple(r) for r in order_ops.order_answers(routed, shop_orders).collect()}
+    assert found == {(0, 3, "8", "status", "In-Transit"), (200, 203, "7", "expected_date_of_delivery", "2026-03-07")}
