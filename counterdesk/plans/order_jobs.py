@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterdesk.operators import changes, intents
+from counterdesk.functions.dates import utc_day
+from counterdesk.operators import changes, follow_up, intents
 from counterdesk.operators import orders as order_ops
 from counterdesk.operators.customers import service_profile
 from counterdesk.plans.common import load, orders, orders_with_bad_dates, products, tiers
@@ -158,6 +160,12 @@ def command_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.outcomes_daily(_outcomes(spark, data_dir))
 
 
+def standing_orders(export: DataFrame, commands: DataFrame) -> DataFrame:
+    """The current row of each order of a typed export after the commands, written as a table."""
+    accepted = materialize(changes.last_accepted(changes.command_outcomes(commands, export)))
+    return materialize(changes.current_state(changes.apply_changes(export, accepted), accepted), "order_state")
+
+
 def order_current_state(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
     """Current row per order number, merged into a state table keyed by order_id.
 
@@ -178,6 +186,15 @@ def order_current_state(spark: SparkSession, data_dir: str, state_path: str | No
     return spark.read.parquet(out)
 
 
+def overdue_orders(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Orders past their promised day, by default on the day of the last chat message."""
+    turns = _messages(spark, data_dir)
+    if as_of is None:
+        as_of = turns.agg(F.max(utc_day("ts"))).first()[0]
+    answers, state = order_answers(spark, data_dir), order_current_state(spark, data_dir)
+    return follow_up.overdue_orders(orders(spark, data_dir), state, answers, turns, as_of)
+
+
 def order_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each order's change status, with its command and the time it held."""
     return changes.change_history(orders(spark, data_dir), materialize(_outcomes(spark, data_dir)))

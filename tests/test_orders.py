@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from counterdesk.operators import changes, intents
+from counterdesk.operators import changes, follow_up, intents
 from counterdesk.operators import orders as order_ops
 from counterdesk.plans import order_jobs
 from counterdesk.sources import orders as order_source
@@ -257,3 +257,34 @@ def test_buttons_between_order_question_and_answer(spark):
     )
     found = {tuple(r) for r in order_ops.order_answers(routed, shop_orders).collect()}
     assert found == {(0, 3, "8", "status", "In-Transit"), (200, 203, "7", "expected_date_of_delivery", "2026-03-07")}
+
+
+def test_merging_a_newer_export(spark):
+    columns = "user_id string, status string, expected_date_of_delivery date, updated_status string, "
+    columns += "updated_status_date date, updated_status_reason string"
+    day, later = dt.date(2026, 3, 7), dt.date(2026, 3, 9)
+    standing = [
+        ("1", "U1", "In-Transit", day, "na", None, None, 0),
+        ("2", "U1", "In-Transit", day, "order cancelled", day, "too late", 1),
+        ("3", "U2", "In-Transit", None, None, None, None, 0),
+        ("4", "U2", "In-Transit", day, "na", None, None, 0),
+    ]
+    newer = [
+        ("1", "U1", "In-Transit", later, "na", None, None, 7),
+        ("1", "U1", "Order Delivery", later, "na", None, None, 8),
+        ("2", "U1", "In-Transit", day, "na", None, None, 9),
+        ("3", "U2", "In-Transit", None, None, None, None, 10),
+        ("5", "U3", "Order Placement", day, "na", None, None, 11),
+    ]
+    table = spark.createDataFrame(standing, f"order_id string, {columns}, n_accepted long")
+    export = spark.createDataFrame(newer, f"order_id string, {columns}, row_pos long")
+    merged = follow_up.merge_order_export(table, export)
+    assert {r.order_id: (r.change, r.expected_date_of_delivery, r.updated_status) for r in merged.collect()} == {
+        "1": ("updated", later, "na"),
+        "2": ("same", day, "order cancelled"),
+        "3": ("same", None, None),
+        "4": ("absent", day, "na"),
+        "5": ("new", day, "na"),
+    }
+    again = follow_up.merge_order_export(merged.join(table.select("order_id", "n_accepted"), "order_id", "left"), export)
+    assert {r.change for r in again.collect()} == {"same", "absent"}
