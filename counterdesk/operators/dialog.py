@@ -1,31 +1,28 @@
-"""The assistant's dialog rules, replayed over chat logs or a stream of turns.
+"""The assistant's dialog rules, replayed over chat logs.
 
 Everything that can be computed per message is computed in Spark first and
 joined onto the turns: the intent and its route, whether the text is one of
 the sender's order numbers and that order's facts (first file row), and
 whether the text is a valid date.  What remains is the ordered, stateful part
--- which prompt is pending -- and that runs per session, in (seq,
-message_id) order, through one transition function shared by the batch
-replay (``mapInPandas`` over session-sorted partitions) and the stream
-(``applyInPandasWithState``).
+-- which prompt is pending -- and that runs per session, in (ts, seq,
+message_id) order, through one transition function (``mapInPandas`` over
+session-sorted partitions).
 
 State is a set of independent flags (several prompts can be pending at
 once, so a single state enum would be wrong) plus slots for the stored
 intent, order and date.
 
 Sessions are the grouping key: a session is one conversation, so a group
-stays small even for a customer with a huge history.  Eligibility of a
-cancel or reschedule is checked against the exported order plus the
-changes made earlier in the same session, and the emitted commands go
-through the command log rules (``changes.command_outcomes``), which have
-the final word across sessions.
+stays small even for a customer with a huge history.  Whether an order can
+still be cancelled or rescheduled depends on changes made in any session;
+``dialog_log.settle_replies`` brings those in.
 
 Reply codes (one per message):
 
 ``overview``, ``category``, ``price_search`` -- catalogue answers;
 ``ask_complaint_has_order``, ``list_orders_for_complaint``,
-``ask_complaint_text``, ``ask_complaint_reason``, ``complaint_recorded``,
-``general_complaint_recorded``, ``canned_complaint`` -- complaints;
+``ask_complaint_text``, ``ask_complaint_reason``, ``complaint``,
+``general_complaint``, ``canned_complaint`` -- complaints;
 ``list_orders``, ``invalid_order_id``, ``order_answer``,
 ``ask_cancel_reason``, ``cannot_cancel``, ``cancel_recorded``,
 ``ask_new_date``, ``invalid_date``, ``date_out_of_window``,
@@ -37,14 +34,13 @@ Reply codes (one per message):
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections import OrderedDict
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import parse_request_date
+from counterdesk.operators.changes import UPDATED_STATUS
 from counterdesk.operators.orders import (
     ANSWER_FIELDS,
     CHANGEABLE_STATUSES,
@@ -53,9 +49,6 @@ from counterdesk.operators.orders import (
     first_order_rows,
 )
 
-# A prompt may be answered long after it was asked, so dialogs are kept for ten years.
-KEEP_MS = 3_650 * 86_400_000
-
 FLAGS = (
     "new_existing_complaint",
     "order_id_complaint",
@@ -80,6 +73,8 @@ PROMPT_REPLIES = {
 CATALOG_ROUTES = ("overview", "category", "price_search")
 ORDER_ROUTES = ("order_question", "cancel", "reschedule", "other_request")
 MIN_DAYS, MAX_DAYS = 1, 3
+# Stands for a missing time or number when messages are put in order.
+FIRST = -(2**63)
 
 INPUT_COLUMNS = [
     "message_id", "session_id", "user_id", "seq", "ts", "text", "intent", "route",
@@ -87,12 +82,14 @@ INPUT_COLUMNS = [
     "expected_date_of_return_pickup", "expected_date_of_replacement", "updated_status",
     "requested_date",
 ]
+# The latest change of an order in any session before a message, as far as it is known.
+SEEN_COLUMNS = ["seen_order", "seen_status", "seen_session", "seen_at"]
 
 OUTPUT_SCHEMA = (
     "message_id BIGINT, session_id STRING, user_id STRING, seq INT, ts TIMESTAMP, "
     "intent STRING, reply_code STRING, order_id STRING, answer_field STRING, "
     "answer_value STRING, command_kind STRING, command_new_date DATE, command_reason STRING, "
-    "pending STRING"
+    "pending STRING, checked_order STRING, checked_status STRING"
 )
 OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 # Times pass through Python as whole microseconds, so clock changes can't shift them.
@@ -112,8 +109,7 @@ def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) ->
 
     ``messages``: distinct turns with an ``intent`` column (the pressed
     button or a classifier's output); ``orders``: typed orders; ``routes``:
-    the route table.  Only left joins of the messages against static,
-    pre-aggregated tables are used, so the same plan works on a stream.
+    the route table.
     """
     facts = first_order_rows(
         orders,
@@ -126,15 +122,13 @@ def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) ->
         "expected_date_of_return_pickup", "expected_date_of_replacement", "updated_status",
     )
     r = routes.select(F.col("intent").alias("_i"), F.col("route"))
-    # On a stream, the arrival time carries the watermark for session expiry.
-    extra = ["received_ts"] if "received_ts" in messages.columns else []
     return (
-        messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent", *extra)
+        messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent")
         .join(F.broadcast(r), F.col("intent") == F.col("_i"), "left")
         .join(facts, (F.col("text") == F.col("_order")) & (F.col("user_id") == F.col("_owner")), "left")
         .withColumn("valid", F.coalesce("valid", F.lit(False)))
         .withColumn("requested_date", parse_request_date(F.col("text")))
-        .select(*INPUT_COLUMNS, *extra)
+        .select(*INPUT_COLUMNS)
     )
 
 
@@ -173,16 +167,32 @@ def _order_from(row: dict) -> dict:
     }
 
 
-def _eligible(order: dict, changes: dict) -> bool:
-    upd = changes.get(order["order_id"], order["updated_status"])
-    return order["status"] in CHANGEABLE_STATUSES and upd not in LOCKING_UPDATES
+def _moment(row: dict) -> tuple:
+    """The message's place in time among all messages; missing values come first, as in Spark."""
+    return tuple(FIRST if row[c] is None else int(row[c]) for c in ("ts", "seq", "message_id"))
+
+
+def _change_before(state: dict, row: dict) -> str | None:
+    """The status that the latest change of the stored order wrote, in this or another session.
+
+    What this session did is known exactly; another session's change counts
+    if it is the later one.
+    """
+    order_id = state["order"]["order_id"]
+    status, at = state["changes"].get(order_id, (None, None))
+    if row.get("seen_order") == order_id and row["seen_session"] != row["session_id"]:
+        seen_at = tuple(int(v) for v in row["seen_at"].split(","))
+        if at is None or seen_at > at:
+            status = row["seen_status"]
+    return status
 
 
 def step(state: dict, row: dict, modal: bool = False) -> dict:
     """Apply one message to the state; returns the output fields for that message."""
     flags = set(state["flags"])
     out = {"reply_code": "fallback", "order_id": None, "answer_field": None, "answer_value": None,
-           "command_kind": None, "command_new_date": None, "command_reason": None}
+           "command_kind": None, "command_new_date": None, "command_reason": None,
+           "checked_order": None, "checked_status": None}
     text, low, intent, route = row["text"], _low(row["text"]), row["intent"], row["route"]
 
     def store_order():
@@ -190,11 +200,17 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
         out["order_id"] = row["text"]
         flags.difference_update({"reason", "reschedule_date", "reason_reschedule"})
 
+    def eligible():
+        """The stored order can still be changed; notes which change the answer rests on."""
+        order, changed = state["order"], _change_before(state, row)
+        out.update(checked_order=order["order_id"], checked_status=changed)
+        return order["status"] in CHANGEABLE_STATUSES and (changed or order["updated_status"]) not in LOCKING_UPDATES
+
     def refuse(code):
         """Refuse a change, naming the stage or earlier change that rules it out."""
         order = state["order"]
         if order["status"] in CHANGEABLE_STATUSES:
-            field, value = "updated_status", state["changes"].get(order["order_id"], order["updated_status"])
+            field, value = "updated_status", out["checked_status"] or order["updated_status"]
         else:
             field, value = "status", order["status"]
         out.update(reply_code=code, order_id=order["order_id"], answer_field=field, answer_value=value)
@@ -203,9 +219,7 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
         order = state["order"]
         out.update(order_id=order["order_id"], command_kind=kind, command_reason=reason,
                    command_new_date=new_date)
-        state["changes"][order["order_id"]] = {
-            "cancel": "order cancelled", "reschedule": "order rescheduled", "complaint": "order complaint"
-        }[kind]
+        state["changes"][order["order_id"]] = (UPDATED_STATUS[kind], _moment(row))
 
     def after_valid_order():
         """A valid order number answers the pending order prompt."""
@@ -216,13 +230,13 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
             field = ANSWER_FIELDS[stored]
             out.update(reply_code="order_answer", answer_field=field, answer_value=order[field])
         elif stored == "order_cancellation":
-            if _eligible(order, state["changes"]):
+            if eligible():
                 flags.add("reason")
                 out["reply_code"] = "ask_cancel_reason"
             else:
                 refuse("cannot_cancel")
         elif stored == "order_rescheduling":
-            if _eligible(order, state["changes"]):
+            if eligible():
                 flags.add("reschedule_date")
                 out["reply_code"] = "ask_new_date"
             else:
@@ -253,7 +267,7 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
 
     def record_reschedule():
         flags.discard("reason_reschedule")
-        if _eligible(state["order"], state["changes"]):
+        if eligible():
             emit("reschedule", text, dt.date.fromisoformat(state["new_date"]))
             out["reply_code"] = "reschedule_recorded"
         else:
@@ -261,7 +275,7 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
 
     def record_cancel():
         flags.discard("reason")
-        if _eligible(state["order"], state["changes"]):
+        if eligible():
             emit("cancel", text)
             out["reply_code"] = "cancel_recorded"
         else:
@@ -302,10 +316,10 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
             out["reply_code"] = "exited"
         else:
             emit("complaint", text)
-            out["reply_code"] = "complaint_recorded"
+            out["reply_code"] = "complaint"
     elif "new_complaint_reason" in flags:
         flags.discard("new_complaint_reason")
-        out["reply_code"] = "exited" if low == "exit" else "general_complaint_recorded"
+        out["reply_code"] = "exited" if low == "exit" else "general_complaint"
         if low != "exit":
             out["command_reason"] = text
     elif route in ORDER_ROUTES:
@@ -414,11 +428,15 @@ def _frame(results: list[dict]) -> pd.DataFrame:
 def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
     """One output row per message: reply code, answered fields and emitted command.
 
-    Turns are hash-partitioned by session and sorted by (session, seq,
+    Turns are hash-partitioned by session and sorted by (session, ts, seq,
     message_id) inside each partition, so every session arrives as one
     contiguous run.  ``mapInPandas`` then streams through the partition
     holding only the current session's state -- no session is ever
     gathered into one in-memory group.
+
+    Changes made in other sessions count as far as ``inputs`` names them in
+    ``SEEN_COLUMNS``.  ``checked_order`` and ``checked_status`` tell which
+    order a reply looked up and the change it found, if any.
     """
 
     def run(batches):
@@ -426,7 +444,7 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
         for pdf in batches:
             results = []
             for row in _records(pdf):
-                if row["session_id"] != session:
+                if state is None or row["session_id"] != session:
                     session, state = row["session_id"], new_state()
                 results.extend(replay_rows([row], state, modal))
             yield _frame(results)
@@ -434,48 +452,7 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
     return _timestamps(
         _micros(inputs)
         .repartition("session_id")
-        .sortWithinPartitions("session_id", "seq", "message_id")
-        .mapInPandas(run, _PYTHON_SCHEMA)
-    )
-
-
-def replay_customers(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP_MS) -> DataFrame:
-    """Like :func:`replay_sessions`, but each customer's sessions share order changes.
-
-    A customer's turns are replayed in time order across all of their
-    sessions, so a cancellation made in one session makes the order
-    ineligible in the customer's other sessions, as a single shop database
-    would.  The price is that one customer's turns run in one task, in
-    sequence; memory stays bounded because sessions idle for ``idle_ms``
-    are dropped while streaming through the partition.
-    """
-
-    def run(batches):
-        user, sessions, changes = None, OrderedDict(), {}
-        for pdf in batches:
-            results = []
-            for row in _records(pdf):
-                if row["user_id"] != user:
-                    user, sessions, changes = row["user_id"], OrderedDict(), {}
-                now = row["ts"] // 1_000
-                while sessions:
-                    oldest, (last, _) = next(iter(sessions.items()))
-                    if last >= now - idle_ms:
-                        break
-                    sessions.pop(oldest)
-                sid = row["session_id"]
-                _, state = sessions.pop(sid, (now, None))
-                if state is None:
-                    state = new_state()
-                    state["changes"] = changes
-                sessions[sid] = (now, state)
-                results.extend(replay_rows([row], state, modal))
-            yield _frame(results)
-
-    return _timestamps(
-        _micros(inputs)
-        .repartition("user_id")
-        .sortWithinPartitions("user_id", "ts", "session_id", "seq", "message_id")
+        .sortWithinPartitions("session_id", "ts", "seq", "message_id")
         .mapInPandas(run, _PYTHON_SCHEMA)
     )
 
@@ -495,7 +472,7 @@ def emitted_commands(replies: DataFrame) -> DataFrame:
 
 def general_complaints(replies: DataFrame, messages: DataFrame) -> DataFrame:
     """Complaints made without an order: the latest per session."""
-    recorded = replies.where(F.col("reply_code") == "general_complaint_recorded").join(
+    recorded = replies.where(F.col("reply_code") == "general_complaint").join(
         messages.select("message_id", "text"), "message_id"
     )
     latest = F.max_by(F.struct("message_id", "ts", "text"), F.struct("seq", "message_id"))
@@ -505,95 +482,20 @@ def general_complaints(replies: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def state_to_json(state: dict) -> str:
-    return json.dumps(state)
+def final_replies(replies: DataFrame) -> DataFrame:
+    """(message_id, reply, pending, command, order_id, new_date, reason), one row per message.
 
-
-def state_from_json(s: str) -> dict:
-    return json.loads(s)
-
-
-STATE_SCHEMA = "state STRING"
-STATE_BUCKETS = 256
-
-
-def _new_entry() -> dict:
-    return {"state": new_state(), "last_ms": 0}
-
-
-def bucket_state_fn(modal: bool = False, idle_ms: int = KEEP_MS, scope: str = "session"):
-    """The function for ``applyInPandasWithState`` over hash buckets of sessions or customers.
-
-    State is kept per bucket (a hash of the session id, or of the customer
-    id when ``scope='customer'``), holding the dialog state of each of its
-    live sessions, so one call serves many sessions instead of paying the
-    per-group cost once per session.  Each session's new turns of a
-    micro-batch run in order on its stored state -- by (seq, message_id),
-    or for customer scope by time across the customer's sessions, whose
-    order changes are then shared.  A session whose last arrival is
-    ``idle_ms`` behind the watermark is dropped, and an idle bucket times
-    out as a whole.
-    """
-    by_customer = scope == "customer"
-    order = ["user_id", "ts", "session_id", "seq", "message_id"] if by_customer else ["session_id", "seq", "message_id"]
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        stored = state_from_json(state.get[0]) if state.exists else {"sessions": {}, "changes": {}}
-        sessions, changes = stored["sessions"], stored["changes"]
-        for sid, entry in sessions.items():
-            entry["state"]["changes"] = changes.setdefault(entry["user"], {}) if by_customer else entry["own"]
-        frames = [p for p in pdfs if len(p)]
-        results = []
-        if frames:
-            pdf = pd.concat(frames).sort_values(order, kind="mergesort")
-            for row in _records(pdf):
-                sid = row["session_id"]
-                entry = sessions.get(sid)
-                if entry is None:
-                    entry = sessions[sid] = _new_entry()
-                    entry["user"] = row["user_id"]
-                    entry["own"] = {}
-                    entry["state"]["changes"] = (
-                        changes.setdefault(row["user_id"], {}) if by_customer else entry["own"]
-                    )
-                results.extend(replay_rows([row], entry["state"], modal))
-                arrived = row.get("received_ts")
-                if arrived is not None:
-                    entry["last_ms"] = max(entry["last_ms"], int(pd.Timestamp(arrived).value // 1_000_000))
-        horizon = state.getCurrentWatermarkMs() - idle_ms
-        sessions = {sid: e for sid, e in sessions.items() if e["last_ms"] >= horizon}
-        users = {e["user"] for e in sessions.values()}
-        changes = {u: c for u, c in changes.items() if u in users}
-        for e in sessions.values():
-            if not by_customer:
-                e["own"] = e["state"]["changes"]
-            e["state"] = {k: v for k, v in e["state"].items() if k != "changes"}
-        if sessions:
-            state.update((state_to_json({"sessions": sessions, "changes": changes}),))
-            state.setTimeoutTimestamp(max(e["last_ms"] for e in sessions.values()) + idle_ms + 1)
-        elif state.exists:
-            state.remove()
-        if results:
-            yield _frame(results)
-
-    return fn
-
-
-def replay_stream(inputs: DataFrame, modal: bool = False, idle_ms: int = KEEP_MS,
-                  buckets: int = STATE_BUCKETS, scope: str = "session") -> DataFrame:
-    """The dialog rules on a stream of prepared turns, with state per session or customer.
-
-    ``inputs`` must carry ``received_ts`` with a watermark on it.
+    ``pending`` lists the prompts left open after the message, each named by
+    the reply that asks it.
     """
-    key = "user_id" if scope == "customer" else "session_id"
-    return _timestamps(
-        _micros(inputs)
-        .withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            bucket_state_fn(modal, idle_ms, scope), _PYTHON_SCHEMA, STATE_SCHEMA, "append", "EventTimeTimeout"
-        )
+    names = F.create_map(*[F.lit(x) for pair in PROMPT_REPLIES.items() for x in pair])
+    flags = F.split(F.coalesce("pending", F.lit("")), ",")
+    return replies.select(
+        "message_id",
+        F.col("reply_code").alias("reply"),
+        F.array_compact(F.transform(flags, lambda flag: F.try_element_at(names, flag))).alias("pending"),
+        F.col("command_kind").alias("command"),
+        "order_id",
+        F.col("command_new_date").alias("new_date"),
+        F.col("command_reason").alias("reason"),
     )

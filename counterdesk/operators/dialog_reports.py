@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterdesk.operators.dialog import PROMPT_REPLIES
+from counterdesk.operators.orders import first_order_rows
 
 # Answers to prompts, which are no requests.
 PROMPT_ANSWERS = ("exit", "y", "n")
+CALL_WITHIN = dt.timedelta(hours=2)
 
 
 def prompt_dropoffs(replies: DataFrame) -> DataFrame:
@@ -39,6 +43,28 @@ def prompt_dropoffs(replies: DataFrame) -> DataFrame:
     )
 
 
+def complaint_callbacks(replies: DataFrame, messages: DataFrame, shoppers: DataFrame, orders: DataFrame) -> DataFrame:
+    """One call-back per recorded complaint: whom to call, about what, and by when.
+
+    Customers are promised a call within two hours.  ``status`` is that of the
+    sender's first row of the order; complaints without an order have none.
+    """
+    made = replies.where(F.col("reply_code").isin("complaint", "general_complaint")).select(
+        "message_id", F.when(F.col("reply_code") == "complaint", F.col("order_id")).alias("order_id")
+    )
+    contacts = shoppers.groupBy("user_id").agg(F.min(F.struct("display_name", "email")).alias("contact"))
+    return (
+        messages.select("message_id", "user_id", "ts", "text")
+        .join(made, "message_id")
+        .join(contacts, "user_id", "left")
+        .join(first_order_rows(orders, ["order_id", "user_id"], ["status"]), ["order_id", "user_id"], "left")
+        .select(
+            "message_id", "user_id", "contact.display_name", "contact.email", "order_id", "status",
+            F.col("text").alias("complaint"), (F.col("ts") + F.lit(CALL_WITHIN)).alias("due_ts"),
+        )
+    )
+
+
 def phrase(text: F.Column | str) -> F.Column:
     """The text in lower case with single spaces; accents, punctuation and emoji stay."""
     return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))

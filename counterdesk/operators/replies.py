@@ -49,8 +49,8 @@ def _template_text() -> F.Column:
         _text("ask_complaint_has_order", "Does the complaint concern one of your orders (y/n)?"),
         _text("ask_complaint_text", "What went wrong? 'exit' leaves this form."),
         _text("ask_complaint_reason", order, " selected. What went wrong with it? 'exit' leaves this form."),
-        _text("complaint_recorded", "Complaint about order ", F.col("order_id"), " saved."),
-        _text("general_complaint_recorded", "Complaint saved."),
+        _text("complaint", "Complaint about order ", F.col("order_id"), " saved."),
+        _text("general_complaint", "Complaint saved."),
         _text("canned_complaint", "Thank you, your complaint has been noted."),
         _text("list_orders", "Which order number? Your orders are listed under the link; 'exit' goes back."),
         _text("list_orders_for_complaint",

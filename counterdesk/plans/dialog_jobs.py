@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterdesk.operators import catalog, dialog, dialog_reports, intents, replies, search, tiers
+from counterdesk.operators import catalog, dialog, dialog_log, dialog_reports, intents, replies, search, tiers
 from counterdesk.plans.common import load, orders, products
 from counterdesk.plans.common import tiers as load_tiers
 from counterdesk.plans.intent_jobs import classified_turns, trained_model
@@ -27,32 +27,23 @@ def button_intents(messages: DataFrame) -> DataFrame:
 
 
 def replay(spark: SparkSession, data_dir: str, modal: bool = False, intents_df: DataFrame | None = None) -> DataFrame:
-    """Replies of every message by the dialog rules; intents from buttons unless given."""
+    """Replies of every message by the dialog rules; intents from buttons unless given.
+
+    Order changes are shared between all sessions.  The replies are a table in
+    the shared folder, so several reports can read them without a new replay.
+    """
     msgs = _messages(spark, data_dir)
     if intents_df is None:
         with_intent = msgs.withColumn("intent", F.col("button_intent"))
     else:
         with_intent = msgs.join(intents_df.select("message_id", "intent"), "message_id", "left")
     inputs = dialog.dialog_inputs(with_intent, orders(spark, data_dir), _routes(spark, data_dir))
-    return dialog.replay_sessions(inputs, modal)
-
-
-def replay_chat_sessions(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Replay every session by the dialog rules, using the pressed buttons as intents.
-
-    The per-message replies are written as a table (their emitted commands
-    are the rows with a command_kind) and read back.
-    """
-    out_path = out_path or new_table_path(spark, "dialog_replies")
-    replay(spark, data_dir).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return dialog_log.settle_replies(inputs, new_table_path(spark, "dialog_replies"), modal)
 
 
-def replay_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay with order changes shared across each customer's sessions, in time order."""
-    msgs = _messages(spark, data_dir).withColumn("intent", F.col("button_intent"))
-    inputs = dialog.dialog_inputs(msgs, orders(spark, data_dir), _routes(spark, data_dir))
-    return dialog.replay_customers(inputs)
+def replay_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reply, open prompts and order command per message, using the pressed buttons as intents."""
+    return dialog.final_replies(replay(spark, data_dir))
 
 
 def replay_chat_sessions_modal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +75,13 @@ def prompt_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return dialog_reports.prompt_dropoffs(replay(spark, data_dir))
 
 
+def complaint_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls promised to customers who complained in chat, with contact, order and deadline."""
+    return dialog_reports.complaint_callbacks(
+        replay(spark, data_dir), _messages(spark, data_dir), load(spark, data_dir, "shoppers"), orders(spark, data_dir)
+    )
+
+
 def phrases_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed phrases that the dialog can't place and no labelled phrase covers."""
     return dialog_reports.phrases_to_label(
@@ -124,12 +122,15 @@ def _catalog_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame) -> DataFrame:
+def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame,
+                     messages: DataFrame | None = None) -> DataFrame:
     """Reply text, link and nested listings for the given dialog replies.
 
     Content is looked up by each reply's own intent, whether a button or a
-    classifier gave it, and only for the given replies.
+    classifier gave it, and only for the given replies.  ``messages`` holds
+    their texts; the turns table is read unless given.
     """
+    messages = _messages(spark, data_dir) if messages is None else messages
     r = _routes(spark, data_dir).select(F.col("intent").alias("_i"), "route", "facet", "category")
     routed = materialize(
         replies_df.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").drop("_i"), "routed_replies"
@@ -143,7 +144,7 @@ def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame)
     offers = tiers.tier_offer_list(requests, customer_tiers, catalogue).drop("tier")
     facts = spans.unionByName(offers, allowMissingColumns=True).withColumnRenamed("request_id", "message_id")
     searches = routed.where("reply_code = 'price_search'").select("message_id").join(
-        _messages(spark, data_dir).select("message_id", "text"), "message_id"
+        messages.select("message_id", "text"), "message_id"
     )
     resolved = search.resolve_searches(searches, load(spark, data_dir, "category_keywords"),
                                        id_col="message_id", text_col="text")

@@ -1,100 +1,107 @@
 """The dialog rules on a live stream of chat turns, and the transcript it feeds.
 
-Turns come from an intake table without repeated deliveries, are joined to static order facts and routes, and run
-through the same transition function as the batch replay, with each
-session's pending prompts kept in Spark's state store
-(``applyInPandasWithState``).  Replies go to an exactly-once file sink, so a restart
-from the checkpoint neither loses nor repeats an emitted command; that sink
-is in turn read as a stream whose commands feed the command-log stream
-(outcomes and a new orders snapshot per batch).
+Each micro-batch first adds its new messages to an intake table, then replays the
+sessions they belong to from that table and settles order changes with all other
+sessions (``operators.dialog_log``).  A message that arrives late takes its place
+by its own time, whatever the delay, and the replies after it are corrected.
+
+Everything that the stream remembers -- messages, replies with their open prompts
+and commands, orders -- is in tables below ``root``, in folders named by the batch.
+A stopped stream goes on from its checkpoint; a repeated batch replaces its own
+folders, so no message is counted twice and none has more than one command.
+
+A batch reads the session column of the stored messages to find those it needs,
+so take in messages by the minute or hour on a long history, not one by one.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterdesk.operators import dialog, intents, replies
-from counterdesk.streaming import commands as command_stream
-from counterdesk.streaming.sources import INTAKE_SCHEMA, run_to_end, stream_table
-from counterdesk.streaming.turns import run_intake
+from counterdesk.operators import changes, dialog, dialog_log, intents, replies
+from counterdesk.streaming.sources import INTAKE_SCHEMA, run_to_end, store_new_turns, stream_table
 
 
-# State functions drop rows behind the watermark; no message is this late.
-LATENESS = "3650 days"
+def run_dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, root: str,
+                      derive: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+    """Take in all available turns below ``root`` and keep replies and orders current.
 
+    ``derive`` is called per batch with its messages' whole sessions, their
+    current replies, and the batch number.
+    """
+    table, log = posixpath.join(root, "intake"), posixpath.join(root, "replies")
 
-def dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, modal: bool = False,
-                  scope: str = "session") -> DataFrame:
-    """Replies to a stream of turns; ``scope='customer'`` shares order changes across a customer's sessions."""
-    msgs = turns.withWatermark("received_ts", LATENESS).withColumn("intent", F.col("button_intent"))
-    return dialog.replay_stream(dialog.dialog_inputs(msgs, orders, routes), modal, scope=scope)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = store_new_turns(batch, table, batch_id)
+        taken_in = spark.read.schema(INTAKE_SCHEMA).parquet(table).where(F.col("batch_id") <= batch_id)
+        inputs = dialog.dialog_inputs(taken_in.withColumn("intent", F.col("button_intent")), orders, routes)
+        current = dialog_log.settle_replies(inputs, log, batch_id=batch_id, touched=new)
+        outcomes = changes.command_outcomes(dialog.emitted_commands(current), orders)
+        changes.apply_changes(orders, changes.last_accepted(outcomes)).write.mode("overwrite").parquet(
+            posixpath.join(root, "orders", f"batch_id={batch_id}")
+        )
+        if derive:
+            corrected = current.where(F.col("batch_id") == batch_id)
+            derive(dialog_log.of_sessions(taken_in, corrected), corrected, batch_id)
 
+    query = turns.writeStream.option("checkpointLocation", posixpath.join(root, "checkpoint")).foreachBatch(write)
+    run_to_end(query.trigger(availableNow=True).start())
 
-def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                         max_files_per_trigger: int | None = None, scope: str = "session") -> DataFrame:
-    """Run the dialog stream; apply its emitted commands; returns the replies."""
+
+def stored_replies(spark: SparkSession, root: str) -> DataFrame:
+    """The stream's current replies, one per message."""
+    log = spark.read.schema(dialog_log.LOG_SCHEMA).parquet(posixpath.join(root, "replies"))
+    return dialog_log.newest_versions(log, ["batch_id", "round"])
+
+
+def stored_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The orders with all changes made in the dialogs so far."""
+    snapshots = spark.read.parquet(posixpath.join(root, "orders"))
+    newest = snapshots.agg(F.max("batch_id").alias("batch_id"))
+    return snapshots.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id")
+
+
+def _run(spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None, derive=None) -> None:
     from counterdesk.plans.common import load, orders
+
+    routes = intents.route_table(spark, load(spark, data_dir, "category_keywords"))
+    turns = stream_table(spark, data_dir, "turns", max_files_per_trigger)
+    run_dialog_stream(turns, orders(spark, data_dir), routes, root, derive)
+
+
+def stream_chat_sessions(spark: SparkSession, data_dir: str, out_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the dialog stream over the turns table; returns what ``replay_chat_sessions`` gives for all turns."""
     from counterdesk.session import new_table_path
 
     root = out_root or new_table_path(spark, "dialog_stream")
-    typed = orders(spark, data_dir)
-    routes = intents.route_table(spark, load(spark, data_dir, "category_keywords"))
-    run_intake(stream_table(spark, data_dir, "turns", max_files_per_trigger), posixpath.join(root, "intake"))
-    taken_in = spark.readStream.schema(INTAKE_SCHEMA).parquet(posixpath.join(root, "intake", "table"))
-    q = (
-        dialog_stream(taken_in, typed, routes, scope=scope)
-        .writeStream.format("parquet")
-        .option("path", posixpath.join(root, "replies"))
-        .option("checkpointLocation", posixpath.join(root, "checkpoint"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    replies_path = posixpath.join(root, "replies")
-    out = spark.read.parquet(replies_path)
-    # The emitted commands feed the command-log stream, which judges them,
-    # keeps outcomes current and writes an orders snapshot per batch.
-    emitted = dialog.emitted_commands(spark.readStream.schema(out.schema).parquet(replies_path))
-    run_to_end(command_stream.run_command_stream(emitted, spark, typed, posixpath.join(root, "orders")))
-    return out
-
-
-def stream_customer_sessions(spark: SparkSession, data_dir: str, out_root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """The dialog stream with per-customer state: a customer's sessions share order changes."""
-    return stream_chat_sessions(spark, data_dir, out_root, max_files_per_trigger, scope="customer")
+    _run(spark, data_dir, root, max_files_per_trigger)
+    return dialog.final_replies(stored_replies(spark, root))
 
 
 def stream_transcript(spark: SparkSession, data_dir: str, out_root: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append user and assistant lines to a transcript table as replies stream in."""
+    """User and assistant lines of every session, written as messages stream in.
+
+    A batch writes the sessions whose replies it made or corrected; a session's
+    newest lines count.
+    """
     from counterdesk.plans import dialog_jobs
-    from counterdesk.plans.common import load
     from counterdesk.session import new_table_path
 
     root = out_root or new_table_path(spark, "transcript_stream")
-    replies_root = posixpath.join(root, "dialog")
-    stream_chat_sessions(spark, data_dir, replies_root, max_files_per_trigger)
-    turns = load(spark, data_dir, "turns").dropDuplicates(["message_id"])
     table = posixpath.join(root, "transcript")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rendered = dialog_jobs.rendered_replies(spark, data_dir, batch)
-        lines = replies.transcript(turns.join(batch.select("message_id"), "message_id", "left_semi"), rendered)
-        lines.write.mode("overwrite").parquet(posixpath.join(table, f"batch_id={batch_id}"))
-
-    schema = spark.read.parquet(posixpath.join(replies_root, "replies")).schema
-    source = spark.readStream.schema(schema).parquet(posixpath.join(replies_root, "replies"))
-    q = (
-        source.writeStream.option("checkpointLocation", posixpath.join(root, "checkpoint"))
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q)
-    return spark.read.parquet(table).drop("batch_id")
+    def write(messages: DataFrame, corrected: DataFrame, batch_id: int) -> None:
+        rendered = dialog_jobs.rendered_replies(spark, data_dir, corrected, messages)
+        replies.transcript(messages, rendered).write.mode("overwrite").parquet(
+            posixpath.join(table, f"batch_id={batch_id}")
+        )
 
+    _run(spark, data_dir, root, max_files_per_trigger, write)
+    return dialog_log.newest_versions(spark.read.parquet(table), ["batch_id"]).drop("batch_id")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
 import re
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from counterdesk.operators import dialog, dialog_reports, intents
+from counterdesk.operators import dialog, dialog_log, dialog_reports, intents
 from counterdesk.plans import dialog_jobs
 from counterdesk.sources.orders import typed_orders
 from counterdesk.sources.tables import SCHEMAS
@@ -22,7 +25,11 @@ ORDERS = [
 ]
 
 
-def _run(spark, sessions, modal=False, customers=False):
+def _log_path():
+    return os.path.join(tempfile.mkdtemp(prefix="dialog-test-"), "log")
+
+
+def _run(spark, sessions, modal=False):
     """sessions: {session_id: [(text, intent), ...]} for user U1 (made-up chat turns)."""
     rows = []
     mid = 0
@@ -36,7 +43,7 @@ def _run(spark, sessions, modal=False, customers=False):
     kw = spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"])
     routes = intents.route_table(spark, kw)
     inputs = dialog.dialog_inputs(msgs.withColumn("intent", F.col("button_intent")), orders, routes)
-    out = (dialog.replay_customers(inputs, modal) if customers else dialog.replay_sessions(inputs, modal)).collect()
+    out = dialog_log.settle_replies(inputs, _log_path(), modal).collect()
     by = {}
     for r in sorted(out, key=lambda r: (r.session_id, r.seq)):
         by.setdefault(r.session_id, []).append(r)
@@ -86,9 +93,9 @@ def test_complaints(spark):
         "c": [("bad", "complaint_existing"), ("maybe", None)],
     })
     assert codes(got["a"]) == ["ask_complaint_has_order", "list_orders_for_complaint",
-                               "ask_complaint_reason", "complaint_recorded"]
+                               "ask_complaint_reason", "complaint"]
     assert got["a"][3].command_kind == "complaint"
-    assert codes(got["b"]) == ["ask_complaint_has_order", "ask_complaint_text", "general_complaint_recorded"]
+    assert codes(got["b"]) == ["ask_complaint_has_order", "ask_complaint_text", "general_complaint"]
     assert codes(got["c"]) == ["ask_complaint_has_order", "main_menu"]
 
 
@@ -126,7 +133,7 @@ def test_replay_jobs_cover_every_message(spark, sf0001):
     out = dialog_jobs.replay_chat_sessions(spark, sf0001)
     n = spark.read.parquet(f"{sf0001}/turns.parquet").select("message_id").distinct().count()
     assert out.count() == n
-    assert out.where(F.col("reply_code").isNull()).count() == 0
+    assert out.where("reply is null or pending is null").count() == 0
     rendered = dialog_jobs.render_replies(spark, sf0001)
     assert rendered.count() == n and rendered.where(F.col("text").isNull()).count() == 0
     tr = dialog_jobs.chat_transcript(spark, sf0001)
@@ -208,13 +215,75 @@ def test_message_times_survive_clock_changes(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_customer_scope_shares_order_changes(spark):
-    sessions = {
-        "a": [("cancel", "order_cancellation"), ("44", None), ("changed my mind", None)],
-        "b": [("cancel", "order_cancellation"), ("44", None)],
+def test_sessions_share_order_changes(spark):
+    cancel = [("cancel", "order_cancellation"), ("44", None), ("changed my mind", None)]
+    got = _run(spark, {
+        "a": cancel, "b": cancel[:2], "c": [("bad", "complaint_existing"), ("y", None), ("44", None), ("torn", None)],
+        "d": cancel, "e": cancel[:2],
+    })
+    assert codes(got["a"]) == ["list_orders", "ask_cancel_reason", "cancel_recorded"]
+    assert codes(got["b"]) == ["list_orders", "cannot_cancel"]
+    assert got["b"][1].answer_value == "order cancelled"
+    # A complaint opens the order again, for one more change.
+    assert codes(got["d"]) == codes(got["a"]) and codes(got["e"]) == codes(got["b"])
+
+
+def _random_turns(seed, sessions=40, length=14):
+    """Made-up chat turns of many sessions about the same few orders, with equal times and a missing one."""
+    rng = random.Random(seed)
+    texts = [("cancel", "order_cancellation"), ("move", "order_rescheduling"), ("bad", "complaint_existing"),
+             ("42", None), ("44", None), ("44", None), ("2026-3-13", None), ("y", None), ("because", None), (None, None)]
+    rows = []
+    for s in range(sessions):
+        minute = rng.randrange(60)
+        for seq in range(length):
+            minute += rng.randrange(3)
+            ts = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+            text, intent = rng.choice(texts)
+            rows.append((len(rows), f"s{s}", "U1", seq, None if s == seq == 3 else ts, ts, text, intent))
+    return rows
+
+
+def _one_by_one(inputs):
+    """All messages in one sequence by time, with one table of order changes."""
+    rows = [r.asDict() for r in dialog._micros(inputs).collect()]
+    changes, states, out = {}, {}, set()
+    for row in sorted(rows, key=dialog._moment):
+        state = states.setdefault(row["session_id"], {**dialog.new_state(), "changes": changes})
+        r = dialog.step(state, row)
+        out.add((row["message_id"], r["reply_code"], r["pending"], r["command_kind"], r["order_id"],
+                 r["command_new_date"], r["command_reason"], r["answer_value"]))
+    return out
+
+
+def test_settled_replies_equal_one_sequence(spark, sf0001):
+    made_up = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
+    routes = intents.route_table(spark, spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"]))
+    stored = spark.read.parquet(f"{sf0001}/turns.parquet").dropDuplicates(["message_id"])
+    tables = [(stored, dialog_jobs.orders(spark, sf0001))]
+    tables += [(spark.createDataFrame(_random_turns(seed), SCHEMAS["turns"]), made_up) for seed in (1, 2)]
+    for turns, orders in tables:
+        inputs = dialog.dialog_inputs(turns.withColumn("intent", F.col("button_intent")), orders, routes)
+        got = dialog_log.settle_replies(inputs, _log_path()).select(
+            "message_id", "reply_code", "pending", "command_kind", "order_id", "command_new_date", "command_reason",
+            "answer_value",
+        ).collect()
+        assert len(got) == turns.count()
+        assert {tuple(r) for r in got} == _one_by_one(inputs)
+
+
+def test_complaint_callbacks(spark):
+    at = dt.datetime(2026, 3, 1, 23, 30)
+    # Complaints and contacts made up for the test.
+    messages = spark.createDataFrame([(1, "U1", " Torn\n", 0), (2, "U9", None, 0), (3, "U1", "hi", 0)],
+                                     "message_id BIGINT, user_id STRING, text STRING, seq INT").withColumn("ts", F.lit(at))
+    replies = spark.createDataFrame([(1, "complaint", "42"), (2, "general_complaint", None), (3, "fallback", None)],
+                                    "message_id BIGINT, reply_code STRING, order_id STRING")
+    shoppers = spark.createDataFrame([("U1", "Ann", "ann@example.com")], "user_id STRING, display_name STRING, email STRING")
+    orders = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
+    got = dialog_reports.complaint_callbacks(replies, messages, shoppers, orders)
+    due = at + dt.timedelta(hours=2)
+    assert {tuple(r) for r in got.collect()} == {
+        (1, "U1", "Ann", "ann@example.com", "42", "Order Placement", " Torn\n", due),
+        (2, "U9", None, None, None, None, None, due),
     }
-    per_session = _run(spark, sessions)
-    per_customer = _run(spark, sessions, customers=True)
-    assert codes(per_session["b"]) == ["list_orders", "ask_cancel_reason"]
-    assert codes(per_customer["a"]) == ["list_orders", "ask_cancel_reason", "cancel_recorded"]
-    assert codes(per_customer["b"]) == ["list_orders", "cannot_cancel"]

@@ -92,73 +92,43 @@ def test_classify_stream_equals_batch(spark, sf0001, scratch):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_dialog_stream_equals_batch_for_in_order_sessions(spark, sf0001, scratch):
-    from pyspark.sql import Window
-
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_dialog_stream_equals_batch_in_any_arrival_order(spark, sf0001, scratch, newest_first):
+    """Sessions are torn over files that arrive in or against their order, with a restart between them."""
+    from counterdesk.operators import dialog
     from counterdesk.plans import dialog_jobs
     from counterdesk.streaming import dialog as dialog_stream
 
-    data = os.path.join(scratch, "data")
-    os.makedirs(data)
+    data, root = os.path.join(scratch, "data"), os.path.join(scratch, "dialog")
+    folder = os.path.join(data, "turns.parquet")
+    os.makedirs(folder)
     _copy_static(sf0001, data, ["shop_orders", "category_keywords"])
-    _split(sf0001, "turns", data, 3, upto=1)
-    root = os.path.join(scratch, "dialog")
-    dialog_stream.stream_chat_sessions(spark, data, root, max_files_per_trigger=1)
-    _split(sf0001, "turns", data, 3)
-    got = dialog_stream.stream_chat_sessions(spark, data, root, max_files_per_trigger=1)
-    want = dialog_jobs.replay(spark, sf0001)
-
-    turns = spark.read.parquet(os.path.join(sf0001, "turns.parquet")).dropDuplicates(["message_id"])
-    w = Window.partitionBy("session_id").orderBy("received_ts", "message_id")
-    out_of_order = (
-        turns.withColumn("prev_seq", F.lag("seq").over(w))
-        .where(F.col("prev_seq") > F.col("seq"))
-        .select("session_id")
-        .distinct()
-    )
-    cols = list(want.columns)
-    assert got.count() == want.count()
-    in_order_got = got.join(out_of_order, "session_id", "left_anti").select(*cols)
-    in_order_want = want.join(out_of_order, "session_id", "left_anti").select(*cols)
-    assert in_order_want.count() > 0
-    assert rows_of_spark(in_order_got) == rows_of_spark(in_order_want)
-
-    from counterdesk.operators import dialog as dialog_ops
-
-    emitted = dialog_ops.emitted_commands(got)
-    outcomes = command_stream.latest_outcomes(spark, os.path.join(root, "orders"))
-    want_outcomes = changes.command_outcomes(emitted, orders(spark, sf0001))
-    cols = ["command_id", "order_id", "kind", "outcome"]
-    assert rows_of_spark(outcomes.select(*cols)) == rows_of_spark(want_outcomes.select(*cols))
-
-
-def test_customer_scoped_dialog_stream_shares_changes(spark, scratch):
-    import datetime as dt
-
-    from counterdesk.sources.tables import SCHEMAS
+    turns = pq.read_table(os.path.join(sf0001, "turns.parquet")).sort_by([("seq", "ascending"), ("ts", "ascending")])
+    third = -(-turns.num_rows // 3)
+    for part in (2, 1, 0) if newest_first else (0, 1, 2):
+        pq.write_table(turns.slice(part * third, third + 9), os.path.join(folder, f"part-{part}.parquet"))
+        got = dialog_stream.stream_chat_sessions(spark, data, root)
+    assert rows_of_spark(got) == rows_of_spark(dialog_jobs.replay_chat_sessions(spark, sf0001))
+
+    shop_orders = orders(spark, sf0001)
+    commands = dialog.emitted_commands(dialog_jobs.replay(spark, sf0001))
+    outcomes = changes.command_outcomes(commands, shop_orders)
+    want = changes.apply_changes(shop_orders, changes.last_accepted(outcomes))
+    stored = dialog_stream.stored_orders(spark, root)
+    assert rows_of_spark(stored.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_transcript_stream_equals_batch(spark, sf0001, scratch):
+    from counterdesk.plans import dialog_jobs
     from counterdesk.streaming import dialog as dialog_stream
 
     data = os.path.join(scratch, "data")
-    orders_rows = [("44", "Order Confirmation", "3/12/2026", None, None, None, "na", None, None, "U1", None, 0)]
-    spark.createDataFrame(orders_rows, SCHEMAS["shop_orders"]).coalesce(1).write.parquet(
-        os.path.join(data, "shop_orders.parquet"))
-    spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"]).coalesce(1).write.parquet(
-        os.path.join(data, "category_keywords.parquet"))
-    # Chat turns made up for the test: one customer cancels the same order in two sessions.
-    script = [("a", 0, "cancel", "order_cancellation"), ("a", 1, "44", None), ("a", 2, "moving", None),
-              ("b", 0, "cancel", "order_cancellation"), ("b", 1, "44", None)]
-    rows = []
-    for i, (sid, seq, text, intent) in enumerate(script):
-        ts = dt.datetime(2026, 3, 1, 10, i, tzinfo=dt.timezone.utc)
-        rows.append((i + 1, sid, "U1", seq, ts, ts, text, intent))
-    turns_path = os.path.join(data, "turns.parquet")
-    spark.createDataFrame(rows[:3], SCHEMAS["turns"]).coalesce(1).write.parquet(turns_path)
-    spark.createDataFrame(rows[3:], SCHEMAS["turns"]).coalesce(1).write.mode("append").parquet(turns_path)
-    got = dialog_stream.stream_customer_sessions(spark, data, os.path.join(scratch, "dc"), max_files_per_trigger=1)
-    codes = {r.message_id: r.reply_code for r in got.collect()}
-    assert codes[3] == "cancel_recorded" and codes[5] == "cannot_cancel"
-    per_session = dialog_stream.stream_chat_sessions(spark, data, os.path.join(scratch, "ds"), max_files_per_trigger=1)
-    assert {r.message_id: r.reply_code for r in per_session.collect()}[5] == "ask_cancel_reason"
+    os.makedirs(data)
+    _copy_static(sf0001, data, ["shop_orders", "category_keywords", "products", "shoppers"])
+    _split(sf0001, "turns", data, 2)
+    got = dialog_stream.stream_transcript(spark, data, os.path.join(scratch, "lines"), max_files_per_trigger=1)
+    want = dialog_jobs.chat_transcript(spark, sf0001)
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
 
 
 def test_messages_are_kept_however_late_they_arrive(spark, sf0001, scratch):
