@@ -1,16 +1,21 @@
 """Find secrets in texts by fixed patterns and by how badly a string compresses.
 
 Assignments of credentials, access key ids and long hexadecimal strings are
-found by pattern.  Other strings that follow a word like "key" or "bearer" are
+found by pattern.  Other long strings near a word like "key" or "bearer" are
 judged by novelty: zstandard compresses the string with a dictionary made of
-the text around it and of common identifiers.  Names, paths and repeated values
-shrink to a few bytes there; a random secret does not.
+the text around it and of common identifiers.  Names and repeated values shrink to
+a few bytes there.  A random secret takes as many bytes as any random string of its
+length and alphabet, and that is what it is compared with.  Strings made mostly of
+pronounceable words, such as paths, are no secrets even where nothing explains them.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -27,16 +32,32 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: A word that announces a credential, and the next long string within a short distance.
-SENSITIVE = re.compile(
-    r"""(?:key|secret|token|credential|passw|passphrase|bearer|auth|private)[^\n]{0,40}?(?<![A-Za-z0-9+/_=-])"""
-    r"""([A-Za-z0-9+/_=-]{16,})""",
-    re.IGNORECASE | re.ASCII,
+#: A word that announces a credential.
+SENSITIVE = re.compile(r"key|secret|token|credential|passw|passphrase|bearer|auth|private", re.IGNORECASE | re.ASCII)
+LONG_STRING = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Long strings that start this soon after such a word, or after another secret, are judged.
+NEAR_CHARS = 80
+#: Letters that can be spoken: two or more syllables.
+WORD = re.compile(r"(?:[b-df-hj-np-tv-xz]{0,3}[aeiouy]{1,2}){2,}[b-df-hj-np-tv-xz]{0,2}")
+#: The part of a string that such words make up in a name or path.
+WORDY = 0.5
+#: Average length of the parts between separators, up to which a string is a name.
+PART_CHARS = 6.5
+#: Alphabets of encoded secrets, smallest first; strings with other characters count as the last.
+ALPHABETS = (
+    string.digits,
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_uppercase + "234567=",
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters + "+/",
 )
 ASSIGN_LENGTH = 6
 CONTEXT_CHARS = 2_000
-#: Least share of its length that a reported string still takes after compression.
-NOVELTY = 0.8
+RANDOM_CHARS = 4_096
+#: Least bytes that a reported string adds, as a share of what a random string like it adds.
+NOVELTY = 0.9
 
 IDENTIFIERS = (
     "access_key secret_key private_key public_key api_key client_id client_secret authorization bearer "
@@ -49,16 +70,40 @@ _PLAIN = zstandard.ZstdCompressor(level=3, write_content_size=False, write_check
 _FRAME_BYTES = len(_PLAIN.compress(b""))
 
 
+@lru_cache(maxsize=1_000)
+def _random_bytes(alphabet: str, length: int) -> float:
+    """Compressed size of a random string, the same one on every call; beyond a few thousand it is proportional."""
+    if length > RANDOM_CHARS:
+        return _random_bytes(alphabet, RANDOM_CHARS) * length / RANDOM_CHARS
+    chars = random.Random(length).choices(alphabet, k=length)
+    return len(_PLAIN.compress("".join(chars).encode())) - _FRAME_BYTES
+
+
 def novelty(candidate: str, context: str) -> float:
-    """Bytes that the candidate adds to its context when compressed, per byte of the candidate."""
-    raw = candidate.encode()
+    """Bytes that the candidate adds to its context when compressed, as a share of those of a random string."""
     dictionary = zstandard.ZstdCompressionDict(
         (IDENTIFIERS + context).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     compressor = zstandard.ZstdCompressor(
         level=3, dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False
     )
-    return (len(compressor.compress(raw)) - _FRAME_BYTES) / len(raw)
+    added = len(compressor.compress(candidate.encode())) - _FRAME_BYTES
+    used = set(candidate)
+    alphabet = next((a for a in ALPHABETS if used <= set(a)), ALPHABETS[-1])
+    return added / _random_bytes(alphabet, len(candidate))
+
+
+def wordy(candidate: str) -> bool:
+    """The string is a name or path: mostly pronounceable words, or many short parts.
+
+    Names in capitals have separators; without them the string is an encoding.
+    """
+    if candidate.isalnum() and candidate.isupper():
+        return False
+    if len(candidate) <= PART_CHARS * len(re.split(r"[+/_=-]+", candidate)):
+        return True
+    pieces = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", candidate)
+    return sum(len(w) for p in pieces for w in WORD.findall(p.lower())) >= WORDY * len(candidate)
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -70,16 +115,30 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def novel_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Strings in a sensitive context, outside the known spans, that their surroundings don't explain."""
+    """Strings in a sensitive context, outside the known spans, that their surroundings don't explain.
+
+    A secret may go on over several lines: what follows one closely is judged too.
+    """
     spans = []
-    for match in SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        mixed = any(c.isdigit() for c in match[1]) and any(c.isalpha() for c in match[1])
-        if not mixed or any(start < e and s < end for s, e, _ in known):
+    words = (m.end() for m in SENSITIVE.finditer(text))
+    word, reach = next(words, None), -1
+    taken = sorted((start, end) for start, end, _ in known)
+    passed = 0
+    for match in LONG_STRING.finditer(text):
+        start, end = match.span()
+        while word is not None and word <= start:
+            reach = max(reach, word + NEAR_CHARS)
+            word = next(words, None)
+        while passed < len(taken) and taken[passed][1] <= start:
+            passed += 1
+        overlaps = any(s < end and start < e for s, e in taken[passed : passed + len(KINDS)])
+        mixed = any(c.isdigit() for c in match[0]) and any(c.isalpha() for c in match[0])
+        if start > reach or overlaps or not mixed or wordy(match[0]):
             continue
         context = text[max(0, start - CONTEXT_CHARS) : start] + text[end : end + CONTEXT_CHARS]
-        if novelty(match[1], context) >= NOVELTY:
+        if novelty(match[0], context) >= NOVELTY:
             spans.append((start, end, "novel"))
+            reach = max(reach, end + NEAR_CHARS)
     return spans
 
 
