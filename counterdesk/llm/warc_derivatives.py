@@ -11,7 +11,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ from pyspark.sql import DataFrame
 from counterdesk.llm.html_blocks import parse_page
 from counterdesk.llm.text_hashing import slices
 
+PIECE_BYTES = 65_536
+CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+
 SCHEMA = (
     "warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
     "content_type string, source_payload_digest string, block_digest string, record binary"
@@ -59,18 +64,64 @@ def parse_response(message: bytes) -> tuple[int | None, dict[str, str], bytes]:
     return int(status) if status.isdigit() else None, headers, body
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A chunked body in one piece; a body that was stored in one piece stays as it is."""
+    parts, at = [], 0
+    while head := CHUNK_HEAD.match(body, at):
+        size = int(head[1], 16)
+        if size == 0:
+            return b"".join(parts)
+        parts.append(body[head.end() : head.end() + size])
+        at = head.end() + size + 2
+    # Without the closing chunk, the body was cut off if all of it was chunks.
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
+def _inflated(body: bytes, wbits: int) -> bytes | None:
+    """The content of all compressed members up to the first damage, or None if there is none."""
+    parts, at, ended = [], 0, False
+    member = zlib.decompressobj(wbits)
+    while at < len(body):
+        piece = body[at : at + PIECE_BYTES]
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error:
+            break
+        at += len(piece) - len(member.unused_data)
+        if member.eof:
+            ended, member = True, zlib.decompressobj(wbits)
+    return b"".join(parts) if ended or any(parts) else None
+
+
+def page_bytes(headers: dict[str, str], body: bytes) -> bytes:
+    """The body without the transfer and content encodings that the headers name.
+
+    Chunked, gzip and deflate are undone.  Archives often store bodies already
+    decoded under their old headers, so a body that isn't in the named form is
+    returned as it is, as is one in any other encoding.
+    """
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        body = _joined_chunks(body)
+    for encoding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        forms = {"gzip": [31], "x-gzip": [31], "deflate": [15, -15]}.get(encoding.strip(), [])
+        decoded = (_inflated(body, wbits) for wbits in forms)
+        body = next((d for d in decoded if d is not None), body)
+    return body
+
+
 def _charset(headers: dict[str, str]) -> str:
-    name = headers.get("content-type", "").lower().partition("charset=")[2].strip("\"' ").partition(";")[0]
+    name = headers.get("content-type", "").lower().partition("charset=")[2].partition(";")[0].strip("\"' ")
     try:
-        return b"".decode(name or "utf-8") or name or "utf-8"
-    except LookupError:
+        b"a".decode(name, "replace")
+    except (LookupError, ValueError):
         return "utf-8"
+    return name
 
 
 def derive(row: dict) -> list[dict]:
     """The metadata and conversion records of one response."""
     status, http_headers, body = parse_response(row["block"] or b"")
-    page = parse_page(body.decode(_charset(http_headers), "replace"))
+    page = parse_page(page_bytes(http_headers, body).decode(_charset(http_headers), "replace"))
     source_digest = row["payload_digest"] or digest(body)
     description = {
         "http-status": status,
@@ -115,7 +166,8 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` needs record_id, target_uri, warc_date, payload_digest
     (strings) and block (the HTTP message as bytes); other columns are ignored.
-    A missing digest is computed from the body.  A null block counts as empty,
+    A missing digest is computed from the body as stored.  Chunked, gzip and
+    deflate bodies are decoded for the text.  A null block counts as empty,
     and a block without an HTTP head is taken as the body.  Record ids are
     derived from the source, so a second run gives the same ids, and equal
     input rows give equal records.

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import gzip
 import json
 import time
+import zlib
 
 import pytest
 
 from counterdesk.llm.html_blocks import parse_page
 from counterdesk.llm.html_extraction import extract_main_text, main_text
-from counterdesk.llm.warc_derivatives import derive_records, digest, parse_record
+from counterdesk.llm.warc_derivatives import derive_records, digest, page_bytes, parse_record
 
 ARTICLE = """<h1>A title</h1><p>The first paragraph, with <b>bold</b>
    words; and more of it.<p>Second &amp; last one: it isn&#39;t closed<br>here.<ul><li>one<li>two, three</ul>"""
@@ -85,3 +87,41 @@ def test_derived_records_refer_to_their_response(spark):
     assert metadata[0]["WARC-Source-Payload-Digest"] == digest(body)
     assert TEXT in conversion[1].decode()
     assert derive_records(table.limit(0)).collect() == []
+
+
+def _chunked(body, size=7):
+    parts = [body[i : i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%x;n=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+
+def test_encoded_bodies():
+    # Page bodies made up for the test, some of them cut off or not in the form their headers name.
+    page = b"<p>Caf\xc3\xa9 and more words</p>" * 20
+    raw = zlib.compressobj(wbits=-15)
+    packed = gzip.compress(page)
+    gz, chunks = {"content-encoding": "gzip"}, {"transfer-encoding": "chunked"}
+    assert page_bytes(gz, packed) == page
+    assert page_bytes(gz, packed + packed) == page + page
+    assert page_bytes(gz, gzip.compress(b"")) == b""
+    assert page_bytes({"content-encoding": "deflate"}, zlib.compress(page)) == page
+    assert page_bytes({"content-encoding": "deflate"}, raw.compress(page) + raw.flush()) == page
+    assert page_bytes(chunks, _chunked(page)) == page
+    assert page_bytes(gz | chunks, _chunked(packed)) == page
+    assert page_bytes({"content-encoding": "deflate, gzip"}, gzip.compress(zlib.compress(page))) == page
+    assert page.startswith(page_bytes(gz, packed[:-12]))
+    for headers in (gz, chunks, gz | chunks, {"content-encoding": "br"}, {}):
+        assert page_bytes(headers, page) == page
+        assert page_bytes(headers, b"") == b""
+
+
+@pytest.mark.parametrize("charset", ["no-such-charset", "hex", "undefined", "", "utf-8"])
+def test_compressed_response_becomes_text(spark, charset):
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\nContent-Encoding: gzip\r\n\r\n"
+    block = head.encode() + gzip.compress("<title>T</title><p>Café</p>".encode())
+    rows = spark.createDataFrame(
+        [("<urn:1>", "http://example.com/", "2026-03-01T00:00:00Z", None, block)],
+        "record_id string, target_uri string, warc_date string, payload_digest string, block binary",
+    )
+    made = {r.warc_type: parse_record(bytes(r.record))[1] for r in derive_records(rows).collect()}
+    assert made["conversion"].decode() == "Café"
+    assert json.loads(made["metadata"])["title"] == "T"
