@@ -119,6 +119,9 @@ def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id:
     themselves.  A repeated batch replaces its own folders.
     """
     spark = inputs.sparkSession
+    if touched is None:
+        # All rounds must see the same rows, even where copies of a message differ.
+        inputs = materialize(inputs, "dialog_inputs")
     replayed, round_no = inputs if touched is None else of_sessions(inputs, touched), 0
     while True:
         folder = posixpath.join(path, f"batch_id={batch_id}", f"round={round_no}")
@@ -127,9 +130,6 @@ def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id:
         wrong = lookups.where(~F.col("checked_status").eqNullSafe(F.col("seen_status")))
         if wrong.isEmpty():
             return read_log(spark, path, batch_id, round_no)
-        if touched is None and round_no == 0:
-            # Other sessions can't change what is said before a first lookup, so no later round needs the rest.
-            inputs = materialize(of_sessions(inputs, lookups), "dialog_inputs")
         seen = of_sessions(lookups, wrong).where("seen_status is not null").select(
             F.col("message_id").alias("_message"), *dialog.SEEN_COLUMNS
         )
