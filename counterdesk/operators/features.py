@@ -18,30 +18,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from counterdesk.functions.joins import spread_join
 from counterdesk.functions.text import lemmatize, raw_tokens
-from counterdesk.session import collect_bounded
 
 MAX_FEATURES = 2000
-MAX_LEMMAS = 100_000
+#: Up to this many word forms are written into the plan; more are joined as a table.
+LITERAL_LEMMAS = 1_000
 
 
-def lemma_map(lemmas: DataFrame) -> F.Column:
-    """The lemma table as a literal MAP<form, lemma> (a small fixed dictionary)."""
-    rows = collect_bounded(lemmas.select("form", "lemma"), MAX_LEMMAS, "lemma table")
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[x for r in rows for x in (F.lit(r["form"]), F.lit(r["lemma"]))])
+def _joined_tokens(texts: DataFrame, forms: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Normalised tokens by a join of every token with the word forms, put back by position.
 
-
-def tokens(text: F.Column, lemmas: DataFrame) -> F.Column:
-    """Normalised token array of a text column."""
-    return lemmatize(raw_tokens(text), lemma_map(lemmas))
+    Each distinct text is taken apart once; only texts with a listed form come
+    back from the join, all others keep their tokens as they are.
+    """
+    said = texts.select(id_col, F.col(text_col).alias("_said"))
+    once = said.where("_said is not null").select(F.col("_said").alias("_text")).distinct()
+    found = spread_join(
+        once.select("_text", F.posexplode(raw_tokens("_text")).alias("_pos", "_token")), forms, {"_token": "form"}, "_text"
+    )
+    changed = found.groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct("_token", "lemma"))).alias("_lemmas"))
+    none = F.create_map().cast("map<string,string>")
+    return spread_join(said, changed, {"_said": "_text"}, id_col, "left").select(
+        id_col, lemmatize(raw_tokens("_said"), F.coalesce("_lemmas", none)).alias("tokens")
+    )
 
 
 def normalize_text(texts: DataFrame, lemmas: DataFrame, id_col: str = "utterance_id",
-                   text_col: str = "text") -> DataFrame:
-    """(id, tokens) for every text; an empty array for NULL or token-free text."""
-    return texts.select(id_col, tokens(F.col(text_col), lemmas).alias("tokens"))
+                   text_col: str = "text", literal_lemmas: int = LITERAL_LEMMAS) -> DataFrame:
+    """(id, tokens) for every text; an empty array for NULL or token-free text.
+
+    ``lemmas`` may have any size.  Of several lemmas of one form, the first in
+    binary order counts.
+    """
+    forms = lemmas.where("form is not null and lemma is not null").groupBy("form").agg(F.min("lemma").alias("lemma"))
+    few = forms.limit(literal_lemmas + 1).collect()
+    if len(few) > literal_lemmas:
+        return _joined_tokens(texts, forms, id_col, text_col)
+    pairs = [F.lit(x) for r in few for x in (r["form"], r["lemma"])]
+    known = F.create_map(*pairs).cast("map<string,string>")
+    return texts.select(id_col, lemmatize(raw_tokens(text_col), known).alias("tokens"))
 
 
 def tfidf_fit(docs: DataFrame, id_col: str = "utterance_id", max_features: int = MAX_FEATURES) -> DataFrame:

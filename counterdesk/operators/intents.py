@@ -12,13 +12,14 @@ is fitted on them.  The model is then stored as two plain tables:
 A text's intent is the tag with the largest ``sum(weight x tfidf) +
 intercept``; a text without any vocabulary term gets no intent (NULL)
 rather than whichever tag has the largest intercept.  Scoring reads the
-two tables once and runs map-side in an Arrow-batched pandas UDF (a small
-sum of stored term weights per message), so classifying messages needs no shuffle.
+two tables once and runs map-side in a pandas UDF (one sparse matrix product
+per Arrow batch), so classifying messages needs no shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -124,50 +125,62 @@ SCORE_TYPE = T.StructType(
 )
 
 
+def best_intents(token_lists, vocabulary: pd.Index, idf: np.ndarray, weights: np.ndarray,
+                 intercepts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(rows, intents, scores) of the texts that have a vocabulary term, by position.
+
+    The whole batch is one sparse matrix of unit-length TF-IDF rows, held as
+    sorted (row, term) entries, and is multiplied with ``weights`` (intent by
+    term) one intent at a time, so memory grows with the entries only.
+    """
+    lists = [() if tokens is None else tokens for tokens in token_lists]
+    row = np.repeat(np.arange(len(lists)), [len(tokens) for tokens in lists])
+    term = vocabulary.get_indexer(pd.Index(list(chain.from_iterable(lists)), dtype=object))
+    known = term >= 0
+    entries, counts = np.unique(row[known] * len(vocabulary) + term[known], return_counts=True)
+    if not len(entries) or not len(intercepts):
+        return np.array([], int), np.array([], int), np.array([])
+    row, term = np.divmod(entries, len(vocabulary))
+    value = counts * idf[term]
+    rows, starts = np.unique(row, return_index=True)
+    length = np.sqrt(np.add.reduceat(value * value, starts))
+    best, score = np.zeros(len(rows), int), np.full(len(rows), -np.inf)
+    for intent, intercept in enumerate(intercepts):
+        margin = np.add.reduceat(weights[intent, term] * value, starts) / length + intercept
+        higher = margin > score
+        best[higher], score[higher] = intent, margin[higher]
+    return rows, best, score
+
+
 def intent_scorer(model: IntentModel):
     """A pandas UDF from a token array to struct(intent, score), built from the model tables.
 
     The tables are read once here; their size is bounded by the vocabulary
-    cap times the number of intents.
+    cap times the number of intents.  Texts without a vocabulary term get no
+    intent; of equal scores, the first intent by name wins.
     """
-    vrows = collect_bounded(model.vocabulary.select("term", "idf"), MAX_WEIGHT_ROWS, "vocabulary")
+    vrows = sorted(collect_bounded(model.vocabulary.select("term", "idf"), MAX_WEIGHT_ROWS, "vocabulary"))
     wrows = collect_bounded(model.weights, MAX_WEIGHT_ROWS, "intent weights")
-    index = {r["term"]: j for j, r in enumerate(sorted(vrows, key=lambda r: r["term"]))}
-    idf = np.zeros(len(index))
-    for r in vrows:
-        idf[index[r["term"]]] = r["idf"]
+    vocabulary = pd.Index([r["term"] for r in vrows], dtype=object)
+    idf = np.array([r["idf"] for r in vrows], dtype=float)
+    term_pos = {term: j for j, term in enumerate(vocabulary)}
     tags = sorted({r["tag"] for r in wrows})
     tag_pos = {t: k for k, t in enumerate(tags)}
-    w = np.zeros((len(tags), len(index)))
+    w = np.zeros((len(tags), len(vocabulary)))
     b = np.zeros(len(tags))
     for r in wrows:
         if r["term"] is None:
             b[tag_pos[r["tag"]]] = r["weight"]
-        elif r["term"] in index:
-            w[tag_pos[r["tag"]], index[r["term"]]] = r["weight"]
+        elif r["term"] in term_pos:
+            w[tag_pos[r["tag"]], term_pos[r["term"]]] = r["weight"]
 
     @F.pandas_udf(SCORE_TYPE)
     def score(token_lists: pd.Series) -> pd.DataFrame:
-        intents, scores = [], []
-        for toks in token_lists:
-            counts: dict[int, int] = {}
-            if toks is not None:
-                for t in toks:
-                    j = index.get(t)
-                    if j is not None:
-                        counts[j] = counts.get(j, 0) + 1
-            if not counts or not tags:
-                intents.append(None)
-                scores.append(None)
-                continue
-            cols = np.fromiter(counts.keys(), dtype=np.int64)
-            x = np.fromiter(counts.values(), dtype=np.float64) * idf[cols]
-            x /= np.sqrt(np.dot(x, x))
-            margins = w[:, cols] @ x + b
-            k = int(np.argmax(margins))
-            intents.append(tags[k])
-            scores.append(float(margins[k]))
-        return pd.DataFrame({"intent": intents, "score": scores})
+        rows, best, scores = best_intents(token_lists, vocabulary, idf, w, b)
+        intents, found = np.full((2, len(token_lists)), None, dtype=object)
+        intents[rows] = np.array(tags, dtype=object)[best]
+        found[rows] = scores
+        return pd.DataFrame({"intent": intents, "score": found})
 
     return score
 

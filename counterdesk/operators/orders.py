@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import parse_request_date
+from counterdesk.functions.joins import spread_join
 from counterdesk.functions.lists import first_seen_list
 from counterdesk.sources.orders import TYPED_ORDERS_SQL
 
@@ -78,15 +79,10 @@ def owned_pairs(orders: DataFrame) -> DataFrame:
 
 def validate_orders(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """(message_id, user_id, is_valid): the text is exactly one of the sender's order numbers."""
-    pairs = owned_pairs(orders).withColumn("_hit", F.lit(True))
-    return (
-        messages.where(F.col("text").isNotNull())
-        .join(
-            pairs.withColumnRenamed("user_id", "_owner"),
-            (F.col("text") == F.col("order_id")) & (F.col("user_id") == F.col("_owner")),
-            "left",
-        )
-        .select("message_id", "user_id", F.coalesce("_hit", F.lit(False)).alias("is_valid"))
+    pairs = owned_pairs(orders).withColumnRenamed("user_id", "_owner")
+    said = messages.where(F.col("text").isNotNull()).select("message_id", "user_id", "text")
+    return spread_join(said, pairs, {"text": "order_id", "user_id": "_owner"}, "message_id", "left").select(
+        "message_id", "user_id", F.col("order_id").isNotNull().alias("is_valid")
     )
 
 
@@ -101,14 +97,11 @@ FROM m LEFT JOIN p ON p.order_id = m.text AND p.user_id = m.user_id
 def validate_orders_unscoped(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """(message_id, is_valid, owned): the text is any existing order number; owned by the sender?"""
     owners = orders.groupBy("order_id").agg(F.collect_set("user_id").alias("_owners"))
-    return (
-        messages.where(F.col("text").isNotNull())
-        .join(owners, F.col("text") == F.col("order_id"), "left")
-        .select(
-            "message_id",
-            F.col("_owners").isNotNull().alias("is_valid"),
-            F.coalesce(F.array_contains("_owners", F.col("user_id")), F.lit(False)).alias("owned"),
-        )
+    said = messages.where(F.col("text").isNotNull()).select("message_id", "user_id", "text")
+    return spread_join(said, owners, {"text": "order_id"}, "message_id", "left").select(
+        "message_id",
+        F.col("_owners").isNotNull().alias("is_valid"),
+        F.coalesce(F.array_contains("_owners", F.col("user_id")), F.lit(False)).alias("owned"),
     )
 
 
@@ -140,23 +133,18 @@ def order_lookup(messages: DataFrame, orders: DataFrame, cols: list[str] | None
     firsts = first_order_rows(orders, ["order_id", "user_id"], cols).withColumnRenamed(
         "user_id", "_owner"
     )
-    return messages.join(
-        firsts, (F.col("text") == F.col("order_id")) & (F.col("user_id") == F.col("_owner"))
-    ).drop("_owner")
+    return spread_join(messages, firsts, {"text": "order_id", "user_id": "_owner"}, "message_id").drop("_owner")
 
 
 def order_lookup_unscoped(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """The order each message names, whoever owns it: the number's first file row.
 
-    Messages whose text is no order number give no row.  Texts are reduced to
-    distinct ones before they meet the orders, so a phrase that many people
-    send is looked up once.
+    Messages whose text is no order number give no row.
     """
     firsts = first_order_rows(
         orders, ["order_id"], ["user_id", "status", "expected_date_of_delivery", "updated_status"]
     ).withColumnRenamed("user_id", "owner_id")
-    named = firsts.join(messages.select(F.col("text").alias("order_id")).distinct(), "order_id", "left_semi")
-    return messages.select("message_id", F.col("text").alias("order_id")).join(named, "order_id").select(
+    return spread_join(messages.select("message_id", "text"), firsts, {"text": "order_id"}, "message_id").select(
         "message_id", "order_id", "row_pos", "owner_id", "status", "expected_date_of_delivery", "updated_status"
     )
 
@@ -193,9 +181,9 @@ def order_answers(messages: DataFrame, orders: DataFrame) -> DataFrame:
     firsts = first_order_rows(orders, ["order_id", "user_id"], fields).select(
         F.col("order_id").alias("_order"), F.col("user_id").alias("_owner"), *fields
     )
-    m = messages.join(
-        firsts, (F.col("text") == F.col("_order")) & (F.col("user_id") == F.col("_owner")), "left"
-    ).withColumn("_valid", F.col("_order").isNotNull())
+    m = spread_join(messages, firsts, {"text": "_order", "user_id": "_owner"}, "message_id", "left").withColumn(
+        "_valid", F.col("_order").isNotNull()
+    )
     interrupt = F.coalesce(is_exit(F.col("text")), F.lit(False)) | F.coalesce(
         F.col("button_intent").isin(*ORDER_QUESTIONS, *ORDER_REQUESTS, COMPLAINT), F.lit(False)
     )
@@ -302,19 +290,21 @@ def reschedule_check(
 def order_id_near_misses(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """Messages that miss one of the sender's order numbers only by spaces or leading zeros.
 
-    Two equi-joins against the distinct (order_id, owner) pairs: the exact
-    text (to drop messages that are already valid), then the cleaned text.
+    Only texts that cleaning changes can miss so.  They meet the distinct
+    (order_id, owner) pairs twice: with the exact text, to drop messages that
+    are already valid, then with the cleaned text.
     """
     pairs = owned_pairs(orders).withColumnRenamed("user_id", "_owner")
     exact = pairs.select(F.col("order_id").alias("_exact"), F.col("_owner").alias("_exact_owner"))
     cleaned = F.regexp_replace(F.regexp_replace(F.col("text"), r"(?U)^\s+|\s+$", ""), "^0+", "")
-    invalid = (
+    changed = (
         messages.where(F.col("text").isNotNull())
-        .join(exact, (F.col("text") == F.col("_exact")) & (F.col("user_id") == F.col("_exact_owner")), "left_anti")
-        .withColumn("_cleaned", cleaned)
+        .select("message_id", "user_id", "text", cleaned.alias("_cleaned"))
+        .where(F.col("_cleaned") != F.col("text"))
     )
-    return invalid.join(
-        pairs, (F.col("_cleaned") == F.col("order_id")) & (F.col("user_id") == F.col("_owner"))
+    invalid = spread_join(changed, exact, {"text": "_exact", "user_id": "_exact_owner"}, "message_id", "left_anti")
+    return spread_join(
+        invalid, pairs, {"_cleaned": "order_id", "user_id": "_owner"}, "message_id", counted=changed
     ).select("message_id", "user_id", "text", "order_id")
 
 

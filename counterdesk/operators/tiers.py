@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterdesk.functions.joins import spread_join
 from counterdesk.functions.lists import first_seen_list
 from counterdesk.operators.catalog import NO_DISCOUNT, first_listings, real_offers
 
@@ -94,9 +95,10 @@ SELECT tier, count(*) AS n_users, sum(n_delivered) AS n_delivered FROM t GROUP B
 """
 
 
-def request_tiers(requests: DataFrame, tiers: DataFrame) -> DataFrame:
+def request_tiers(requests: DataFrame, tiers: DataFrame, id_col: str = "request_id") -> DataFrame:
     """Attach each request's customer tier; customers unknown to the shop are BS."""
-    return requests.join(tiers.select("user_id", "tier"), "user_id", "left").withColumn(
+    customers = tiers.select(F.col("user_id").alias("_customer"), "tier")
+    return spread_join(requests, customers, {"user_id": "_customer"}, id_col, "left").drop("_customer").withColumn(
         "tier", F.coalesce(F.col("tier"), F.lit("BS"))
     )
 
@@ -195,23 +197,21 @@ def personalised_answers(
         .withColumnRenamed("facet", "top_facet")
         .withColumnRenamed("tier", "top_tier")
     )
-    return (
-        request_tiers(asks, tiers)
-        .join(
-            top,
-            (F.col("category") == F.col("category_key"))
-            & (F.col("facet") == F.col("top_facet"))
-            & (F.col("tier") == F.col("top_tier")),
-        )
-        .select(
-            id_col,
-            "user_id",
-            "facet",
-            "category",
-            "tier",
-            F.col("rank").cast("int").alias("rank"),
-            *LISTING_COLUMNS,
-        )
+    return spread_join(
+        request_tiers(asks, tiers, id_col),
+        top,
+        {"category": "category_key", "facet": "top_facet", "tier": "top_tier"},
+        id_col,
+        counted=asks,
+        counted_on=["category", "facet"],
+    ).select(
+        id_col,
+        "user_id",
+        "facet",
+        "category",
+        "tier",
+        F.col("rank").cast("int").alias("rank"),
+        *LISTING_COLUMNS,
     )
 
 
@@ -252,10 +252,17 @@ WHERE q.facet = 'offer' AND p.rank_offer <= 5
 """
 
 
-def _tier_requests(requests: DataFrame, tiers: DataFrame, facet: str) -> DataFrame:
-    return request_tiers(
-        requests.where(F.col("facet") == facet).select("request_id", "user_id", "category"),
-        tiers,
+def _with_category_facts(requests: DataFrame, tiers: DataFrame, facet: str, facts: DataFrame) -> DataFrame:
+    """The requests of one facet with their tier and the facts of (category_key, served_tier), if any."""
+    asks = requests.where(F.col("facet") == facet).select("request_id", "user_id", "category")
+    return spread_join(
+        request_tiers(asks, tiers),
+        facts,
+        {"category": "category_key", "tier": "served_tier"},
+        "request_id",
+        "left",
+        counted=asks,
+        counted_on=["category"],
     )
 
 
@@ -269,14 +276,8 @@ def tier_price_span(requests: DataFrame, tiers: DataFrame, products: DataFrame)
             F.max("net_discounted_price").alias("max_net_price"),
         )
     )
-    return (
-        _tier_requests(requests, tiers, "price")
-        .join(
-            spans,
-            (F.col("category") == F.col("category_key")) & (F.col("tier") == F.col("served_tier")),
-            "left",
-        )
-        .select("request_id", "tier", "min_net_price", "max_net_price")
+    return _with_category_facts(requests, tiers, "price", spans).select(
+        "request_id", "tier", "min_net_price", "max_net_price"
     )
 
 
@@ -302,14 +303,8 @@ def tier_offer_list(requests: DataFrame, tiers: DataFrame, products: DataFrame)
         "offer",
         out="offers",
     )
-    return (
-        _tier_requests(requests, tiers, "offer")
-        .join(
-            lists,
-            (F.col("category") == F.col("category_key")) & (F.col("tier") == F.col("served_tier")),
-            "left",
-        )
-        .select("request_id", "tier", F.coalesce("offers", F.lit("")).alias("offers"))
+    return _with_category_facts(requests, tiers, "offer", lists).select(
+        "request_id", "tier", F.coalesce("offers", F.lit("")).alias("offers")
     )
 
 

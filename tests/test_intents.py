@@ -7,6 +7,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,40 @@ def test_normalize_text_matches_python(spark, sf001):
         assert got[u.utterance_id] == _py_tokens(u.text, lem), u.text
 
 
+def test_long_lemma_tables_are_joined(spark, sf001):
+    """The joined form gives the tokens of the literal one, also for repeated and missing texts."""
+    utts = spark.read.parquet(os.path.join(sf001, "utterances.parquet"))
+    lemmas = spark.read.parquet(os.path.join(sf001, "lemmas.parquet"))
+    extra = spark.createDataFrame([(1, None), (1, ""), (2, "Parkas parkas  SHIRTS parkas"), (2, "hi")], "utterance_id BIGINT, text STRING")
+    utts = utts.select("utterance_id", "text").unionByName(extra)
+    few = features.normalize_text(utts, lemmas)
+    joined = features.normalize_text(utts, lemmas, literal_lemmas=0)
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, few.collect()))
+    # More word forms than fit a plan as literals.
+    many = lemmas.unionByName(spark.range(150_000).selectExpr("concat('zz', id) AS form", "concat('z', id) AS lemma"))
+    got = features.normalize_text(spark.createDataFrame([(1, "zz7 parkas zz149999")], "utterance_id BIGINT, text STRING"), many)
+    assert got.collect()[0].tokens == ["z7", "parka", "z149999"]
+
+
+def test_batch_scores_equal_single_messages():
+    rng = np.random.default_rng(3)
+    terms = [f"t{i}" for i in range(40)]
+    idf, w, b = rng.random(40) + 1, rng.normal(size=(6, 40)), rng.normal(size=6)
+    texts = [list(rng.choice([*terms, "unknown"], size=n)) for n in rng.integers(0, 12, 300)] + [None, [], ["unknown"]]
+    rows, best, scores = intents.best_intents(pd.Series(texts), pd.Index(terms, dtype=object), idf, w, b)
+    got = {r: (k, s) for r, k, s in zip(rows, best, scores)}
+    for i, text in enumerate(texts):
+        counts = np.array([(text or []).count(t) for t in terms])
+        if not counts.any():
+            assert i not in got
+            continue
+        x = counts * idf
+        margins = w @ (x / np.sqrt(x @ x)) + b
+        assert got[i][0] == margins.argmax() and abs(got[i][1] - margins.max()) < 1e-12
+    nothing = intents.best_intents(pd.Series([], dtype=object), pd.Index(terms, dtype=object), idf, w, b)
+    assert all(len(part) == 0 for part in nothing)
+
+
 def test_tfidf_matches_brute_force(spark, sf001):
     lem = _lemmas(spark, sf001)
     utts = [u for u in spark.read.parquet(os.path.join(sf001, "utterances.parquet")).collect() if u.text is not None]
