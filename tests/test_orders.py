@@ -288,3 +288,41 @@ def test_merging_a_newer_export(spark):
     }
     again = follow_up.merge_order_export(merged.join(table.select("order_id", "n_accepted"), "order_id", "left"), export)
     assert {r.change for r in again.collect()} == {"same", "absent"}
+
+
+@pytest.mark.parametrize(
+    "job, kind", [("apply_cancellations", "cancel"), ("apply_reschedules", "reschedule"), ("apply_complaints", "complaint")]
+)
+def test_orders_after_one_kind_of_command(spark, sf001, job, kind):
+    """Every row of an order carries the last accepted command of the kind; all else stays as exported."""
+    typed = typed_orders(read_table(spark, sf001, "shop_orders")).orderBy("row_pos").collect()
+    facts = {}
+    for r in typed:
+        facts.setdefault(r.order_id, r.asDict())
+    log = read_table(spark, sf001, "order_commands").where(F.col("kind") == kind).dropDuplicates(["command_id"])
+    cmds = sorted((r.asDict() for r in log.withColumn("day", F.to_date("ts")).collect()), key=lambda c: (c["ts"], c["command_id"]))
+    outcomes = _fold(cmds, facts)
+    last = {c["order_id"]: c for c in cmds if outcomes[c["command_id"]] == "accepted"}
+    status = {"cancel": "order cancelled", "reschedule": "order rescheduled", "complaint": "order complaint"}[kind]
+    want = []
+    for r in typed:
+        row, c = r.asDict(), last.get(r.order_id)
+        if c:
+            row["updated_status"], row["updated_status_reason"] = status, c["reason"]
+            row["updated_status_date"] = c["new_date"] if kind == "reschedule" else c["day"]
+        want.append(row)
+    assert last
+    assert [r.asDict() for r in getattr(order_jobs, job)(spark, sf001).orderBy("row_pos").collect()] == want
+
+
+def test_state_is_merged_into_an_earlier_table(spark, sf0001, tmp_path):
+    """Orders that the export lacks stay, changed ones are replaced, new ones are added."""
+    state = order_jobs.order_current_state(spark, sf0001)
+    first, second = [r.order_id for r in state.orderBy("order_id").limit(2).collect()]
+    gone = state.where(F.col("order_id") == first).withColumn("order_id", F.lit("from an earlier export"))
+    outdated = state.withColumn("status", F.when(F.col("order_id") == second, "outdated").otherwise(F.col("status")))
+    earlier = str(tmp_path / "state")
+    outdated.where(F.col("order_id") != first).unionByName(gone).write.parquet(earlier)
+    merged = order_jobs.order_current_state(spark, sf0001, earlier)
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(merged) == rows(state.unionByName(gone))
