@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import parse_request_date
+from counterdesk.functions.joins import spread_join
 from counterdesk.operators.changes import UPDATED_STATUS
 from counterdesk.operators.orders import (
     ANSWER_FIELDS,
@@ -122,10 +123,10 @@ def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) ->
         "expected_date_of_return_pickup", "expected_date_of_replacement", "updated_status",
     )
     r = routes.select(F.col("intent").alias("_i"), F.col("route"))
+    said = messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent")
     return (
-        messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent")
+        spread_join(said, facts, {"text": "_order", "user_id": "_owner"}, "message_id", "left")
         .join(F.broadcast(r), F.col("intent") == F.col("_i"), "left")
-        .join(facts, (F.col("text") == F.col("_order")) & (F.col("user_id") == F.col("_owner")), "left")
         .withColumn("valid", F.coalesce("valid", F.lit(False)))
         .withColumn("requested_date", parse_request_date(F.col("text")))
         .select(*INPUT_COLUMNS)
