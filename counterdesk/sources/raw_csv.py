@@ -40,12 +40,13 @@ def read_numbered_csv(
     )
     lines = materialize(lines, "csv_records")
     in_name_order = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    files = lines.groupBy("file").agg(
-        F.min("at").alias("header_at"),
-        F.count(F.lit(1)).alias("n_lines"),
-        F.transform(F.min_by("fields", "at"), lambda name: F.ltrim(name, F.lit("\ufeff"))).alias("header"),
-    ).select(
-        "file", "header_at", "header", F.coalesce(F.sum(F.col("n_lines") - 1).over(in_name_order), F.lit(0)).alias("before")
+    starts = lines.groupBy(F.col("file").alias("_file")).agg(
+        F.min("at").alias("header_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+    # Headers are looked up by place: an aggregate over all fields would sort every record.
+    files = lines.join(F.broadcast(starts), (F.col("file") == F.col("_file")) & (F.col("at") == F.col("header_at"))).select(
+        "file", "header_at", F.transform("fields", lambda name: F.ltrim(name, F.lit("\ufeff"))).alias("header"),
+        F.coalesce(F.sum(F.col("n_lines") - 1).over(in_name_order), F.lit(0)).alias("before"),
     )
     files = materialize(files, "csv_files")
     required = F.array(*[F.lit(c) for c in columns if c not in optional])
@@ -58,7 +59,7 @@ def read_numbered_csv(
         return F.nullif(F.get("fields", place), F.lit("")).alias(name)
 
     return (
-        lines.join(files, "file")
+        lines.join(F.broadcast(files), "file")
         .where(F.col("at") > F.col("header_at"))
         .select((F.col("at") - F.col("header_at") - 1 + F.col("before")).alias("row_pos"), *map(field, columns))
     )
