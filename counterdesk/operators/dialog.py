@@ -5,7 +5,7 @@ joined onto the turns: the intent and its route, whether the text is one of
 the sender's order numbers and that order's facts (first file row), and
 whether the text is a valid date.  What remains is the ordered, stateful part
 -- which prompt is pending -- and that runs per session, in (ts, seq,
-message_id) order, through one transition function (``mapInPandas`` over
+message_id) order, through one transition function (``mapInArrow`` over
 session-sorted partitions).
 
 State is a set of independent flags (several prompts can be pending at
@@ -34,8 +34,10 @@ Reply codes (one per message):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +94,6 @@ OUTPUT_SCHEMA = (
     "answer_value STRING, command_kind STRING, command_new_date DATE, command_reason STRING, "
     "pending STRING, checked_order STRING, checked_status STRING"
 )
-OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 # Times pass through Python as whole microseconds, so clock changes can't shift them.
 _PYTHON_SCHEMA = OUTPUT_SCHEMA.replace("ts TIMESTAMP", "ts BIGINT")
 
@@ -105,12 +106,13 @@ def _timestamps(replies: DataFrame) -> DataFrame:
     return replies.withColumn("ts", F.timestamp_micros("ts"))
 
 
-def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) -> DataFrame:
+def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Turns with everything the rules need per message, joined in Spark.
 
     ``messages``: distinct turns with an ``intent`` column (the pressed
     button or a classifier's output); ``orders``: typed orders; ``routes``:
-    the route table.
+    the route table.  ``counted``: a table of about the same messages that is
+    cheap to read, such as the turns with their copies, to find busy texts in.
     """
     facts = first_order_rows(
         orders,
@@ -125,7 +127,7 @@ def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) ->
     r = routes.select(F.col("intent").alias("_i"), F.col("route"))
     said = messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent")
     return (
-        spread_join(said, facts, {"text": "_order", "user_id": "_owner"}, "message_id", "left")
+        spread_join(said, facts, {"text": "_order", "user_id": "_owner"}, "message_id", "left", counted)
         .join(F.broadcast(r), F.col("intent") == F.col("_i"), "left")
         .withColumn("valid", F.coalesce("valid", F.lit(False)))
         .withColumn("requested_date", parse_request_date(F.col("text")))
@@ -412,18 +414,21 @@ def replay_rows(rows: list[dict], state: dict, modal: bool = False) -> list[dict
     return out
 
 
-def _records(pdf: pd.DataFrame) -> list[dict]:
-    recs = pdf.to_dict("records")
-    for r in recs:
-        for k, v in r.items():
-            if v is pd.NaT or (isinstance(v, float) and pd.isna(v)):
-                r[k] = None
-        r["valid"] = bool(r["valid"])
-    return recs
+def _records(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch; missing values are None and whole numbers stay exact."""
+    columns = [
+        c.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(c.type) else c.to_pylist() for c in batch.columns
+    ]
+    for values in zip(*columns):
+        yield dict(zip(batch.schema.names, values))
 
 
-def _frame(results: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(results, columns=OUTPUT_COLUMNS)
+def _batch(results: list[dict]) -> pa.RecordBatch:
+    types = {"BIGINT": pa.int64(), "INT": pa.int32(), "DATE": pa.date32(), "STRING": pa.string()}
+    fields = [field.split() for field in _PYTHON_SCHEMA.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[name] for r in results], types[kind]) for name, kind in fields], [name for name, _ in fields]
+    )
 
 
 def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
@@ -431,7 +436,7 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
 
     Turns are hash-partitioned by session and sorted by (session, ts, seq,
     message_id) inside each partition, so every session arrives as one
-    contiguous run.  ``mapInPandas`` then streams through the partition
+    contiguous run.  ``mapInArrow`` then streams through the partition
     holding only the current session's state -- no session is ever
     gathered into one in-memory group.
 
@@ -442,19 +447,19 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
 
     def run(batches):
         session, state = None, None
-        for pdf in batches:
+        for batch in batches:
             results = []
-            for row in _records(pdf):
+            for row in _records(batch):
                 if state is None or row["session_id"] != session:
                     session, state = row["session_id"], new_state()
                 results.extend(replay_rows([row], state, modal))
-            yield _frame(results)
+            yield _batch(results)
 
     return _timestamps(
         _micros(inputs)
         .repartition("session_id")
         .sortWithinPartitions("session_id", "ts", "seq", "message_id")
-        .mapInPandas(run, _PYTHON_SCHEMA)
+        .mapInArrow(run, _PYTHON_SCHEMA)
     )
 
 

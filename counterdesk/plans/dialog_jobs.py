@@ -37,7 +37,8 @@ def replay(spark: SparkSession, data_dir: str, modal: bool = False, intents_df:
         with_intent = msgs.withColumn("intent", F.col("button_intent"))
     else:
         with_intent = msgs.join(intents_df.select("message_id", "intent"), "message_id", "left")
-    inputs = dialog.dialog_inputs(with_intent, orders(spark, data_dir), _routes(spark, data_dir))
+    inputs = dialog.dialog_inputs(with_intent, orders(spark, data_dir), _routes(spark, data_dir),
+                                  counted=load(spark, data_dir, "turns"))
     return dialog_log.settle_replies(inputs, new_table_path(spark, "dialog_replies"), modal)
 
 

@@ -215,6 +215,16 @@ def test_message_times_survive_clock_changes(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
+def test_message_numbers_stay_exact_next_to_missing_ones(spark):
+    """Made-up turns: one without a number, one whose number has no exact floating-point form."""
+    large = 2**53 + 1
+    inputs = spark.createDataFrame([(None, "s", 0), (large, "s", 1)], "message_id BIGINT, session_id STRING, seq INT")
+    inputs = inputs.withColumn("ts", F.timestamp_seconds(F.lit(0))).withColumn("valid", F.lit(False))
+    inputs = inputs.select(*[c if c in inputs.columns else F.lit(None).cast("string").alias(c)
+                             for c in dialog.INPUT_COLUMNS])
+    assert {r.message_id for r in dialog.replay_sessions(inputs).collect()} == {None, large}
+
+
 def test_sessions_share_order_changes(spark):
     cancel = [("cancel", "order_cancellation"), ("44", None), ("changed my mind", None)]
     got = _run(spark, {
