@@ -34,11 +34,11 @@ Reply codes (one per message):
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterdesk.functions.dates import parse_request_date
@@ -94,8 +94,20 @@ OUTPUT_SCHEMA = (
     "answer_value STRING, command_kind STRING, command_new_date DATE, command_reason STRING, "
     "pending STRING, checked_order STRING, checked_status STRING"
 )
+# Replies of a revisable session (1) rest on order changes that other sessions may make.  Their
+# messages are kept beside the replies, so the session can be replayed from them; others have NULL.
+KEPT_SCHEMA = (
+    "text STRING, route STRING, valid BOOLEAN, status STRING, expected_date_of_delivery DATE, "
+    "expected_date_of_refund DATE, expected_date_of_return_pickup DATE, "
+    "expected_date_of_replacement DATE, updated_status STRING, requested_date DATE"
+)
+REPLAY_SCHEMA = f"{OUTPUT_SCHEMA}, {KEPT_SCHEMA}, revisable INT"
 # Times pass through Python as whole microseconds, so clock changes can't shift them.
-_PYTHON_SCHEMA = OUTPUT_SCHEMA.replace("ts TIMESTAMP", "ts BIGINT")
+_PYTHON_SCHEMA = REPLAY_SCHEMA.replace("ts TIMESTAMP", "ts BIGINT")
+REPLY_COLUMNS = [field.split()[0] for field in OUTPUT_SCHEMA.split(", ")]
+_KEPT = [field.split()[0] for field in KEPT_SCHEMA.split(", ")]
+# Requests that depend on whether the order can still be changed.
+CHANGE_REQUESTS = ("order_cancellation", "order_rescheduling")
 
 
 def _micros(inputs: DataFrame) -> DataFrame:
@@ -190,6 +202,20 @@ def _change_before(state: dict, row: dict) -> str | None:
     return status
 
 
+def plain_reply(state: dict, text: str | None, intent: str | None, route: str | None, modal: bool = False) -> str | None:
+    """The reply to a message that neither answers a prompt nor opens one; None for all others.
+
+    More than half of all messages are such, and they leave the state as it is.
+    """
+    if modal and (state["flags"] or state["ended"] or _low(text) == "exit"):
+        return None
+    if route in CATALOG_ROUTES:
+        return route
+    if state["flags"] or route in ORDER_ROUTES or intent == "complaint_existing":
+        return None
+    return "fallback"
+
+
 def step(state: dict, row: dict, modal: bool = False) -> dict:
     """Apply one message to the state; returns the output fields for that message."""
     flags = set(state["flags"])
@@ -197,6 +223,7 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
            "command_kind": None, "command_new_date": None, "command_reason": None,
            "checked_order": None, "checked_status": None}
     text, low, intent, route = row["text"], _low(row["text"]), row["intent"], row["route"]
+    plain = plain_reply(state, text, intent, route, modal)
 
     def store_order():
         state["order"] = _order_from(row)
@@ -284,11 +311,11 @@ def step(state: dict, row: dict, modal: bool = False) -> dict:
         else:
             refuse("cannot_cancel")
 
-    if modal:
+    if plain is not None:
+        out["reply_code"] = plain
+    elif modal:
         _modal_step(state, row, flags, out, low, intent, route, store_order, after_valid_order,
                     date_answer, record_cancel, record_reschedule)
-    elif route in CATALOG_ROUTES:
-        out["reply_code"] = route
     elif intent == "complaint_existing":
         flags.add("new_existing_complaint")
         out["reply_code"] = "ask_complaint_has_order"
@@ -396,39 +423,54 @@ def _modal_step(state, row, flags, out, low, intent, route, store_order, after_v
     elif low == "exit":
         state["ended"] = True
         out["reply_code"] = "session_ended"
-    elif route in CATALOG_ROUTES:
-        out["reply_code"] = route
     elif route in ORDER_ROUTES or intent == "complaint_existing":
         flags.add("order_id")
         state["intent"] = intent
         out["reply_code"] = "list_orders"
 
 
-def replay_rows(rows: list[dict], state: dict, modal: bool = False) -> list[dict]:
-    """Run ordered rows of one session through the rules, updating ``state``."""
-    out = []
-    for row in rows:
-        res = step(state, row, modal)
-        res.update({c: row[c] for c in ("message_id", "session_id", "user_id", "seq", "ts", "intent")})
-        out.append(res)
-    return out
-
+def _values(column: pa.Array) -> list:
+    """The values of a column; missing ones are None and whole numbers stay exact."""
+    # NumPy is quicker, but has no missing whole numbers.
+    exact = column.null_count == 0 or pa.types.is_string(column.type) or pa.types.is_date(column.type)
+    return column.to_numpy(zero_copy_only=False).tolist() if exact else column.to_pylist()
 
-def _records(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows of a batch; missing values are None and whole numbers stay exact."""
-    columns = [
-        c.to_numpy(zero_copy_only=False).tolist() if pa.types.is_string(c.type) else c.to_pylist() for c in batch.columns
-    ]
-    for values in zip(*columns):
-        yield dict(zip(batch.schema.names, values))
 
+def _replay_batch(batch: pa.RecordBatch, session: str | None, state: dict | None, modal: bool) -> tuple:
+    """Run session-sorted messages through the rules; returns their replies and the last session with its state.
 
-def _batch(results: list[dict]) -> pa.RecordBatch:
-    types = {"BIGINT": pa.int64(), "INT": pa.int32(), "DATE": pa.date32(), "STRING": pa.string()}
-    fields = [field.split() for field in _PYTHON_SCHEMA.split(", ")]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[name] for r in results], types[kind]) for name, kind in fields], [name for name, _ in fields]
-    )
+    ``session`` and ``state`` are those that the messages before ended with.
+    """
+    names, size = batch.schema.names, batch.num_rows
+    columns = [_values(c) for c in batch.columns]
+    sessions, texts, intents, routes = (columns[names.index(c)] for c in ("session_id", "text", "intent", "route"))
+    types = {"BIGINT": pa.int64(), "INT": pa.int32(), "DATE": pa.date32(), "STRING": pa.string(), "BOOLEAN": pa.bool_()}
+    schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, _PYTHON_SCHEMA.split(", "))])
+    results = {name: [None] * size for name in schema.names if name not in names}
+    codes, pending = results["reply_code"], results["pending"]
+    for i in range(size):
+        if state is None or sessions[i] != session:
+            session, state = sessions[i], new_state()
+        code = plain_reply(state, texts[i], intents[i], routes[i], modal)
+        if code is not None:
+            codes[i] = code
+            if state["flags"]:
+                pending[i] = ",".join(state["flags"])
+            continue
+        for name, value in step(state, {name: c[i] for name, c in zip(names, columns)}, modal).items():
+            if value is not None:
+                results[name][i] = value
+    # A missing row number takes a missing value.
+    kept = pc.if_else(pc.equal(batch.column("revisable"), 1), pa.array(range(size), pa.int64()), None)
+    arrays = []
+    for field in schema:
+        if field.name in results:
+            arrays.append(pa.array(results[field.name], field.type))
+        elif field.name in _KEPT:
+            arrays.append(batch.column(field.name).take(kept))
+        else:
+            arrays.append(batch.column(field.name))
+    return pa.RecordBatch.from_arrays(arrays, schema=schema), session, state
 
 
 def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
@@ -444,21 +486,30 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
     ``SEEN_COLUMNS``.  ``checked_order`` and ``checked_status`` tell which
     order a reply looked up and the change it found, if any.
     """
+    return replay_for_log(inputs, modal).select(*REPLY_COLUMNS)
+
+
+def replay_for_log(inputs: DataFrame, modal: bool = False) -> DataFrame:
+    """The replies of :func:`replay_sessions` with what is needed to replay sessions again.
+
+    Only sessions that ask for a change and name an order can look one up: these
+    are ``revisable`` and keep their messages in the columns of ``KEPT_SCHEMA``.
+    """
 
     def run(batches):
         session, state = None, None
         for batch in batches:
-            results = []
-            for row in _records(batch):
-                if state is None or row["session_id"] != session:
-                    session, state = row["session_id"], new_state()
-                results.extend(replay_rows([row], state, modal))
-            yield _batch(results)
+            replies, session, state = _replay_batch(batch, session, state, modal)
+            yield replies
 
+    # The window finds the rows as they are dealt and sorted already.
+    session = Window.partitionBy("session_id")
+    asks, names = F.max(F.col("intent").isin(*CHANGE_REQUESTS)).over(session), F.max("valid").over(session)
     return _timestamps(
         _micros(inputs)
         .repartition("session_id")
         .sortWithinPartitions("session_id", "ts", "seq", "message_id")
+        .withColumn("revisable", F.coalesce(asks & names, F.lit(False)).cast("int"))
         .mapInArrow(run, _PYTHON_SCHEMA)
     )
 

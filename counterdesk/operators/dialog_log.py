@@ -20,6 +20,11 @@ Every round is a folder of the log, ``batch_id=N/round=K``, holding the whole
 sessions it replayed.  The newest version of a session counts.  The same log
 serves one batch over all sessions and a stream in which each micro-batch
 replays the sessions that got new messages, however late those are.
+
+Most sessions never look up an order, so no other session can change their
+replies.  The log holds the others apart (``revisable=1``), with their messages:
+later rounds read only these, and the prepared messages of all sessions are
+computed and dealt out once.
 """
 
 from __future__ import annotations
@@ -33,18 +38,21 @@ from counterdesk.operators import dialog
 from counterdesk.operators.changes import BUCKET_MICROS, UPDATED_STATUS
 from counterdesk.session import materialize
 
-LOG_SCHEMA = dialog.OUTPUT_SCHEMA + ", batch_id BIGINT, round INT"
+LOG_SCHEMA = dialog.REPLAY_SCHEMA + ", batch_id BIGINT, round INT"
+REPLY_COLUMNS = [*dialog.REPLY_COLUMNS, "batch_id", "round"]
 
 
 def newest_versions(log: DataFrame, version: list[str]) -> DataFrame:
     """The rows of each session's newest version; ``version`` names the columns that number them from 0.
 
     Only sessions written again after the very first version are looked up, so
-    a log with few corrections costs one small join.
+    a log with few corrections costs one small join, and one without any none.
     """
     again = F.lit(False)
     for column in version:
         again = again | (F.col(column) > 0)
+    if log.where(again).isEmpty():
+        return log
     newest = (
         log.where(again).groupBy(F.col("session_id").alias("_session"))
         .agg(F.max(F.struct(*version)).alias("_newest"))
@@ -53,12 +61,34 @@ def newest_versions(log: DataFrame, version: list[str]) -> DataFrame:
     return joined.where(F.col("_newest").isNull() | (F.struct(*version) == F.col("_newest"))).select(*log.columns)
 
 
-def read_log(spark: SparkSession, path: str, batch_id: int, round_no: int | None = None) -> DataFrame:
-    """The current replies after the given batch, or after one of its rounds."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col("batch_id") <= batch_id)
+def read_log(spark: SparkSession, path: str, batch_id: int | None = None, round_no: int | None = None) -> DataFrame:
+    """The current replies: after all batches, after the given one, or after one of its rounds."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    if batch_id is not None:
+        log = log.where(F.col("batch_id") <= batch_id)
     if round_no is not None:
         log = log.where((F.col("batch_id") < batch_id) | (F.col("round") <= round_no))
-    return newest_versions(log, ["batch_id", "round"])
+    if log.where("batch_id > 0").isEmpty():
+        # Within one batch, only revisable sessions have several versions.
+        current = log.where("revisable = 0").unionByName(newest_versions(log.where("revisable = 1"), ["round"]))
+    else:
+        current = newest_versions(log, ["batch_id", "round"])
+    return current.select(*REPLY_COLUMNS)
+
+
+def revisable_messages(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The prepared messages of all revisable sessions, as the first round of their newest batch stored them."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(path).where(
+        (F.col("batch_id") <= batch_id) & (F.col("round") == 0) & (F.col("revisable") == 1)
+    )
+    return newest_versions(log, ["batch_id"]).select(*dialog.INPUT_COLUMNS)
+
+
+def order_events(replies: DataFrame) -> DataFrame:
+    """The replies that look up or change an order."""
+    return replies.where("checked_order is not null or command_kind is not null").select(
+        "message_id", "session_id", "seq", "ts", "order_id", "command_kind", "checked_order", "checked_status"
+    )
 
 
 def changes_before_lookups(replies: DataFrame) -> DataFrame:
@@ -74,7 +104,7 @@ def changes_before_lookups(replies: DataFrame) -> DataFrame:
         F.col("session_id").alias("session"),
         F.concat_ws(",", *place).alias("at"),
     )
-    events = replies.where("checked_order is not null or command_kind is not null").select(
+    events = order_events(replies).select(
         "message_id",
         "session_id",
         F.coalesce("checked_order", "order_id").alias("seen_order"),
@@ -103,37 +133,43 @@ def changes_before_lookups(replies: DataFrame) -> DataFrame:
     )
 
 
-def of_sessions(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows of the given sessions."""
+def of_sessions(rows: DataFrame, sessions: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of the given sessions, or with ``left_anti`` those of all others."""
     wanted = sessions.select(F.col("session_id").alias("_session")).distinct()
-    return rows.join(wanted, F.col("session_id").eqNullSafe(F.col("_session")), "left_semi")
+    return rows.join(wanted, F.col("session_id").eqNullSafe(F.col("_session")), how)
 
 
-def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id: int = 0,
-                   touched: DataFrame | None = None) -> DataFrame:
+def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id: int = 0) -> DataFrame:
     """Replay sessions into the log at ``path`` until all of them agree on every order; returns all replies.
 
-    ``inputs``: the prepared messages of all sessions so far
-    (:func:`dialog.dialog_inputs`).  ``touched``: the sessions to replay; all
-    unless given.  Sessions that an order change of these reaches follow by
-    themselves.  A repeated batch replaces its own folders.
+    ``inputs``: the prepared messages (:func:`dialog.dialog_inputs`) of the
+    sessions to replay, each with all its messages so far.  Sessions of earlier
+    batches that an order change of these reaches follow by themselves.  A
+    repeated batch replaces its own folders.
     """
     spark = inputs.sparkSession
-    if touched is None:
-        # All rounds must see the same rows, even where copies of a message differ.
-        inputs = materialize(inputs, "dialog_inputs")
-    replayed, round_no = inputs if touched is None else of_sessions(inputs, touched), 0
+    replayed, round_no, events, wrong = inputs, 0, None, None
     while True:
         folder = posixpath.join(path, f"batch_id={batch_id}", f"round={round_no}")
-        dialog.replay_sessions(replayed, modal).write.mode("overwrite").parquet(folder)
-        lookups = materialize(changes_before_lookups(read_log(spark, path, batch_id, round_no)), "order_lookups")
-        wrong = lookups.where(~F.col("checked_status").eqNullSafe(F.col("seen_status")))
+        dialog.replay_for_log(replayed, modal).write.mode("overwrite").partitionBy("revisable").parquet(folder)
+        if events is None:
+            events = order_events(read_log(spark, path, batch_id, round_no))
+        else:
+            replies = spark.read.schema(dialog.REPLAY_SCHEMA).parquet(folder)
+            events = of_sessions(events, wrong, "left_anti").unionByName(order_events(replies))
+        events = materialize(events, "order_events")
+        lookups = materialize(changes_before_lookups(events), "order_lookups")
+        # A table of its own, as it is small enough to be sent to all tasks in most rounds.
+        wrong = materialize(
+            lookups.where(~F.col("checked_status").eqNullSafe(F.col("seen_status"))).select("session_id").distinct(),
+            "sessions_to_mend",
+        )
         if wrong.isEmpty():
             return read_log(spark, path, batch_id, round_no)
         seen = of_sessions(lookups, wrong).where("seen_status is not null").select(
             F.col("message_id").alias("_message"), *dialog.SEEN_COLUMNS
         )
-        replayed = of_sessions(inputs, wrong).join(
+        replayed = of_sessions(revisable_messages(spark, path, batch_id), wrong).join(
             seen, F.col("message_id").eqNullSafe(F.col("_message")), "left"
         ).drop("_message")
         round_no += 1

@@ -39,15 +39,17 @@ def run_dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, ro
         spark = batch.sparkSession
         new = store_new_turns(batch, table, batch_id)
         taken_in = spark.read.schema(INTAKE_SCHEMA).parquet(table).where(F.col("batch_id") <= batch_id)
-        inputs = dialog.dialog_inputs(taken_in.withColumn("intent", F.col("button_intent")), orders, routes)
-        current = dialog_log.settle_replies(inputs, log, batch_id=batch_id, touched=new)
+        # The first batch's sessions are all there is.
+        touched = dialog_log.of_sessions(taken_in, new) if batch_id else taken_in
+        inputs = dialog.dialog_inputs(touched.withColumn("intent", F.col("button_intent")), orders, routes, counted=new)
+        current = dialog_log.settle_replies(inputs, log, batch_id=batch_id)
         outcomes = changes.command_outcomes(dialog.emitted_commands(current), orders)
         changes.apply_changes(orders, changes.last_accepted(outcomes)).write.mode("overwrite").parquet(
             posixpath.join(root, "orders", f"batch_id={batch_id}")
         )
         if derive:
             corrected = current.where(F.col("batch_id") == batch_id)
-            derive(dialog_log.of_sessions(taken_in, corrected), corrected, batch_id)
+            derive(dialog_log.of_sessions(taken_in, corrected) if batch_id else taken_in, corrected, batch_id)
 
     query = turns.writeStream.option("checkpointLocation", posixpath.join(root, "checkpoint")).foreachBatch(write)
     run_to_end(query.trigger(availableNow=True).start())
@@ -55,8 +57,7 @@ def run_dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, ro
 
 def stored_replies(spark: SparkSession, root: str) -> DataFrame:
     """The stream's current replies, one per message."""
-    log = spark.read.schema(dialog_log.LOG_SCHEMA).parquet(posixpath.join(root, "replies"))
-    return dialog_log.newest_versions(log, ["batch_id", "round"])
+    return dialog_log.read_log(spark, posixpath.join(root, "replies"))
 
 
 def stored_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -297,3 +297,28 @@ def test_complaint_callbacks(spark):
         (1, "U1", "Ann", "ann@example.com", "42", "Order Placement", " Torn\n", due),
         (2, "U9", None, None, None, None, None, due),
     }
+
+
+def test_only_sessions_that_look_up_orders_are_kept_for_later_rounds(spark):
+    rows = [  # Made-up chat turns.
+        (1, "a", 0, "cancel", "order_cancellation"), (2, "a", 1, "44", None), (3, "a", 2, "moving", None),
+        (4, "b", 0, "cancel", "order_cancellation"), (5, "b", 1, "44", None),
+        (6, "c", 0, "where", "order_status"), (7, "c", 1, "44", None), (8, "c", 2, "thanks", None),
+    ]
+    at = dt.datetime(2026, 3, 1, 10, tzinfo=dt.timezone.utc)
+    turns = spark.createDataFrame(
+        [(i, s, "U1", n, at + dt.timedelta(minutes=i), at, text, intent) for i, s, n, text, intent in rows],
+        SCHEMAS["turns"],
+    )
+    orders = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
+    routes = intents.route_table(spark, spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"]))
+    path = _log_path()
+    inputs = dialog.dialog_inputs(turns.withColumn("intent", F.col("button_intent")), orders, routes)
+    settled = {r.message_id: r.reply_code for r in dialog_log.settle_replies(inputs, path).collect()}
+    assert settled == {1: "list_orders", 2: "ask_cancel_reason", 3: "cancel_recorded", 4: "list_orders",
+                       5: "cannot_cancel", 6: "list_orders", 7: "order_answer", 8: "fallback"}
+    log = spark.read.parquet(path)
+    assert {(r.session_id, r.revisable, r.round) for r in log.collect()} == {
+        ("a", 1, 0), ("b", 1, 0), ("b", 1, 1), ("c", 0, 0)}
+    assert {r.message_id: r.text for r in log.where("round = 0").collect()} == {
+        1: "cancel", 2: "44", 3: "moving", 4: "cancel", 5: "44", 6: None, 7: None, 8: None}
