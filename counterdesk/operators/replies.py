@@ -79,7 +79,6 @@ def render_replies(
     routed: DataFrame,
     catalog_facts: DataFrame,
     category_answers: DataFrame,
-    category_facts: DataFrame,
     search_counts: DataFrame,
 ) -> DataFrame:
     """(message_id, session_id, user_id, seq, ts, reply_code, text, link, items) per message.
@@ -87,10 +86,10 @@ def render_replies(
     ``routed`` are dialog replies with the facet and category of their intent.
     Each part is joined only to its own content: overviews to the one-row
     ``catalog_facts`` (categories, min_price, max_price, offers; read as scalar
-    subqueries), category answers to their personalised listings
-    ``category_answers`` and to ``category_facts`` (message_id, min_net_price,
-    max_net_price, offers over the whole category), and price searches to
-    ``search_counts`` (message_id, search_category, n_products).
+    subqueries), and price searches to ``search_counts`` (message_id,
+    search_category, n_products).  ``category_answers`` are the replies to
+    category questions with their personalised listings (``items``) and with
+    min_net_price, max_net_price and offers over the whole category.
     """
     code = F.col("reply_code")
     no_items = F.lit(None).cast(ITEM_TYPE)
@@ -109,22 +108,6 @@ def render_replies(
     overview = overview.select(*OUTPUT_COLUMNS[:6], overview_text.alias("text"), no_link.alias("link"),
                                no_items.alias("items"))
 
-    items = category_answers.groupBy("message_id").agg(
-        F.sort_array(
-            F.collect_list(
-                F.struct(
-                    "rank", "product_id", "product_name", "details", "price", "net_discounted_price",
-                    "offer", "r_product_id", "r_product_name", "r_details", "r_price",
-                    "r_net_discounted_price", "r_offer",
-                )
-            )
-        ).alias("items")
-    )
-    category = (
-        routed.where(code == "category")
-        .join(items, "message_id", "left")
-        .join(category_facts, "message_id", "left")
-    )
     span = F.concat(F.lit(" Prices there: "), price("min_net_price"), F.lit(" to "), price("max_net_price"), F.lit("."))
     offers = F.concat(F.lit(" Offers there: "), F.nullif("offers", F.lit("")), F.lit("."))
     category_text = F.concat(
@@ -135,7 +118,7 @@ def render_replies(
         F.coalesce(span, F.lit("")),
         F.coalesce(offers, F.lit("")),
     )
-    category = category.select(*OUTPUT_COLUMNS[:6], category_text.alias("text"),
+    category = category_answers.select(*OUTPUT_COLUMNS[:6], category_text.alias("text"),
                                category_link(F.col("category")).alias("link"),
                                F.col("items").cast(ITEM_TYPE).alias("items"))
 

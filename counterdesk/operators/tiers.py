@@ -95,10 +95,12 @@ SELECT tier, count(*) AS n_users, sum(n_delivered) AS n_delivered FROM t GROUP B
 """
 
 
-def request_tiers(requests: DataFrame, tiers: DataFrame, id_col: str = "request_id") -> DataFrame:
+def request_tiers(requests: DataFrame, tiers: DataFrame, id_col: str = "request_id",
+                  counted: DataFrame | None = None) -> DataFrame:
     """Attach each request's customer tier; customers unknown to the shop are BS."""
     customers = tiers.select(F.col("user_id").alias("_customer"), "tier")
-    return spread_join(requests, customers, {"user_id": "_customer"}, id_col, "left").drop("_customer").withColumn(
+    known = spread_join(requests, customers, {"user_id": "_customer"}, id_col, "left", counted)
+    return known.drop("_customer").withColumn(
         "tier", F.coalesce(F.col("tier"), F.lit("BS"))
     )
 
@@ -185,34 +187,41 @@ def tier_first_listings(products: DataFrame) -> DataFrame:
 
 
 def personalised_answers(
-    asks: DataFrame, tiers: DataFrame, products: DataFrame, id_col: str = "request_id"
+    asks: DataFrame, tiers: DataFrame, products: DataFrame, id_col: str = "request_id",
+    nested: bool = False, counted: DataFrame | None = None,
 ) -> DataFrame:
     """First five listings of each ask's category for the asker's tier, with bundles.
 
     ``asks`` has (``id_col``, user_id, facet, category); the category is
     compared exactly with the lower-cased catalogue category.
+
+    ``nested`` keeps every ask with all its columns and adds its listings as one
+    list, ``items``, NULL if there are none.  The lists are made once per
+    category, facet and tier, and no ask is shuffled with its listings.
+    ``counted``: a table with the same asks that is cheap to read.
     """
+    counted = asks if counted is None else counted
     top = (
         tier_first_listings(products)
         .withColumnRenamed("facet", "top_facet")
         .withColumnRenamed("tier", "top_tier")
+        .withColumn("rank", F.col("rank").cast("int"))
     )
-    return spread_join(
-        request_tiers(asks, tiers, id_col),
+    keys = ["category_key", "top_facet", "top_tier"]
+    if nested:
+        top = top.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("rank", *LISTING_COLUMNS))).alias("items"))
+    answers = spread_join(
+        request_tiers(asks, tiers, id_col, counted),
         top,
         {"category": "category_key", "facet": "top_facet", "tier": "top_tier"},
         id_col,
-        counted=asks,
+        "left" if nested else "inner",
+        counted=counted,
         counted_on=["category", "facet"],
-    ).select(
-        id_col,
-        "user_id",
-        "facet",
-        "category",
-        "tier",
-        F.col("rank").cast("int").alias("rank"),
-        *LISTING_COLUMNS,
     )
+    if nested:
+        return answers.drop(*keys)
+    return answers.select(id_col, "user_id", "facet", "category", "tier", "rank", *LISTING_COLUMNS)
 
 
 def answer_catalog_requests(requests: DataFrame, tiers: DataFrame, products: DataFrame) -> DataFrame:

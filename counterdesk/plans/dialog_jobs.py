@@ -136,21 +136,24 @@ def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame,
     routed = materialize(
         replies_df.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").drop("_i"), "routed_replies"
     )
-    asks = _category_asks(routed.where("reply_code = 'category'"))
+    category_replies = routed.where("reply_code = 'category'")
     customer_tiers = materialize(load_tiers(spark, data_dir), "customer_tiers")
     catalogue = products(spark, data_dir)
-    answers = tiers.personalised_answers(asks, customer_tiers, catalogue, id_col="message_id")
-    requests = asks.withColumnRenamed("message_id", "request_id")
+    requests = _category_asks(category_replies).withColumnRenamed("message_id", "request_id")
     spans = tiers.tier_price_span(requests, customer_tiers, catalogue).drop("tier")
     offers = tiers.tier_offer_list(requests, customer_tiers, catalogue).drop("tier")
     facts = spans.unionByName(offers, allowMissingColumns=True).withColumnRenamed("request_id", "message_id")
+    answers = tiers.personalised_answers(
+        category_replies.join(facts, "message_id", "left"), customer_tiers, catalogue, id_col="message_id",
+        nested=True, counted=category_replies,
+    )
     searches = routed.where("reply_code = 'price_search'").select("message_id").join(
         messages.select("message_id", "text"), "message_id"
     )
     resolved = search.resolve_searches(searches, load(spark, data_dir, "category_keywords"),
                                        id_col="message_id", text_col="text")
     counts = search.count_searches(resolved, catalogue, id_col="message_id")
-    return replies.render_replies(routed, _catalog_facts(spark, data_dir), answers, facts, counts)
+    return replies.render_replies(routed, _catalog_facts(spark, data_dir), answers, counts)
 
 
 def render_replies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from counterdesk.functions.joins import SHARES, busy_keys, spread_join
+from counterdesk.operators import tiers
+from counterdesk.sources.products import ingest_products
+from counterdesk.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +67,19 @@ def test_largest_task_stays_near_the_median(spark, messages, partners):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert len(sizes) == 16 and sizes[-1] < 2 * sizes[8]
+
+
+def test_nested_answers_hold_the_listings_of_each_ask(spark):
+    price = Decimal("1.00")
+    products = ingest_products(spark.createDataFrame(
+        [(f"p{n}", "name", "Shirts", "details", price, price, "No discount", None, "BS", *[None] * 6, n) for n in range(7)],
+        SCHEMAS["products"],
+    ))
+    asks = spark.createDataFrame(
+        [(1, "U1", "details", "shirts", "x"), (2, "U2", "offer", "shirts", "y"), (3, "U1", "price", "hats", "z")],
+        "message_id BIGINT, user_id STRING, facet STRING, category STRING, session_id STRING",
+    )
+    customers = spark.createDataFrame([("U1", "BS")], "user_id STRING, tier STRING")
+    rows = tiers.personalised_answers(asks, customers, products, "message_id", nested=True).collect()
+    assert {(r.message_id, r.session_id): r["items"] and [(i["rank"], i.product_id) for i in r["items"]] for r in rows} == {
+        (1, "x"): [(n + 1, f"p{n}") for n in range(5)], (2, "y"): None, (3, "z"): None}
