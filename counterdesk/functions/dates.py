@@ -13,17 +13,11 @@ from pyspark.sql import functions as F
 # Optional time of day after a date: H:mm, or H:mm:ss with an optional fraction.
 _TIME = r"(?: (?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?)?"
 # Month-first export layout, M/d/yyyy with an optional time.
-_US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})" + _TIME + r"\z"
+_US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + _TIME + r"\z"
 # ISO-like layout, yyyy-M-d with an optional time.
-_ISO_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}" + _TIME + r"\z"
 # A chat message that is exactly a year-month-day date.
-_REQUEST_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
-
-
-def _ymd(year: Column, month: Column, day: Column) -> Column:
-    """A DATE from text parts, NULL when they do not name a real day."""
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.try_to_date(text, "yyyy-MM-dd")
+_REQUEST_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_export_date(col: Column | str) -> Column:
@@ -35,19 +29,11 @@ def parse_export_date(col: Column | str) -> Column:
     days, surrounding spaces -- gives NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    us = _ymd(
-        F.regexp_extract(c, _US_DATE, 3),
-        F.regexp_extract(c, _US_DATE, 1),
-        F.regexp_extract(c, _US_DATE, 2),
-    )
-    iso = _ymd(
-        F.regexp_extract(c, _ISO_DATE, 1),
-        F.regexp_extract(c, _ISO_DATE, 2),
-        F.regexp_extract(c, _ISO_DATE, 3),
-    )
+    # The layouts are checked as a whole, so what stands before a space is the day.
+    day = F.split_part(c, F.lit(" "), F.lit(1))
     return (
-        F.when(c.rlike(_US_DATE), us)
-        .when(c.rlike(_ISO_DATE), iso)
+        F.when(c.rlike(_US_DATE), F.try_to_date(day, "M/d/yyyy"))
+        .when(c.rlike(_ISO_DATE), F.try_to_date(day, "yyyy-M-d"))
         .otherwise(F.lit(None).cast("date"))
     )
 
@@ -55,14 +41,7 @@ def parse_export_date(col: Column | str) -> Column:
 def parse_request_date(col: Column | str) -> Column:
     """The day named by a message that is, as a whole, ``yyyy-M-d``; else NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.rlike(_REQUEST_DATE),
-        _ymd(
-            F.regexp_extract(c, _REQUEST_DATE, 1),
-            F.regexp_extract(c, _REQUEST_DATE, 2),
-            F.regexp_extract(c, _REQUEST_DATE, 3),
-        ),
-    ).otherwise(F.lit(None).cast("date"))
+    return F.when(c.rlike(_REQUEST_DATE), F.try_to_date(c, "yyyy-M-d")).otherwise(F.lit(None).cast("date"))
 
 
 def utc_day(ts: Column | str) -> Column:
