@@ -35,6 +35,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -92,7 +93,7 @@ OUTPUT_SCHEMA = (
     "message_id BIGINT, session_id STRING, user_id STRING, seq INT, ts TIMESTAMP, "
     "intent STRING, reply_code STRING, order_id STRING, answer_field STRING, "
     "answer_value STRING, command_kind STRING, command_new_date DATE, command_reason STRING, "
-    "pending STRING, checked_order STRING, checked_status STRING"
+    "pending STRING, checked_order STRING, checked_status STRING, said STRING"
 )
 # Replies of a revisable session (1) rest on order changes that other sessions may make.  Their
 # messages are kept beside the replies, so the session can be replayed from them; others have NULL.
@@ -118,13 +119,15 @@ def _timestamps(replies: DataFrame) -> DataFrame:
     return replies.withColumn("ts", F.timestamp_micros("ts"))
 
 
-def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame) -> DataFrame:
     """Turns with everything the rules need per message, joined in Spark.
 
-    ``messages``: distinct turns with an ``intent`` column (the pressed
-    button or a classifier's output); ``orders``: typed orders; ``routes``:
-    the route table.  ``counted``: a table of about the same messages that is
-    cheap to read, such as the turns with their copies, to find busy texts in.
+    ``messages``: turns with an ``intent`` column (the pressed button or a
+    classifier's output), repeated deliveries included; they are read twice.
+    ``orders``: typed orders; ``routes``: the route table.
+
+    Only texts as long as some order number are compared with the orders; the
+    others, which are most, are not shuffled for it.
     """
     facts = first_order_rows(
         orders,
@@ -138,8 +141,12 @@ def dialog_inputs(messages: DataFrame, orders: DataFrame, routes: DataFrame, cou
     )
     r = routes.select(F.col("intent").alias("_i"), F.col("route"))
     said = messages.select("message_id", "session_id", "user_id", "seq", "ts", "text", "intent")
+    number = F.length("order_id")
+    shortest, longest = (orders.select(f(number)).scalar() for f in (F.min, F.max))
+    like_number = F.coalesce(F.length("text").between(shortest, longest), F.lit(False))
     return (
-        spread_join(said, facts, {"text": "_order", "user_id": "_owner"}, "message_id", "left", counted)
+        spread_join(said.where(like_number), facts, {"text": "_order", "user_id": "_owner"}, "message_id", "left")
+        .unionByName(said.where(~like_number), allowMissingColumns=True)
         .join(F.broadcast(r), F.col("intent") == F.col("_i"), "left")
         .withColumn("valid", F.coalesce("valid", F.lit(False)))
         .withColumn("requested_date", parse_request_date(F.col("text")))
@@ -436,19 +443,47 @@ def _values(column: pa.Array) -> list:
     return column.to_numpy(zero_copy_only=False).tolist() if exact else column.to_pylist()
 
 
+def _without_copies(batch: pa.RecordBatch, last: tuple | None) -> pa.RecordBatch:
+    """Leave out repeated deliveries, which follow their message; ``last`` is the (session, message) before."""
+    places = list(zip(_values(batch.column("session_id")), _values(batch.column("message_id"))))
+    kept = [place != before or place[1] is None for place, before in zip(places, [last, *places])]
+    return batch if all(kept) else batch.filter(pa.array(kept))
+
+
+def _in_dialog(batch: pa.RecordBatch, session: str | None, state: dict | None, modal: bool) -> np.ndarray:
+    """Positions of the messages from the first one of their session that may open a prompt or end the chat.
+
+    The messages before them all have plain replies and leave no state.
+    """
+    opens = pc.or_kleene(pc.is_in(batch.column("route"), pa.array(ORDER_ROUTES)),
+                         pc.equal(batch.column("intent"), "complaint_existing"))
+    if modal:
+        opens = pc.or_kleene(opens, pc.equal(pc.utf8_lower(batch.column("text")), "exit"))
+    opens = pc.fill_null(opens, False).to_numpy(zero_copy_only=False).copy()
+    sessions = np.array(_values(batch.column("session_id")), dtype=object)
+    opens[0] |= state is not None and sessions[0] == session
+    rows = np.arange(len(sessions))
+    starts = np.maximum.accumulate(np.where(np.append(True, sessions[1:] != sessions[:-1]), rows, 0))
+    return np.flatnonzero(np.maximum.accumulate(np.where(opens, rows, -1)) >= starts)
+
+
 def _replay_batch(batch: pa.RecordBatch, session: str | None, state: dict | None, modal: bool) -> tuple:
     """Run session-sorted messages through the rules; returns their replies and the last session with its state.
 
-    ``session`` and ``state`` are those that the messages before ended with.
+    ``session`` and ``state`` are those that the messages before ended with; a
+    session without any prompt so far has no state.
     """
-    names, size = batch.schema.names, batch.num_rows
-    columns = [_values(c) for c in batch.columns]
-    sessions, texts, intents, routes = (columns[names.index(c)] for c in ("session_id", "text", "intent", "route"))
     types = {"BIGINT": pa.int64(), "INT": pa.int32(), "DATE": pa.date32(), "STRING": pa.string(), "BOOLEAN": pa.bool_()}
     schema = pa.schema([(name, types[kind]) for name, kind in map(str.split, _PYTHON_SCHEMA.split(", "))])
-    results = {name: [None] * size for name in schema.names if name not in names}
+    batch = pa.RecordBatch.from_arrays([c.cast(pa.string()) if pa.types.is_null(c.type) else c for c in batch.columns],
+                                       names=batch.schema.names)
+    names, size = batch.schema.names, batch.num_rows
+    live = _in_dialog(batch, session, state, modal)
+    columns = [_values(c) for c in batch.take(pa.array(live)).columns]
+    sessions, texts, intents, routes = (columns[names.index(c)] for c in ("session_id", "text", "intent", "route"))
+    results = {name: [None] * len(live) for name in schema.names if name not in names and name != "said"}
     codes, pending = results["reply_code"], results["pending"]
-    for i in range(size):
+    for i in range(len(live)):
         if state is None or sessions[i] != session:
             session, state = sessions[i], new_state()
         code = plain_reply(state, texts[i], intents[i], routes[i], modal)
@@ -460,16 +495,24 @@ def _replay_batch(batch: pa.RecordBatch, session: str | None, state: dict | None
         for name, value in step(state, {name: c[i] for name, c in zip(names, columns)}, modal).items():
             if value is not None:
                 results[name][i] = value
+    if not len(live) or live[-1] != size - 1:
+        session, state = batch.column("session_id")[-1].as_py(), None
     # A missing row number takes a missing value.
     kept = pc.if_else(pc.equal(batch.column("revisable"), 1), pa.array(range(size), pa.int64()), None)
+    place = np.full(size, -1)
+    place[live] = np.arange(len(live))
+    place = pa.array(place, mask=place < 0)
+    route = batch.column("route")
+    plain = pc.if_else(pc.is_in(route, pa.array(CATALOG_ROUTES)), route, "fallback")
     arrays = []
     for field in schema:
         if field.name in results:
-            arrays.append(pa.array(results[field.name], field.type))
+            made = pa.array(results[field.name], field.type).take(place)
+            arrays.append(pc.coalesce(made, plain) if field.name == "reply_code" else made)
         elif field.name in _KEPT:
             arrays.append(batch.column(field.name).take(kept))
         else:
-            arrays.append(batch.column(field.name))
+            arrays.append(batch.column("text" if field.name == "said" else field.name))
     return pa.RecordBatch.from_arrays(arrays, schema=schema), session, state
 
 
@@ -484,7 +527,8 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
 
     Changes made in other sessions count as far as ``inputs`` names them in
     ``SEEN_COLUMNS``.  ``checked_order`` and ``checked_status`` tell which
-    order a reply looked up and the change it found, if any.
+    order a reply looked up and the change it found, if any; ``said`` is the
+    customer's text.  Repeated deliveries of a message get one reply.
     """
     return replay_for_log(inputs, modal).select(*REPLY_COLUMNS)
 
@@ -497,10 +541,13 @@ def replay_for_log(inputs: DataFrame, modal: bool = False) -> DataFrame:
     """
 
     def run(batches):
-        session, state = None, None
+        session, state, last = None, None, None
         for batch in batches:
-            replies, session, state = _replay_batch(batch, session, state, modal)
-            yield replies
+            batch = _without_copies(batch, last)
+            if batch.num_rows:
+                last = batch.column("session_id")[-1].as_py(), batch.column("message_id")[-1].as_py()
+                replies, session, state = _replay_batch(batch, session, state, modal)
+                yield replies
 
     # The window finds the rows as they are dealt and sorted already.
     session = Window.partitionBy("session_id")

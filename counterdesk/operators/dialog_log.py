@@ -24,7 +24,8 @@ replays the sessions that got new messages, however late those are.
 Most sessions never look up an order, so no other session can change their
 replies.  The log holds the others apart (``revisable=1``), with their messages:
 later rounds read only these, and the prepared messages of all sessions are
-computed and dealt out once.
+computed and dealt out once.  After the first round, only orders that the last
+replayed sessions look up or change are compared again.
 """
 
 from __future__ import annotations
@@ -139,6 +140,13 @@ def of_sessions(rows: DataFrame, sessions: DataFrame, how: str = "left_semi") ->
     return rows.join(wanted, F.col("session_id").eqNullSafe(F.col("_session")), how)
 
 
+def of_orders(events: DataFrame, others: DataFrame) -> DataFrame:
+    """The events about an order that ``others`` look up or change."""
+    order = F.coalesce("checked_order", "order_id")
+    wanted = others.select(order.alias("_seen")).distinct()
+    return events.withColumn("_seen", order).join(wanted, "_seen", "left_semi").drop("_seen")
+
+
 def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id: int = 0) -> DataFrame:
     """Replay sessions into the log at ``path`` until all of them agree on every order; returns all replies.
 
@@ -148,28 +156,38 @@ def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id:
     repeated batch replaces its own folders.
     """
     spark = inputs.sparkSession
-    replayed, round_no, events, wrong = inputs, 0, None, None
-    while True:
-        folder = posixpath.join(path, f"batch_id={batch_id}", f"round={round_no}")
+    batch = posixpath.join(path, f"batch_id={batch_id}")
+
+    def write_round(replayed: DataFrame, round_no: int) -> DataFrame:
+        folder = posixpath.join(batch, f"round={round_no}")
         dialog.replay_for_log(replayed, modal).write.mode("overwrite").partitionBy("revisable").parquet(folder)
-        if events is None:
-            events = order_events(read_log(spark, path, batch_id, round_no))
-        else:
-            replies = spark.read.schema(dialog.REPLAY_SCHEMA).parquet(folder)
-            events = of_sessions(events, wrong, "left_anti").unionByName(order_events(replies))
-        events = materialize(events, "order_events")
-        lookups = materialize(changes_before_lookups(events), "order_lookups")
+        return spark.read.schema(dialog.REPLAY_SCHEMA).parquet(folder)
+
+    write_round(inputs, 0)
+    first = materialize(order_events(read_log(spark, path, batch_id, 0)), "order_events")
+    events, touched, round_no = first, first, 0
+    while True:
         # A table of its own, as it is small enough to be sent to all tasks in most rounds.
         wrong = materialize(
-            lookups.where(~F.col("checked_status").eqNullSafe(F.col("seen_status"))).select("session_id").distinct(),
+            changes_before_lookups(touched).where(~F.col("checked_status").eqNullSafe(F.col("seen_status")))
+            .select("session_id").distinct(),
             "sessions_to_mend",
         )
         if wrong.isEmpty():
             return read_log(spark, path, batch_id, round_no)
-        seen = of_sessions(lookups, wrong).where("seen_status is not null").select(
+        before = materialize(of_sessions(events, wrong), "events_to_mend")
+        lookups = of_sessions(changes_before_lookups(of_orders(events, before)), wrong)
+        seen = lookups.where("seen_status is not null").select(
             F.col("message_id").alias("_message"), *dialog.SEEN_COLUMNS
         )
         replayed = of_sessions(revisable_messages(spark, path, batch_id), wrong).join(
             seen, F.col("message_id").eqNullSafe(F.col("_message")), "left"
         ).drop("_message")
         round_no += 1
+        after = order_events(write_round(replayed, round_no))
+        mended = spark.read.schema(LOG_SCHEMA).option("basePath", path).parquet(
+            *[posixpath.join(batch, f"round={k}") for k in range(1, round_no + 1)]
+        )
+        events = of_sessions(first, mended, "left_anti").unionByName(order_events(newest_versions(mended, ["round"])))
+        # Lookups of all other orders find what they found before.
+        touched = materialize(of_orders(events, before.unionByName(after)), "touched_events")

@@ -32,13 +32,14 @@ def replay(spark: SparkSession, data_dir: str, modal: bool = False, intents_df:
     Order changes are shared between all sessions.  The replies are a table in
     the shared folder, so several reports can read them without a new replay.
     """
-    msgs = _messages(spark, data_dir)
     if intents_df is None:
-        with_intent = msgs.withColumn("intent", F.col("button_intent"))
+        with_intent = load(spark, data_dir, "turns").withColumn("intent", F.col("button_intent"))
     else:
-        with_intent = msgs.join(intents_df.select("message_id", "intent"), "message_id", "left")
-    inputs = dialog.dialog_inputs(with_intent, orders(spark, data_dir), _routes(spark, data_dir),
-                                  counted=load(spark, data_dir, "turns"))
+        with_intent = materialize(
+            _messages(spark, data_dir).join(intents_df.select("message_id", "intent"), "message_id", "left"),
+            "classified_messages",
+        )
+    inputs = dialog.dialog_inputs(with_intent, orders(spark, data_dir), _routes(spark, data_dir))
     return dialog_log.settle_replies(inputs, new_table_path(spark, "dialog_replies"), modal)
 
 
@@ -49,7 +50,7 @@ def replay_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_chat_sessions_modal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay under the older modal flow: prompt answers are not classified."""
-    return replay(spark, data_dir, modal=True)
+    return replay(spark, data_dir, modal=True).drop("said")
 
 
 def replay_classified_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def replay_classified_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_path = new_table_path(spark, "classified_turns")
     classified_turns(spark, data_dir, model).write.mode("errorifexists").parquet(staged_path)
     predicted = spark.read.parquet(staged_path).select("message_id", "intent")
-    return replay(spark, data_dir, intents_df=predicted)
+    return replay(spark, data_dir, intents_df=predicted).drop("said")
 
 
 def dialog_commands(spark: SparkSession, data_dir: str) -> DataFrame:

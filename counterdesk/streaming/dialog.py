@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from counterdesk.operators import changes, dialog, dialog_log, intents, replies
+from counterdesk.session import materialize
 from counterdesk.streaming.sources import INTAKE_SCHEMA, run_to_end, store_new_turns, stream_table
 
 
@@ -40,8 +41,8 @@ def run_dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, ro
         new = store_new_turns(batch, table, batch_id)
         taken_in = spark.read.schema(INTAKE_SCHEMA).parquet(table).where(F.col("batch_id") <= batch_id)
         # The first batch's sessions are all there is.
-        touched = dialog_log.of_sessions(taken_in, new) if batch_id else taken_in
-        inputs = dialog.dialog_inputs(touched.withColumn("intent", F.col("button_intent")), orders, routes, counted=new)
+        touched = materialize(dialog_log.of_sessions(taken_in, new), "touched_sessions") if batch_id else taken_in
+        inputs = dialog.dialog_inputs(touched.withColumn("intent", F.col("button_intent")), orders, routes)
         current = dialog_log.settle_replies(inputs, log, batch_id=batch_id)
         outcomes = changes.command_outcomes(dialog.emitted_commands(current), orders)
         changes.apply_changes(orders, changes.last_accepted(outcomes)).write.mode("overwrite").parquet(

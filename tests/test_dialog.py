@@ -282,6 +282,25 @@ def test_settled_replies_equal_one_sequence(spark, sf0001):
         assert {tuple(r) for r in got} == _one_by_one(inputs)
 
 
+def test_repeated_deliveries_get_one_reply_wherever_batches_end(spark):
+    turns = spark.createDataFrame(_random_turns(3), SCHEMAS["turns"])
+    routes = intents.route_table(spark, spark.createDataFrame([(0, "Shirts")], SCHEMAS["category_keywords"]))
+    orders = typed_orders(spark.createDataFrame(ORDERS, SCHEMAS["shop_orders"]))
+    once, twice = (dialog.dialog_inputs(t.withColumn("intent", F.col("button_intent")), orders, routes)
+                   for t in (turns, turns.union(turns)))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3")
+    try:
+        got = dialog_log.settle_replies(twice, _log_path()).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(got) == turns.count()
+    assert {(r.message_id, r.reply_code, r.pending, r.command_kind, r.order_id, r.command_new_date, r.command_reason,
+             r.answer_value) for r in got} == _one_by_one(once)
+    assert {(r.message_id, r.said) for r in got} == {(r.message_id, r.text) for r in turns.collect()}
+
+
 def test_complaint_callbacks(spark):
     at = dt.datetime(2026, 3, 1, 23, 30)
     # Complaints and contacts made up for the test.
