@@ -12,6 +12,7 @@ from counterdesk.operators.orders import first_order_rows
 
 # Answers to prompts, which are no requests.
 PROMPT_ANSWERS = ("exit", "y", "n")
+COMPLAINT_REPLIES = ("complaint", "general_complaint")
 CALL_WITHIN = dt.timedelta(hours=2)
 
 
@@ -49,7 +50,7 @@ def complaint_callbacks(replies: DataFrame, messages: DataFrame, shoppers: DataF
     Customers are promised a call within two hours.  ``status`` is that of the
     sender's first row of the order; complaints without an order have none.
     """
-    made = replies.where(F.col("reply_code").isin("complaint", "general_complaint")).select(
+    made = replies.where(F.col("reply_code").isin(*COMPLAINT_REPLIES)).select(
         "message_id", F.when(F.col("reply_code") == "complaint", F.col("order_id")).alias("order_id")
     )
     contacts = shoppers.groupBy("user_id").agg(F.min(F.struct("display_name", "email")).alias("contact"))

@@ -32,7 +32,9 @@ def category_link(category: F.Column) -> F.Column:
 
 
 LIST_CODES = ("list_orders", "list_orders_for_complaint")
-OUTPUT_COLUMNS = ["message_id", "session_id", "user_id", "seq", "ts", "reply_code", "text", "link", "items"]
+# What rendered replies keep of a dialog reply, and what else the wording needs.
+REPLY_COLUMNS = ["message_id", "session_id", "user_id", "seq", "ts", "reply_code", "said"]
+WORDED_COLUMNS = ["order_id", "answer_field", "answer_value", "command_new_date"]
 ITEM_TYPE = (
     "array<struct<rank:int,product_id:string,product_name:string,details:string,"
     "price:decimal(12,2),net_discounted_price:decimal(12,2),offer:string,r_product_id:string,"
@@ -81,7 +83,7 @@ def render_replies(
     category_answers: DataFrame,
     search_counts: DataFrame,
 ) -> DataFrame:
-    """(message_id, session_id, user_id, seq, ts, reply_code, text, link, items) per message.
+    """(message_id, session_id, user_id, seq, ts, reply_code, said, text, link, items) per message.
 
     ``routed`` are dialog replies with the facet and category of their intent.
     Each part is joined only to its own content: overviews to the one-row
@@ -105,7 +107,7 @@ def render_replies(
         F.when(F.col("facet") == "offer", F.concat(F.lit("Offers: "), F.col("offers"))),
         F.lit("The catalogue is empty."),
     )
-    overview = overview.select(*OUTPUT_COLUMNS[:6], overview_text.alias("text"), no_link.alias("link"),
+    overview = overview.select(*REPLY_COLUMNS, overview_text.alias("text"), no_link.alias("link"),
                                no_items.alias("items"))
 
     span = F.concat(F.lit(" Prices there: "), price("min_net_price"), F.lit(" to "), price("max_net_price"), F.lit("."))
@@ -118,7 +120,7 @@ def render_replies(
         F.coalesce(span, F.lit("")),
         F.coalesce(offers, F.lit("")),
     )
-    category = category_answers.select(*OUTPUT_COLUMNS[:6], category_text.alias("text"),
+    category = category_answers.select(*REPLY_COLUMNS, category_text.alias("text"),
                                category_link(F.col("category")).alias("link"),
                                F.col("items").cast(ITEM_TYPE).alias("items"))
 
@@ -129,26 +131,23 @@ def render_replies(
         F.lit("Matches in "), F.coalesce(F.col("search_category"), F.lit("all")), F.lit(": "),
         F.coalesce(F.col("n_products"), F.lit(0)).cast("string"),
     )
-    searched = searched.select(*OUTPUT_COLUMNS[:6], search_text.alias("text"), no_link.alias("link"),
+    searched = searched.select(*REPLY_COLUMNS, search_text.alias("text"), no_link.alias("link"),
                                no_items.alias("items"))
 
     order_list = F.when(code.isin(*LIST_CODES), F.concat(F.lit(ORDERS_PREFIX), F.col("user_id")))
     other = routed.where(~code.isin("overview", "category", "price_search")).select(
-        *OUTPUT_COLUMNS[:6], _template_text().alias("text"), order_list.alias("link"), no_items.alias("items")
+        *REPLY_COLUMNS, _template_text().alias("text"), order_list.alias("link"), no_items.alias("items")
     )
     return overview.unionByName(category).unionByName(searched).unionByName(other)
 
 
-def transcript(messages: DataFrame, rendered: DataFrame) -> DataFrame:
+def transcript(rendered: DataFrame) -> DataFrame:
     """(session_id, position, role, content, message_id): user line, then assistant line."""
-    j = messages.select("message_id", "session_id", "seq", F.col("text").alias("user_text")).join(
-        rendered.select("message_id", F.col("text").alias("bot_text")), "message_id"
-    )
     lines = F.array(
-        F.struct(F.lit("user").alias("role"), F.col("user_text").alias("content")),
-        F.struct(F.lit("assistant").alias("role"), F.col("bot_text").alias("content")),
+        F.struct(F.lit("user").alias("role"), F.col("said").alias("content")),
+        F.struct(F.lit("assistant").alias("role"), F.col("text").alias("content")),
     )
-    return j.select("session_id", "seq", "message_id", F.posexplode(lines).alias("pos", "line")).select(
+    return rendered.select("session_id", "seq", "message_id", F.posexplode(lines).alias("pos", "line")).select(
         "session_id",
         (F.col("seq").cast("bigint") * 2 + F.col("pos")).alias("position"),
         F.col("line.role").alias("role"),

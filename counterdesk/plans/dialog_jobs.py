@@ -43,6 +43,15 @@ def replay(spark: SparkSession, data_dir: str, modal: bool = False, intents_df:
     return dialog_log.settle_replies(inputs, new_table_path(spark, "dialog_replies"), modal)
 
 
+def said_messages(replies_df: DataFrame) -> DataFrame:
+    """The distinct messages behind replies to pressed buttons, as the replies record them.
+
+    Reading them there saves telling repeated deliveries apart and joining the turns.
+    """
+    return replies_df.select("message_id", "session_id", "user_id", "seq", "ts", F.col("said").alias("text"),
+                             F.col("intent").alias("button_intent"))
+
+
 def replay_chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reply, open prompts and order command per message, using the pressed buttons as intents."""
     return dialog.final_replies(replay(spark, data_dir))
@@ -69,7 +78,8 @@ def dialog_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def general_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints made in chat without an order: the latest per session."""
-    return dialog.general_complaints(replay(spark, data_dir), _messages(spark, data_dir))
+    made = replay(spark, data_dir).where("reply_code = 'general_complaint'")
+    return dialog.general_complaints(made, said_messages(made))
 
 
 def prompt_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,16 +89,17 @@ def prompt_dropoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls promised to customers who complained in chat, with contact, order and deadline."""
+    made = replay(spark, data_dir).where(F.col("reply_code").isin(*dialog_reports.COMPLAINT_REPLIES))
     return dialog_reports.complaint_callbacks(
-        replay(spark, data_dir), _messages(spark, data_dir), load(spark, data_dir, "shoppers"), orders(spark, data_dir)
+        made, said_messages(made), load(spark, data_dir, "shoppers"), orders(spark, data_dir)
     )
 
 
 def phrases_to_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed phrases that the dialog can't place and no labelled phrase covers."""
+    replies_df = replay(spark, data_dir)
     return dialog_reports.phrases_to_label(
-        replay(spark, data_dir), _messages(spark, data_dir), load(spark, data_dir, "utterances"),
-        load(spark, data_dir, "intents"),
+        replies_df, said_messages(replies_df), load(spark, data_dir, "utterances"), load(spark, data_dir, "intents")
     )
 
 
@@ -124,18 +135,18 @@ def _catalog_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame,
-                     messages: DataFrame | None = None) -> DataFrame:
-    """Reply text, link and nested listings for the given dialog replies.
+def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame) -> DataFrame:
+    """Reply text, link and nested listings for the given dialog replies, next to what was said.
 
     Content is looked up by each reply's own intent, whether a button or a
-    classifier gave it, and only for the given replies.  ``messages`` holds
-    their texts; the turns table is read unless given.
+    classifier gave it, and only for the given replies.
     """
-    messages = _messages(spark, data_dir) if messages is None else messages
     r = _routes(spark, data_dir).select(F.col("intent").alias("_i"), "route", "facet", "category")
     routed = materialize(
-        replies_df.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").drop("_i"), "routed_replies"
+        replies_df.join(F.broadcast(r), F.col("intent") == F.col("_i"), "left").select(
+            *replies.REPLY_COLUMNS, *replies.WORDED_COLUMNS, "route", "facet", "category"
+        ),
+        "routed_replies",
     )
     category_replies = routed.where("reply_code = 'category'")
     customer_tiers = materialize(load_tiers(spark, data_dir), "customer_tiers")
@@ -148,9 +159,7 @@ def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame,
         category_replies.join(facts, "message_id", "left"), customer_tiers, catalogue, id_col="message_id",
         nested=True, counted=category_replies,
     )
-    searches = routed.where("reply_code = 'price_search'").select("message_id").join(
-        messages.select("message_id", "text"), "message_id"
-    )
+    searches = routed.where("reply_code = 'price_search'").select("message_id", F.col("said").alias("text"))
     resolved = search.resolve_searches(searches, load(spark, data_dir, "category_keywords"),
                                        id_col="message_id", text_col="text")
     counts = search.count_searches(resolved, catalogue, id_col="message_id")
@@ -159,12 +168,12 @@ def rendered_replies(spark: SparkSession, data_dir: str, replies_df: DataFrame,
 
 def render_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rendered reply per chat message, across all handler routes."""
-    return rendered_replies(spark, data_dir, replay(spark, data_dir))
+    return rendered_replies(spark, data_dir, replay(spark, data_dir)).drop("said")
 
 
 def chat_transcript(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Interleaved user and assistant lines per session, appended to a transcript table."""
     out_path = out_path or new_table_path(spark, "transcript")
-    lines = replies.transcript(_messages(spark, data_dir), render_replies(spark, data_dir))
+    lines = replies.transcript(rendered_replies(spark, data_dir, replay(spark, data_dir)))
     lines.write.mode("append").parquet(out_path)
     return spark.read.parquet(out_path)

@@ -28,11 +28,11 @@ from counterdesk.streaming.sources import INTAKE_SCHEMA, run_to_end, store_new_t
 
 
 def run_dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, root: str,
-                      derive: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+                      derive: Callable[[DataFrame, int], None] | None = None) -> None:
     """Take in all available turns below ``root`` and keep replies and orders current.
 
-    ``derive`` is called per batch with its messages' whole sessions, their
-    current replies, and the batch number.
+    ``derive`` is called per batch with the current replies of all sessions that it
+    replayed, and the batch number.
     """
     table, log = posixpath.join(root, "intake"), posixpath.join(root, "replies")
 
@@ -49,8 +49,7 @@ def run_dialog_stream(turns: DataFrame, orders: DataFrame, routes: DataFrame, ro
             posixpath.join(root, "orders", f"batch_id={batch_id}")
         )
         if derive:
-            corrected = current.where(F.col("batch_id") == batch_id)
-            derive(dialog_log.of_sessions(taken_in, corrected) if batch_id else taken_in, corrected, batch_id)
+            derive(current.where(F.col("batch_id") == batch_id), batch_id)
 
     query = turns.writeStream.option("checkpointLocation", posixpath.join(root, "checkpoint")).foreachBatch(write)
     run_to_end(query.trigger(availableNow=True).start())
@@ -99,9 +98,9 @@ def stream_transcript(spark: SparkSession, data_dir: str, out_root: str | None =
     root = out_root or new_table_path(spark, "transcript_stream")
     table = posixpath.join(root, "transcript")
 
-    def write(messages: DataFrame, corrected: DataFrame, batch_id: int) -> None:
-        rendered = dialog_jobs.rendered_replies(spark, data_dir, corrected, messages)
-        replies.transcript(messages, rendered).write.mode("overwrite").parquet(
+    def write(corrected: DataFrame, batch_id: int) -> None:
+        rendered = dialog_jobs.rendered_replies(spark, data_dir, corrected)
+        replies.transcript(rendered).write.mode("overwrite").parquet(
             posixpath.join(table, f"batch_id={batch_id}")
         )
 
