@@ -533,11 +533,15 @@ def replay_sessions(inputs: DataFrame, modal: bool = False) -> DataFrame:
     return replay_for_log(inputs, modal).select(*REPLY_COLUMNS)
 
 
-def replay_for_log(inputs: DataFrame, modal: bool = False) -> DataFrame:
+def replay_for_log(inputs: DataFrame, modal: bool = False, even: bool = False) -> DataFrame:
     """The replies of :func:`replay_sessions` with what is needed to replay sessions again.
 
     Only sessions that ask for a change and name an order can look one up: these
     are ``revisable`` and keep their messages in the columns of ``KEPT_SCHEMA``.
+
+    ``even`` keeps all shuffle partitions apart.  It is for many messages: the
+    rules take far longer than reading, and a few merged partitions would leave
+    cores idle at the end.
     """
 
     def run(batches):
@@ -552,9 +556,10 @@ def replay_for_log(inputs: DataFrame, modal: bool = False) -> DataFrame:
     # The window finds the rows as they are dealt and sorted already.
     session = Window.partitionBy("session_id")
     asks, names = F.max(F.col("intent").isin(*CHANGE_REQUESTS)).over(session), F.max("valid").over(session)
+    tasks = [int(inputs.sparkSession.conf.get("spark.sql.shuffle.partitions"))] if even else []
     return _timestamps(
         _micros(inputs)
-        .repartition("session_id")
+        .repartition(*tasks, "session_id")
         .sortWithinPartitions("session_id", "ts", "seq", "message_id")
         .withColumn("revisable", F.coalesce(asks & names, F.lit(False)).cast("int"))
         .mapInArrow(run, _PYTHON_SCHEMA)

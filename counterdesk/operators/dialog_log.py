@@ -160,7 +160,9 @@ def settle_replies(inputs: DataFrame, path: str, modal: bool = False, batch_id:
 
     def write_round(replayed: DataFrame, round_no: int) -> DataFrame:
         folder = posixpath.join(batch, f"round={round_no}")
-        dialog.replay_for_log(replayed, modal).write.mode("overwrite").partitionBy("revisable").parquet(folder)
+        # Later rounds and batches replay few sessions.
+        made = dialog.replay_for_log(replayed, modal, even=batch_id == 0 and round_no == 0)
+        made.write.mode("overwrite").partitionBy("revisable").parquet(folder)
         return spark.read.schema(dialog.REPLAY_SCHEMA).parquet(folder)
 
     write_round(inputs, 0)

@@ -225,6 +225,20 @@ def test_message_numbers_stay_exact_next_to_missing_ones(spark):
     assert {r.message_id for r in dialog.replay_sessions(inputs).collect()} == {None, large}
 
 
+def test_first_replay_uses_all_shuffle_partitions(spark):
+    """Made-up turns, a few per session: small partitions stay apart, so no core waits for a merged one."""
+    inputs = spark.range(400).select(
+        F.col("id").alias("message_id"), F.concat(F.lit("s"), F.col("id") % 100).alias("session_id"),
+        F.lit(0).alias("seq"), F.timestamp_seconds("id").alias("ts"), F.lit(False).alias("valid"),
+    )
+    inputs = inputs.select(*[c if c in inputs.columns else F.lit(None).cast("string").alias(c)
+                             for c in dialog.INPUT_COLUMNS])
+    replies = dialog_log.settle_replies(inputs, _log_path())
+    assert replies.count() == 400
+    files = replies.select(F.input_file_name()).distinct().count()
+    assert files == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_sessions_share_order_changes(spark):
     cancel = [("cancel", "order_cancellation"), ("44", None), ("changed my mind", None)]
     got = _run(spark, {
